@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from civiclake import storage
 from civiclake.operators import bronze as B
+from civiclake.operators import geo as GEO
 from civiclake.operators import gold as G
+from civiclake.operators import serving as SV
 from civiclake.operators import silver as S
 from civiclake.sources import read_table
 
@@ -135,3 +137,16 @@ class Lake:
             "kpi_volume_dept_daily": self.volume_dept_daily(),
             "kpi_volume_national_daily": self.volume_national_daily(),
         }
+
+    # serving and dimensions
+    def geo_daily(self) -> DataFrame:
+        return self._layer(
+            "geo_daily_view",
+            lambda: SV.geo_daily_view(self.volume_geo_daily(), self.backlog_geo_daily(), self.sla_geo_daily()),
+        )
+
+    def dim_geo(self) -> DataFrame:
+        return self._layer("dim_geo", lambda: GEO.build_dim_geo(self.table("municipalities")))
+
+    def enriched_tickets(self) -> DataFrame:
+        return self._layer("tickets_geo", lambda: GEO.enrich_tickets_geo(self.tickets(), self.dim_geo()))

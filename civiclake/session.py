@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "civiclake", shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """Session with UTC time, adaptive execution and skew handling on.
 
     `checkpoint_dir` is applied only when the cluster has not named one already.
@@ -21,7 +22,10 @@ def build_session(master: str | None = None, app_name: str = "civiclake", shuffl
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
