@@ -55,8 +55,15 @@ def latest_status(events: DataFrame, by: list[str] | None = None) -> DataFrame:
     return status.groupBy(*keys).agg(F.max_by("status_to", F.struct("ts", "event_id")).alias("last_status_to"))
 
 
-def tickets_from_creations(creations: DataFrame, statuses: DataFrame, run_id: str, by: list[str] | None = None) -> DataFrame:
-    """Ticket rows from winning creation events, left-joined to their latest status."""
+def _run_col(run_id) -> Column:
+    return run_id if isinstance(run_id, Column) else F.lit(run_id)
+
+
+def tickets_from_creations(creations: DataFrame, statuses: DataFrame, run_id, by: list[str] | None = None) -> DataFrame:
+    """Ticket rows from winning creation events, left-joined to their latest status.
+
+    `run_id` is a string or a Column (for example one derived from a batch column in `by`).
+    """
     keys = ["ticket_id", *(by or [])]
     v = payload()
     t = creations.select(
@@ -79,7 +86,7 @@ def tickets_from_creations(creations: DataFrame, statuses: DataFrame, run_id: st
     cols = [F.col(c) for c in TICKET_COLUMNS if c not in ("current_status", "run_id")]
     return joined.select(
         *[F.col(k) for k in by or []],
-        *cols[:5], status.alias("current_status"), *cols[5:], F.lit(run_id).alias("run_id"),
+        *cols[:5], status.alias("current_status"), *cols[5:], _run_col(run_id).alias("run_id"),
     )
 
 
@@ -88,17 +95,18 @@ def silver_tickets(events: DataFrame, run_id: str) -> DataFrame:
     return tickets_from_creations(latest_creations(events), latest_status(events), run_id)
 
 
-def silver_messages(events: DataFrame, run_id: str) -> DataFrame:
+def silver_messages(events: DataFrame, run_id, keep: list[str] | None = None) -> DataFrame:
     """One row per MESSAGE_ADDED event, with a message id derived from the event id alone."""
     v = payload()
     text = F.coalesce(pget(v, "text"), F.lit(""))
     return of_type(events, "MESSAGE_ADDED").select(
+        *(keep or []),
         message_id(F.col("event_id")).alias("message_id"),
         "event_id", "ticket_id", "ts",
         F.upper(F.coalesce(pget(v, "role"), F.lit("CITIZEN"))).alias("role"),
         text.alias("text"),
         F.coalesce(pget(v, "text_len", "int"), F.length(text)).alias("text_len"),
-        F.lit(run_id).alias("run_id"),
+        _run_col(run_id).alias("run_id"),
     )
 
 
@@ -107,16 +115,17 @@ def message_id(event_id: Column) -> Column:
     return F.concat(F.lit("msg-"), event_id)
 
 
-def silver_status_events(events: DataFrame, run_id: str) -> DataFrame:
-    """The status-change history, orphans included."""
+def silver_status_events(events: DataFrame, run_id, keep: list[str] | None = None) -> DataFrame:
+    """The status-change history, orphans included; `keep` passes extra columns through."""
     v = payload()
     return of_type(events, "STATUS_CHANGED").select(
+        *(keep or []),
         "event_id", "ticket_id", "ts",
         pget(v, "status_from").alias("status_from"),
         pget(v, "status_to").alias("status_to"),
         F.upper(F.coalesce(pget(v, "actor_role"), F.lit("SYSTEM"))).alias("actor_role"),
         pget(v, "reason").alias("reason"),
-        F.lit(run_id).alias("run_id"),
+        _run_col(run_id).alias("run_id"),
     )
 
 
