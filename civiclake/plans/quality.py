@@ -162,3 +162,22 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
         parts.append(metric.select(F.lit(layer).alias("layer"), F.lit(name).alias("check_name"), status.alias("status"),
                                    v.alias("value"), F.lit(float(threshold)).alias("threshold")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def _landed(spark: SparkSession, base: str) -> str:
+    root = storage.new_run_folder(spark, "landing")
+    PL.land_raw(Lake.of(spark, base).table("event_lines"), root, DEFAULT_RUN_ID)
+    return root
+
+
+def ingest_incremental(spark: SparkSession, base: str) -> DataFrame:
+    """Land the event lines, then ingest them as a file stream of micro-batches."""
+    from civiclake.streaming.ingest import ingest_incremental as run
+
+    return run(spark, _landed(spark, base), storage.new_run_folder(spark, "stream"))
+
+
+def stream_volume_refresh(spark: SparkSession, base: str) -> DataFrame:
+    from civiclake.streaming.ingest import stream_volume_refresh as run
+
+    return run(spark, _landed(spark, base), storage.new_run_folder(spark, "stream"))
