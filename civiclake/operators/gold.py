@@ -162,8 +162,9 @@ def dense_series(counts: DataFrame, keys: list[str], date_from=None, date_to=Non
     global first and last day (one shared calendar); missing days count 0. `date_from` /
     `date_to` optionally clip the calendar (a stray 1970 timestamp otherwise stretches
     every series). Each key's observed counts are gathered into a map bounded by the
-    calendar length, the keys are hash-partitioned, and the calendar is expanded inside
-    those partitions, so the window below needs no further shuffle.
+    calendar length; the few per-key rows are spread round-robin before the calendar is
+    expanded, so the expansion (which multiplies rows) runs on every task, and the
+    window then partitions the dense rows by key.
     """
     summed = counts.groupBy("day", *keys).agg(F.sum("tickets_count").alias("tickets_count"))
     lo, hi = day_bounds(summed)
@@ -180,27 +181,16 @@ def dense_series(counts: DataFrame, keys: list[str], date_from=None, date_to=Non
     per_key = (
         summed.groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "tickets_count"))).alias("_counts"))
+        .repartition(parts)
     )
-    day = F.col("day")
     dense = per_key.select(*keys, "_counts", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day")).select(
-        "day", *keys, F.coalesce(F.element_at("_counts", day), F.lit(0)).cast("bigint").alias("tickets_count")
+        "day", *keys, F.coalesce(F.element_at("_counts", F.col("day")), F.lit(0)).cast("bigint").alias("tickets_count")
     )
-    # The calendar multiplies rows after the shuffle above; spread them by key before the window.
-    return with_series_measures(dense.repartition(parts, *keys), keys)
+    return with_series_measures(dense, keys)
 
 
-def with_series_measures(dense: DataFrame, keys: list[str]) -> DataFrame:
-    """7-day trailing mean and day and week changes of a dense `tickets_count` series."""
-    w = Window.partitionBy(*keys).orderBy("day")
+def _series_ratios(windowed: DataFrame, keys: list[str]) -> DataFrame:
     x = F.col("tickets_count")
-    frame = w.rowsBetween(-6, 0)
-    windowed = dense.select(
-        "day", *keys, "tickets_count",
-        F.sum(x).over(frame).alias("_sum7"),
-        F.count(x).over(frame).alias("_n7"),
-        F.lag(x, 1, 0).over(w).alias("_prev_day"),
-        F.lag(x, 7, 0).over(w).alias("_prev_week"),
-    )
 
     def change(prev: str):
         p = F.col(prev)
@@ -214,6 +204,21 @@ def with_series_measures(dense: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def with_series_measures(dense: DataFrame, keys: list[str]) -> DataFrame:
+    """7-day trailing mean and day and week changes of a dense `tickets_count` series."""
+    w = Window.partitionBy(*keys).orderBy("day")
+    x = F.col("tickets_count")
+    frame = w.rowsBetween(-6, 0)
+    windowed = dense.select(
+        "day", *keys, "tickets_count",
+        F.sum(x).over(frame).alias("_sum7"),
+        F.count(x).over(frame).alias("_n7"),
+        F.lag(x, 1, 0).over(w).alias("_prev_day"),
+        F.lag(x, 7, 0).over(w).alias("_prev_week"),
+    )
+    return _series_ratios(windowed, keys)
+
+
 def kpi_volume_dept_daily(volume_geo: DataFrame) -> DataFrame:
     return dense_series(volume_geo, ["department_name", "pqrs_type", "channel"])
 
