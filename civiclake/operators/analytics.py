@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.numeric import ratio_half_even
-from civiclake.functions.text import clean_text
+from civiclake.functions.text import clean_text, strip_unicode
 from civiclake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, add_business_days, utc_day
 from civiclake.operators.gold import day_bounds
 from civiclake.operators.lifecycle import legal_business_days
@@ -48,7 +48,7 @@ def ticket_activity(events: DataFrame) -> DataFrame:
 
 
 def attachment_stats(attachments: DataFrame) -> DataFrame:
-    ft = F.coalesce(F.lower(F.trim("file_type")), F.lit("unknown"))
+    ft = F.coalesce(F.lower(strip_unicode("file_type")), F.lit("unknown"))
     return attachments.groupBy(ft.alias("file_type"), "source_channel").agg(
         F.count(F.lit(1)).alias("attachments"),
         F.sum("size_kb").cast("bigint").alias("total_kb"),
@@ -125,7 +125,7 @@ def status_funnel(status_events: DataFrame, tickets: DataFrame) -> DataFrame:
     prev_of = F.try_element_at(F.create_map(*prev_pairs), F.col("status"))
     p = per.select("status", "tickets", "events", prev_of.alias("_prev"))
     prev_counts = per.select(F.col("status").alias("_prev"), F.col("tickets").alias("_prev_tickets"))
-    j = p.join(F.broadcast(prev_counts), "_prev", "left")
+    j = p.join(prev_counts, "_prev", "left")
     return j.select(
         "status", "tickets", "events",
         F.when(F.col("_prev").isNotNull(), ratio_half_even(F.col("tickets") * 100, F.coalesce("_prev_tickets", F.lit(0)), 2)).alias(
@@ -259,9 +259,9 @@ def sla_due_dates(tickets: DataFrame) -> DataFrame:
 
 def slo_compliance(tickets: DataFrame, margin: int = 2) -> DataFrame:
     """Per closing day and type: legal compliance beside a stricter internal target."""
-    t = tickets.filter(F.col("closed_at").isNotNull())
-    slo_due = add_business_days(F.col("radicated_at"), legal_business_days(F.col("pqrs_type")) - F.lit(margin))
-    agg = t.groupBy(utc_day("closed_at").alias("day"), _clean_type().alias("pqrs_type")).agg(
+    t = tickets.filter(F.col("closed_at").isNotNull()).withColumn("_type", _clean_type())
+    slo_due = add_business_days(F.col("radicated_at"), legal_business_days(F.col("_type")) - F.lit(margin))
+    agg = t.groupBy(utc_day("closed_at").alias("day"), F.col("_type").alias("pqrs_type")).agg(
         F.count(F.lit(1)).alias("closed"),
         F.count_if(F.col("closed_at") <= F.col("sla_due_at")).alias("_within"),
         F.count_if(F.col("closed_at") <= slo_due).alias("_slo"),

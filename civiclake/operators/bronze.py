@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.time import ISO_WITH_ZONE, parse_iso_instant
+from civiclake.functions.time import parse_iso_instant
 from civiclake.schemas import EVENT_COLUMNS, EVENT_TYPES, POSITION_COLUMNS
 
 # Reasons, in the order they are checked; a reject carries the first that fails.
@@ -39,40 +39,52 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Keeps the landing position columns when present and adds the envelope fields, the
     payload as compact JSON text, the parsed `ts`, and `reject_reason` (null when valid).
+    Each field is extracted once in its own projection step, so the rule chain only
+    compares ready values.
     """
     keep = [c for c in ["file_name", "line_no", "load_day"] if c in lines.columns]
-    parsed = lines.filter(~is_blank_line(F.col("line"))).select(*keep, "line", F.try_parse_json("line").alias("_v"))
     v = F.col("_v")
-    eid, tid, ts_v, et_v, data_v = (_field(v, k) for k in ("event_id", "ticket_id", "ts", "event_type", "data"))
+    parsed = lines.filter(~is_blank_line(F.col("line"))).select(*keep, "line", F.try_parse_json("line").alias("_v"))
+    # A line that parsed and opens with a brace is an object; this avoids walking the
+    # whole parsed value just to learn its top-level type.
+    is_object = v.isNotNull() & F.col("line").rlike(r"^\s*\{")
+    fields = parsed.select(
+        *keep, "line",
+        F.when(is_object, F.lit("OBJECT")).alias("_k"),
+        *[x for name in ("event_id", "ticket_id", "ts", "event_type")
+          for x in (_kind(_field(v, name)).alias(f"_{name}_k"),
+                    F.try_variant_get(v, f"$.{name}", "string").alias(f"_{name}"))],
+        _field(v, "data").alias("_data"),
+    ).select(
+        "*",
+        F.to_json(F.col("_data")).alias("_data_json"),
+        parse_iso_instant(F.col("_ts")).alias("_ts_parsed"),
+    )
 
-    def nonempty_string(x: Column) -> Column:
-        return (_kind(x) == "STRING") & (F.length(F.variant_get(x, "$", "string")) > 0)
+    def nonempty_string(name: str) -> Column:
+        return (F.col(f"_{name}_k") == "STRING") & (F.length(F.col(f"_{name}")) > 0)
 
-    ts_text = F.variant_get(ts_v, "$", "string")
-    ts_ok = (_kind(ts_v) == "STRING") & ts_text.rlike(ISO_WITH_ZONE) & parse_iso_instant(ts_text).isNotNull()
-    et_text = F.try_variant_get(et_v, "$", "string")
-    et_ok = (_kind(et_v) == "STRING") & et_text.isin(EVENT_TYPES)
-    data_ok = data_v.isNull() | (_kind(data_v) == "OBJECT")
     reason = (
-        F.when(v.isNull() | (_kind(v) != "OBJECT"), "invalid_json")
-        .when(~nonempty_string(eid), "missing_event_id")
-        .when(~nonempty_string(tid), "missing_ticket_id")
-        .when(~ts_ok, "bad_ts")
-        .when(~et_ok, "unknown_event_type")
-        .when(~data_ok, "bad_data")
+        F.when(F.col("_k").isNull() | (F.col("_k") != "OBJECT"), "invalid_json")
+        .when(~nonempty_string("event_id"), "missing_event_id")
+        .when(~nonempty_string("ticket_id"), "missing_ticket_id")
+        .when((F.col("_ts_k") != "STRING") | F.col("_ts_parsed").isNull(), "bad_ts")
+        .when((F.col("_event_type_k") != "STRING") | ~F.col("_event_type").isin(EVENT_TYPES), "unknown_event_type")
+        .when(F.col("_data").isNotNull() & ~F.col("_data_json").startswith("{"), "bad_data")
     )
-    payload = F.coalesce(F.to_json(data_v), F.lit("{}"))
-    channel = F.try_variant_get(data_v, "$.source_channel", "string")
-    return parsed.select(
+    checked = fields.select("*", reason.alias("reject_reason"))
+    valid = F.col("reject_reason").isNull()
+    channel = F.try_variant_get(F.col("_data"), "$.source_channel", "string")
+    return checked.select(
         *keep,
         "line",
-        reason.alias("reject_reason"),
-        F.try_variant_get(eid, "$", "string").alias("event_id"),
-        F.try_variant_get(tid, "$", "string").alias("ticket_id"),
-        et_text.alias("event_type"),
-        parse_iso_instant(ts_text).alias("ts"),
-        F.coalesce(F.nullif(channel, F.lit("")), F.lit("unknown")).alias("source_channel"),
-        F.when(reason.isNull(), payload).alias("data"),
+        "reject_reason",
+        F.when(valid, F.col("_event_id")).alias("event_id"),
+        F.when(valid, F.col("_ticket_id")).alias("ticket_id"),
+        F.when(valid, F.col("_event_type")).alias("event_type"),
+        F.when(valid, F.col("_ts_parsed")).alias("ts"),
+        F.when(valid, F.coalesce(F.nullif(channel, F.lit("")), F.lit("unknown"))).alias("source_channel"),
+        F.when(valid, F.coalesce(F.col("_data_json"), F.lit("{}"))).alias("data"),
     )
 
 

@@ -76,3 +76,33 @@ def email_priority_distribution(silver: DataFrame) -> DataFrame:
     return per.join(tot, ["day", "tenant_id"], "left").select(
         "day", "tenant_id", "priority_score", "emails", (F.col("emails") / F.col("_all")).alias("share")
     )
+
+
+def email_sla_metrics(silver: DataFrame, bronze: DataFrame, as_of) -> DataFrame:
+    """Deadline metrics of email-borne requests per receipt day and tenant.
+
+    The feed carries no replies, so the measures are the ones the feed can support: how
+    long the email took to be registered (receipt to ingestion, against a one-day
+    target), and how many requests have passed their legal due time (receipt plus the
+    business days of the classified type) as of `as_of` without a recorded answer.
+    """
+    from civiclake.functions.numeric import ratio_half_even
+    from civiclake.functions.time import MICROS_PER_HOUR, add_business_days
+    from civiclake.operators.lifecycle import legal_business_days
+
+    times = bronze.dropDuplicates(["event_id"]).select("event_id", "received_timestamp", "ingestion_timestamp")
+    j = silver.join(times, "event_id", "left")
+    lag_h = (F.unix_micros("ingestion_timestamp") - F.unix_micros("received_timestamp")) / F.lit(MICROS_PER_HOUR)
+    due = add_business_days(F.col("received_timestamp"), legal_business_days(F.col("pqrs_type")))
+    agg = j.groupBy("day", "tenant_id").agg(
+        F.count(F.lit(1)).alias("emails"),
+        F.avg(lag_h).alias("avg_registration_hours"),
+        F.count_if(lag_h <= 24).alias("_on_time"),
+        F.count(lag_h).alias("_timed"),
+        F.count_if(due < F.lit(as_of).cast("timestamp")).alias("past_due"),
+    )
+    return agg.select(
+        "day", "tenant_id", "emails", "avg_registration_hours",
+        ratio_half_even(F.col("_on_time") * 100, "_timed", 2).alias("registered_within_24h_pct"),
+        F.col("past_due").cast("bigint").alias("past_due"),
+    )

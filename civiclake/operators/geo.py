@@ -29,8 +29,9 @@ def region_of(department_code: Column) -> Column:
 
 
 def _padded_code(c: str, width: int) -> Column:
-    v = strip_unicode(c)
-    return F.when(v.isNull() | (v == ""), F.lit("0" * width)).otherwise(pad_digits(v, width))
+    """Trimmed code left-padded with zeros to `width`; longer values are kept whole, blank gives zeros."""
+    v = F.coalesce(strip_unicode(c), F.lit(""))
+    return F.when(F.length(v) < width, F.lpad(v, width, "0")).otherwise(v)
 
 
 def build_dim_geo(municipalities: DataFrame) -> DataFrame:
@@ -63,6 +64,8 @@ def consolidate_city_weights(weights: DataFrame) -> DataFrame:
         strip_unicode("department_name").alias("department_name"),
         prob.alias("p"),
     ).filter((F.length("dane_city_code") > 0) & F.col("p").isNotNull() & ~F.isnan("p") & (F.col("p") > 0))
+    if kept.limit(1).count() == 0:
+        raise ValueError("no usable city weight: every row has a blank code or a non-positive probability")
     per_code = kept.groupBy("dane_city_code").agg(
         F.sum("p").alias("w"),
         F.min(F.struct("department_name", "city_name")).alias("_names"),

@@ -89,3 +89,9 @@ def email_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 def email_priority_distribution(spark: SparkSession, base: str) -> DataFrame:
     return EM.email_priority_distribution(silver_email(spark, base))
+
+
+def email_sla_metrics(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    from civiclake.plans.layers import DEFAULT_AS_OF
+
+    return EM.email_sla_metrics(silver_email(spark, base), bronze_email(spark, base), as_of or DEFAULT_AS_OF)

@@ -205,14 +205,31 @@ def etl_run(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, as_of=
     return out.withColumn("path", F.lit(root))
 
 
+SERVING_TABLES = ["tickets", "messages", "status_events", "preclassification", *GOLD_GRAINS]
+
+
+def stored_run(spark: SparkSession, root: str, run_id: str) -> dict[str, tuple[str, DataFrame]]:
+    """Every dataset a run wrote under `root`, by the name etl_run reports: (path, rows)."""
+    out: dict[str, tuple[str, DataFrame]] = {}
+    raw = os.path.join(root, "raw")
+    out["land_raw_batches"] = (raw, spark.read.parquet(raw).filter(F.col("run_id") == run_id))
+    for name in DATASET_NAMES:
+        path = os.path.join(root, "tables", name, f"run_id={run_id}")
+        out[name] = (path, spark.read.parquet(path))
+    for name in SERVING_TABLES:
+        path = os.path.join(root, "serving", name, f"snapshot={run_id}")
+        out[f"serving_{name}"] = (path, spark.read.parquet(path))
+    ledger = os.path.join(root, "ledger", f"run_id={run_id}")
+    out["run_ledger"] = (ledger, spark.read.parquet(ledger))
+    return out
+
+
 def run_manifest(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """Per dataset of a stored run: path, row count and an order-independent checksum; written beside it."""
-    tables_root = os.path.join(root, "tables")
-    parts = []
-    for name in DATASET_NAMES:
-        path = os.path.join(tables_root, name, f"run_id={run_id}")
-        df = spark.read.parquet(path)
-        parts.append(QA.row_checksum(df).select(F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows", "checksum"))
+    parts = [
+        QA.row_checksum(df).select(F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows", "checksum")
+        for name, (path, df) in stored_run(spark, root, run_id).items()
+    ]
     manifest = reduce(DataFrame.unionByName, parts)
     out = os.path.join(root, "manifest", f"run_id={run_id}")
     manifest.write.mode("overwrite").parquet(out)
@@ -225,11 +242,12 @@ RUN_SET_COLUMNS = ["run_id", "ingested_at", "updated_ts", "recorded_at", "starte
 
 def compare_run_roots(spark: SparkSession, root_a: str, run_a: str, root_b: str, run_b: str) -> DataFrame:
     """Per (dataset, side): rows only in that run's dataset, as a multiset difference."""
+    a_sets, b_sets = stored_run(spark, root_a, run_a), stored_run(spark, root_b, run_b)
     parts = []
-    for name in DATASET_NAMES:
-        a = spark.read.parquet(os.path.join(root_a, "tables", name, f"run_id={run_a}"))
-        b = spark.read.parquet(os.path.join(root_b, "tables", name, f"run_id={run_b}"))
+    for name, (_, a) in a_sets.items():
+        b = b_sets[name][1]
         cols = [c for c in a.columns if c not in RUN_SET_COLUMNS]
         diff = QA.multiset_differences(a.select(*cols), b.select(*cols))
-        parts.append(diff.select(F.lit(name).alias("dataset"), F.expr("stack(2, 'only_a', only_a, 'only_b', only_b) as (side, rows)")))
+        parts.append(diff.select(F.lit(name).alias("dataset"),
+                                 F.expr("stack(2, 'only_a', only_a, 'only_b', only_b) as (side, rows)")))
     return reduce(DataFrame.unionByName, parts)
