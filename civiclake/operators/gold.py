@@ -161,10 +161,9 @@ def dense_series(counts: DataFrame, keys: list[str], date_from=None, date_to=Non
     `counts` has `day`, the keys and `tickets_count`. Every key gets every date between the
     global first and last day (one shared calendar); missing days count 0. `date_from` /
     `date_to` optionally clip the calendar (a stray 1970 timestamp otherwise stretches
-    every series). Each key's observed counts are gathered into a map bounded by the
-    calendar length; the few per-key rows are spread round-robin before the calendar is
-    expanded, so the expansion (which multiplies rows) runs on every task, and the
-    window then partitions the dense rows by key.
+    every series). Measures are built from the contributions of observed days and the
+    days no contribution reaches are emitted as zero rows, so the dense output is
+    generated in parallel without shuffling or sorting it.
     """
     summed = counts.groupBy("day", *keys).agg(F.sum("tickets_count").alias("tickets_count"))
     lo, hi = day_bounds(summed)
@@ -178,15 +177,55 @@ def dense_series(counts: DataFrame, keys: list[str], date_from=None, date_to=Non
         empty = summed.select("day", *keys, F.col("tickets_count").cast("bigint")).limit(0)
         return empty.select("*", *[F.lit(None).cast("double").alias(c) for c in out_cols])
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_key = (
-        summed.groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "tickets_count"))).alias("_counts"))
-        .repartition(parts)
+    observed = summed.filter(F.col("day").between(F.lit(lo), F.lit(hi)))
+    # Every measure is a sum of contributions of observed days: a count x on day o is the
+    # count of o, enters the 7-day sums of o..o+6, is "one day back" for o+1 and "seven
+    # days back" for o+7. Summing contributions per (key, day) gives every day a measure
+    # can be non-zero on; all other calendar days are zero rows.
+    x = F.col("tickets_count").cast("bigint")
+    zero = F.lit(0).cast("bigint")
+
+    def part(k, c, s7, p1, p7):
+        return F.struct(F.date_add("day", k).alias("day"), c.alias("c"), s7.alias("s7"), p1.alias("p1"), p7.alias("p7"))
+
+    pieces = [part(0, x, x, zero, zero), part(1, zero, x, x, zero)]
+    pieces += [part(k, zero, x, zero, zero) for k in range(2, 7)]
+    pieces += [part(7, zero, zero, zero, x)]
+    sparse = (
+        observed.select(*keys, F.explode(F.array(*pieces)).alias("_p"))
+        .select(*keys, "_p.*")
+        .filter(F.col("day") <= F.lit(hi))
+        .groupBy(*keys, "day")
+        .agg(*[F.sum(c).alias(c) for c in ("c", "s7", "p1", "p7")])
     )
-    dense = per_key.select(*keys, "_counts", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day")).select(
-        "day", *keys, F.coalesce(F.element_at("_counts", F.col("day")), F.lit(0)).cast("bigint").alias("tickets_count")
+    # Gaps between a key's non-zero days become zero rows. The window runs over the
+    # sparse rows only (at most eight per observed day); the zero rows are generated after
+    # a round-robin spread, so the dense expansion is neither shuffled nor sorted.
+    w = Window.partitionBy(*keys).orderBy("day")
+    bounds = sparse.select(
+        *keys, "day", "c", "s7", "p1", "p7",
+        F.date_add("day", 1).alias("_after_lo"),
+        F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(hi)).alias("_after_hi"),
+        F.when(F.lag("day").over(w).isNull(), F.date_sub("day", 1)).alias("_before_hi"),
+    )
+    spread = bounds.repartition(parts)
+
+    def zeros(gap_lo, gap_hi):
+        return spread.filter(gap_hi >= gap_lo).select(
+            *keys, F.explode(F.sequence(gap_lo, gap_hi)).alias("day"),
+            *[zero.alias(c) for c in ("c", "s7", "p1", "p7")],
+        )
+
+    dense = (
+        spread.select(*keys, "day", "c", "s7", "p1", "p7")
+        .unionByName(zeros(F.col("_after_lo"), F.col("_after_hi")))
+        .unionByName(zeros(F.lit(lo), F.col("_before_hi")))
     )
-    return with_series_measures(dense, keys)
+    return _series_ratios(dense.select(
+        "day", *keys, F.col("c").alias("tickets_count"), F.col("s7").alias("_sum7"),
+        F.least(F.lit(7), F.datediff("day", F.lit(lo)) + 1).cast("bigint").alias("_n7"),
+        F.col("p1").alias("_prev_day"), F.col("p7").alias("_prev_week"),
+    ), keys)
 
 
 def _series_ratios(windowed: DataFrame, keys: list[str]) -> DataFrame:

@@ -87,3 +87,30 @@ def test_top_k_order(spark):
     assert got == [(1, "C"), (2, "A")]
     flt = SV.DashboardFilter(departments=("B",))
     assert [r["department_name"] for r in SV.top_departments_volume(dept, flt, None).collect()] == ["B"]
+
+
+def test_dense_series_matches_naive_window(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(3)
+    start = dt.date(2025, 12, 1)
+    rows = []
+    for key in ("a", "b", "c"):
+        for k in range(60):
+            if rnd.random() < (0.5 if key != "c" else 0.05):
+                rows.append((start + dt.timedelta(days=k), key, rnd.randint(1, 9)))
+    rows.append((dt.date(2025, 10, 1), "b", 2))  # a lone early day stretches the calendar
+    counts = spark.createDataFrame(rows, "day date, k string, tickets_count long")
+    got = G.dense_series(counts, ["k"])
+    lo, hi = min(r[0] for r in rows), max(r[0] for r in rows)
+    n = (hi - lo).days + 1
+    by = {(d, k): c for d, k, c in rows}
+    grid = [(lo + dt.timedelta(days=i), k, by.get((lo + dt.timedelta(days=i), k), 0))
+            for k in ("a", "b", "c") for i in range(n)]
+    dense = spark.createDataFrame(grid, "day date, k string, tickets_count long")
+    want = G.with_series_measures(dense, ["k"])
+    assert got.count() == 3 * n
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    assert got.filter(F.col("tickets_count") > 0).count() == len(rows)
