@@ -77,7 +77,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     channel = F.try_variant_get(F.col("_data"), "$.source_channel", "string")
     return checked.select(
         *keep,
-        "line",
+        # Valid lines live on as bronze columns; only rejects keep the original text.
+        F.when(~valid, F.col("line")).alias("line"),
         "reject_reason",
         F.when(valid, F.col("_event_id")).alias("event_id"),
         F.when(valid, F.col("_ticket_id")).alias("ticket_id"),

@@ -29,9 +29,9 @@ def test_validation_reasons(spark):
         line("e10", 7, "MESSAGE_ADDED", "2026-01-05T10:00:00Z", {}),
         line("e11", "t1", "MESSAGE_ADDED", "1970-01-01T00:00:00Z", {}),  # 1970 passes
     ]
-    got = {r["line"]: r["reject_reason"] for r in _parse(spark, texts).collect()}
+    got = {r["line_no"]: r["reject_reason"] for r in _parse(spark, texts).collect()}
     assert len(got) == len(texts) - 1
-    reasons = [got[t] for t in texts[1:]]
+    reasons = [got[i + 1] for i in range(1, len(texts))]
     assert reasons == [None, None, "invalid_json", "missing_event_id", "bad_ts", "unknown_event_type", "bad_data",
                        "bad_data", "invalid_json", "missing_ticket_id", None]
 
