@@ -228,9 +228,9 @@ def cumulative_volume(national: DataFrame) -> DataFrame:
 
 def topic_trends(creations: DataFrame, tickets: DataFrame, k: int = 5) -> DataFrame:
     """Top topics per department and Monday week, with change against the previous week."""
-    from civiclake.operators.silver import payload, pget
+    from civiclake.operators.silver import payload, pget, with_payload
 
-    topic = creations.select("ticket_id", F.coalesce(pget(payload(), "topic_preclassified"), F.lit("unknown")).alias("topic"))
+    topic = creations.transform(with_payload).select("ticket_id", F.coalesce(pget(payload(), "topic_preclassified"), F.lit("unknown")).alias("topic"))
     t = tickets.filter(F.col("created_at").isNotNull()).select(
         "ticket_id", clean_text("department_name").alias("department_name"),
         F.date_trunc("week", utc_day("created_at").cast("timestamp")).cast("date").alias("week_start"),

@@ -23,7 +23,7 @@ REJECT_REASONS = [
 
 def _kind(v: Column) -> Column:
     """Top-level type of a variant value: OBJECT, ARRAY, STRING, BIGINT, VOID, ... (null if absent)."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+    return F.substring_index(F.schema_of_variant(v), "<", 1)
 
 
 def _field(v: Column, name: str) -> Column:

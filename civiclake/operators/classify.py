@@ -34,35 +34,49 @@ def _hits(toks: Column, words: list[str]) -> Column:
     return F.size(F.filter(toks, lambda t: F.array_contains(norm, t)))
 
 
-def _argmax(toks: Column, rules: dict[str, list[str]]):
-    """(best label or null, its hits, all hits) with ties going to the earlier rule."""
-    counts = [(label, _hits(toks, words)) for label, words in rules.items()]
-    ranked = F.array(*[F.struct(h.alias("h"), F.lit(-i).alias("o"), F.lit(label).alias("label"))
-                       for i, (label, h) in enumerate(counts)])
-    best = F.array_max(ranked)
-    total = sum((h for _, h in counts[1:]), counts[0][1])
-    return best, total
-
-
-def classify_text(text: Column) -> list[Column]:
-    """Columns predicted_type, predicted_priority, score, matched_keywords for a text."""
-    toks = tokens(text)
-    best_t, total_t = _argmax(toks, TYPE_KEYWORDS)
-    best_p, total_p = _argmax(toks, PRIORITY_KEYWORDS)
+def _best(rules: dict[str, list[str]], prefix: str) -> tuple[Column, Column]:
+    """(best rule struct, total hits) from per-rule hit columns `<prefix><label>`; ties go to the earlier rule."""
+    ranked = F.array(*[F.struct(F.col(f"{prefix}{label}").alias("h"), F.lit(-i).alias("o"), F.lit(label).alias("label"))
+                       for i, label in enumerate(rules)])
+    total = sum((F.col(f"{prefix}{label}") for label in list(rules)[1:]), F.col(f"{prefix}{list(rules)[0]}"))
+    return F.array_max(ranked), total
+
+
+def with_classification(df: DataFrame, text_col: str) -> DataFrame:
+    """Add predicted_type, predicted_priority, score and matched_keywords for the text in `text_col`.
+
+    Tokens, then hit counts, then the choice are computed in separate projections so
+    each text is tokenised once.
+    """
     all_type_words = F.array(*[F.lit(normalise_word(w)) for ws in TYPE_KEYWORDS.values() for w in ws])
-    return [
-        F.when(total_t > 0, best_t["label"]).otherwise(F.lit("P")).alias("predicted_type"),
-        F.when(total_p > 0, best_p["label"]).otherwise(F.lit("media")).alias("predicted_priority"),
-        F.when(total_t > 0, best_t["h"] / total_t).otherwise(F.lit(0.0)).cast("double").alias("score"),
+    staged = df.withColumn("_toks", tokens(F.col(text_col)))
+    toks = F.col("_toks")
+    staged = staged.select(
+        "*",
+        *[_hits(toks, words).alias(f"_t_{label}") for label, words in TYPE_KEYWORDS.items()],
+        *[_hits(toks, words).alias(f"_p_{label}") for label, words in PRIORITY_KEYWORDS.items()],
         F.array_sort(F.array_distinct(F.filter(toks, lambda t: F.array_contains(all_type_words, t)))).alias(
-            "matched_keywords"
-        ),
-    ]
+            "matched_keywords"),
+    )
+    best_t, total_t = _best(TYPE_KEYWORDS, "_t_")
+    best_p, total_p = _best(PRIORITY_KEYWORDS, "_p_")
+    staged = staged.select("*", best_t.alias("_bt"), total_t.alias("_nt"), best_p.alias("_bp"), total_p.alias("_np"))
+    nt, np_ = F.col("_nt"), F.col("_np")
+    out = staged.select(
+        "*",
+        F.when(nt > 0, F.col("_bt.label")).otherwise(F.lit("P")).alias("predicted_type"),
+        F.when(np_ > 0, F.col("_bp.label")).otherwise(F.lit("media")).alias("predicted_priority"),
+        F.when(nt > 0, F.col("_bt.h") / nt).otherwise(F.lit(0.0)).cast("double").alias("score"),
+    )
+    helper = [c for c in out.columns if c.startswith("_t_") or c.startswith("_p_")] + ["_toks", "_bt", "_nt", "_bp", "_np"]
+    return out.drop(*helper)
 
 
 def classify_rules(texts: DataFrame) -> DataFrame:
     """`texts` has ticket_id and text; one prediction per ticket."""
-    return texts.select("ticket_id", *classify_text(F.col("text")), F.lit(RULES_VERSION).alias("model_version"))
+    out = with_classification(texts, "text")
+    return out.select("ticket_id", "predicted_type", "predicted_priority", "score", "matched_keywords",
+                      F.lit(RULES_VERSION).alias("model_version"))
 
 
 def classification_metrics(predictions: DataFrame, tickets: DataFrame, run_id: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.text import strip_unicode
 from civiclake.functions.time import parse_iso_instant, utc_day
-from civiclake.operators.classify import RULES_VERSION, classify_text, priority_score
+from civiclake.operators.classify import RULES_VERSION, priority_score, with_classification
 
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
@@ -39,7 +39,7 @@ def silver_email(bronze: DataFrame, run_id: str, inference_timestamp) -> DataFra
     """One classified row per distinct event_id (re-deliveries are identical copies)."""
     distinct = bronze.dropDuplicates(["event_id"])
     text = F.concat_ws(" ", F.coalesce("subject", F.lit("")), F.coalesce("body", F.lit("")))
-    cls = distinct.select("*", *classify_text(text))
+    cls = with_classification(distinct.withColumn("_text", text), "_text")
     entities = F.to_json(F.struct(
         F.col("matched_keywords").alias("keywords"),
         F.array_distinct(F.regexp_extract_all(F.coalesce("body", F.lit("")), F.lit(EMAIL_PATTERN), 0)).alias("emails"),

@@ -17,9 +17,17 @@ from civiclake.functions.time import parse_iso_instant
 from civiclake.schemas import TICKET_COLUMNS
 
 
-def payload(col: str = "data") -> Column:
-    """The bronze payload (compact JSON text) as a VARIANT."""
-    return F.parse_json(F.col(col))
+PAYLOAD = "_pv"
+
+
+def with_payload(df: DataFrame) -> DataFrame:
+    """Parse the bronze payload (compact JSON text) once per row into a VARIANT column."""
+    return df.withColumn(PAYLOAD, F.parse_json(F.col("data")))
+
+
+def payload() -> Column:
+    """The parsed payload added by `with_payload`."""
+    return F.col(PAYLOAD)
 
 
 def pget(v: Column, path: str, typ: str = "string") -> Column:
@@ -28,7 +36,7 @@ def pget(v: Column, path: str, typ: str = "string") -> Column:
 
 
 def _kind(v: Column, path: str) -> Column:
-    return F.regexp_extract(F.schema_of_variant(F.variant_get(v, f"$.{path}", "variant")), r"^([A-Z]+)", 1)
+    return F.substring_index(F.schema_of_variant(F.variant_get(v, f"$.{path}", "variant")), "<", 1)
 
 
 def of_type(events: DataFrame, event_type: str) -> DataFrame:
@@ -51,7 +59,8 @@ def latest_creations(events: DataFrame, by: list[str] | None = None) -> DataFram
 def latest_status(events: DataFrame, by: list[str] | None = None) -> DataFrame:
     """status_to of each ticket's greatest (ts, event_id) STATUS_CHANGED event."""
     keys = ["ticket_id", *(by or [])]
-    status = of_type(events, "STATUS_CHANGED").select(*keys, "ts", "event_id", pget(payload(), "status_to").alias("status_to"))
+    status = of_type(events, "STATUS_CHANGED").transform(with_payload).select(
+        *keys, "ts", "event_id", pget(payload(), "status_to").alias("status_to"))
     return status.groupBy(*keys).agg(F.max_by("status_to", F.struct("ts", "event_id")).alias("last_status_to"))
 
 
@@ -66,7 +75,7 @@ def tickets_from_creations(creations: DataFrame, statuses: DataFrame, run_id, by
     """
     keys = ["ticket_id", *(by or [])]
     v = payload()
-    t = creations.select(
+    t = creations.transform(with_payload).select(
         *keys,
         pget(v, "external_id").alias("external_id"),
         pget(v, "source_channel").alias("source_channel"),
@@ -99,7 +108,7 @@ def silver_messages(events: DataFrame, run_id, keep: list[str] | None = None) ->
     """One row per MESSAGE_ADDED event, with a message id derived from the event id alone."""
     v = payload()
     text = F.coalesce(pget(v, "text"), F.lit(""))
-    return of_type(events, "MESSAGE_ADDED").select(
+    return of_type(events, "MESSAGE_ADDED").transform(with_payload).select(
         *(keep or []),
         message_id(F.col("event_id")).alias("message_id"),
         "event_id", "ticket_id", "ts",
@@ -118,7 +127,7 @@ def message_id(event_id: Column) -> Column:
 def silver_status_events(events: DataFrame, run_id, keep: list[str] | None = None) -> DataFrame:
     """The status-change history, orphans included; `keep` passes extra columns through."""
     v = payload()
-    return of_type(events, "STATUS_CHANGED").select(
+    return of_type(events, "STATUS_CHANGED").transform(with_payload).select(
         *(keep or []),
         "event_id", "ticket_id", "ts",
         pget(v, "status_from").alias("status_from"),
@@ -147,7 +156,7 @@ def preclassification_from_creations(creations: DataFrame, run_id_col: Column) -
         ),
         {"ignoreNullFields": "false"},
     )
-    return creations.select(
+    return creations.transform(with_payload).select(
         "ticket_id",
         run_id_col.alias("run_id"),
         F.coalesce(pget(v, "preclassifier.rules_version"), F.lit(DEFAULT_RULES_VERSION)).alias("model_version"),
@@ -169,7 +178,7 @@ def silver_attachments(events: DataFrame) -> DataFrame:
     """Attachment events: file type as given, integer size or null, bronze channel."""
     v = payload()
     is_int = _kind(v, "size_kb").isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    return of_type(events, "ATTACHMENT_ADDED").select(
+    return of_type(events, "ATTACHMENT_ADDED").transform(with_payload).select(
         "event_id", "ticket_id", "ts",
         pget(v, "file_type").alias("file_type"),
         F.when(is_int, pget(v, "size_kb", "bigint")).alias("size_kb"),

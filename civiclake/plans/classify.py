@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civiclake import storage
 from civiclake.operators import classify as C
 from civiclake.operators import email as EM
-from civiclake.operators.silver import payload, pget
+from civiclake.operators.silver import payload, pget, with_payload
 from civiclake.plans.layers import DEFAULT_INGESTED_AT, DEFAULT_RUN_ID, Lake
 
 TEXT_MODEL_VERSION = "tfidf_logreg_v1"
@@ -20,7 +20,7 @@ def ticket_texts(lake: Lake) -> DataFrame:
     """Subject and text of each ticket's winning creation event, joined by a space."""
     v = payload()
     text = F.concat_ws(" ", F.coalesce(pget(v, "subject"), F.lit("")), F.coalesce(pget(v, "text"), F.lit("")))
-    return lake.creations().select("ticket_id", text.alias("text"))
+    return lake.creations().transform(with_payload).select("ticket_id", text.alias("text"))
 
 
 def classify_rules(spark: SparkSession, base: str) -> DataFrame:
