@@ -111,7 +111,7 @@ def _predicted(prediction: str = "prediction", probability: str = "probability")
     ]
 
 
-def train_text_classifier(examples: DataFrame, num_features: int = 1 << 18) -> PipelineModel:
+def train_text_classifier(examples: DataFrame, num_features: int = 1 << 16) -> PipelineModel:
     """TF-IDF over normalised words and a multinomial logistic regression.
 
     `examples` has `text` and `label`. Hashing keeps the feature space fixed, so no
@@ -122,7 +122,7 @@ def train_text_classifier(examples: DataFrame, num_features: int = 1 << 18) -> P
         RegexTokenizer(inputCol="norm", outputCol="words", pattern=" ", gaps=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", maxIter=100, regParam=0.01,
+        LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", maxIter=50, regParam=0.01,
                            elasticNetParam=0.0),
     ])
     return pipe.fit(train)
