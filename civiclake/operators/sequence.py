@@ -5,14 +5,19 @@ automated loop can hold a tenth of all events. Here rows are range-partitioned o
 (key, order...) so a hot key is split across tasks, neighbours are found inside each
 range partition, and the one row per partition that needs a neighbour from the
 adjacent partition is resolved through a table with one row per partition
-(bounded by the partition count, so it is broadcast).
+(bounded by the partition count, so it is broadcast). The range-partitioned rows are
+written once with their partition number, which keeps both passes consistent.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclake import storage
+
 
 def with_neighbour(df: DataFrame, key: str, order: list[str], cols: list[str], direction: str = "previous",
                    prefix: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -27,7 +32,13 @@ def with_neighbour(df: DataFrame, key: str, order: list[str], cols: list[str], d
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from a sample, and an input without a fixed row order can be cut
+    # differently each time it is evaluated; the partition number is therefore written
+    # with the rows once, so the neighbour and boundary passes see the same cut.
+    ranged = storage.materialize(
+        df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id()),
+        storage.scratch_folder(spark, "neighbours", uuid.uuid4().hex),
+    )
 
     w = Window.partitionBy("_part", key).orderBy(*order)
     shift = F.lag if direction == "previous" else F.lead
