@@ -5,6 +5,8 @@ from civiclake.operators import bronze as B
 from civiclake.operators import silver as S
 from tests.helpers import line, lines_df
 
+# Raw event lines in these tests are made up, including the deliberately broken ones.
+
 E1 = "11111111-1111-1111-1111-111111111111"
 T1 = "aaaaaaaa-aaaa-aaaa-aaaa-aaaaaaaaaaaa"
 

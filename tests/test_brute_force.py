@@ -1,6 +1,6 @@
 """The core chain against a plain-Python reading of the same rules over real lines.
 
-The reference below is deliberately naive (json with a duplicate-key hook, dictionaries,
+The plain-Python reading below is deliberately naive (json with a duplicate-key hook, dictionaries,
 a days x tickets loop for backlog) so that it shares no code with the Spark jobs.
 """
 
@@ -49,7 +49,7 @@ def _loose_instant(v):
         return None
 
 
-def _reference(lines):
+def _plain_reading(lines):
     bronze, rejects = [], Counter()
     for file_name, line_no, load_day, text in lines:
         if text is None or text.strip() == "":
@@ -113,14 +113,14 @@ def _clean(v, fallback="unknown"):
 
 
 @pytest.fixture(scope="module")
-def reference(spark, data_dir):
+def expected(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     rows = spark.read.parquet(os.path.join(base, "event_lines.parquet")).collect()
-    return base, _reference([(r["file_name"], r["line_no"], r["load_day"], r["line"]) for r in rows])
+    return base, _plain_reading([(r["file_name"], r["line_no"], r["load_day"], r["line"]) for r in rows])
 
 
-def test_bronze_and_rejects(spark, reference):
-    base, (bronze, rejects, events, _) = reference
+def test_bronze_and_rejects(spark, expected):
+    base, (bronze, rejects, events, _) = expected
     assert core.raw_to_bronze(spark, base).count() == len(bronze)
     got = Counter(r["reason"] for r in core.raw_rejects(spark, base).collect())
     assert got == rejects
@@ -131,8 +131,8 @@ def test_bronze_and_rejects(spark, reference):
         assert json.loads(ids[e["event_id"]]["data"]) == e["data"]
 
 
-def test_tickets(spark, reference):
-    base, (_, _, _, tickets) = reference
+def test_tickets(spark, expected):
+    base, (_, _, _, tickets) = expected
     got = {r["ticket_id"]: r for r in core.bronze_to_silver(spark, base).collect()}
     assert set(got) == set(tickets)
     for tid, t in tickets.items():
@@ -142,8 +142,8 @@ def test_tickets(spark, reference):
         assert (g["created_at"], g["closed_at"], g["sla_due_at"]) == (t["created_at"], t["closed_at"], t["sla_due_at"]), tid
 
 
-def test_volume_backlog_sla(spark, reference):
-    base, (_, _, _, tickets) = reference
+def test_volume_backlog_sla(spark, expected):
+    base, (_, _, _, tickets) = expected
     vol = Counter((t["created_at"].date(), _clean(t["channel"]), _clean(t["pqrs_type"], "P")) for t in tickets.values())
     got = {(r["day"], r["channel"], r["pqrs_type"]): r["tickets_count"] for r in core.kpi_volume_daily(spark, base).collect()}
     assert got == dict(vol)

@@ -9,6 +9,8 @@ from civiclake.operators import merge as M
 from civiclake.operators.sequence import with_neighbour
 from tests.helpers import line, lines_df
 
+# Event lines and status histories below are made up for the tests.
+
 
 def _batches(spark):
     rows = [

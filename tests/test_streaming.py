@@ -7,6 +7,8 @@ from civiclake.plans import pipeline as PL
 from civiclake.streaming import ingest as ST
 from tests.helpers import line, lines_df
 
+# The landed lines below are made up for the test, one of them deliberately broken.
+
 
 def _lines(spark):
     rows = [
