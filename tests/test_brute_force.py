@@ -99,6 +99,7 @@ def _plain_reading(lines):
         status = st[1]["data"].get("status_to") if st else None
         tickets[tid] = dict(
             channel=d.get("source_channel"), pqrs_type=d.get("pqrs_type", "P"), region=d.get("geo_region"),
+            city_code=d.get("dane_city_code"),
             created_at=e["ts"], closed_at=_loose_instant(d.get("closed_at")), sla_due_at=_loose_instant(d.get("sla_due_at")),
             current_status=status if status else "RECEIVED",
         )
@@ -173,3 +174,55 @@ def test_volume_backlog_sla(spark, expected):
         micros = sum((t["closed_at"] - t["sla_due_at"]) // dt.timedelta(microseconds=1) for t in late)
         avg = float((Decimal(micros) / Decimal(len(late) * 86_400_000_000)).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) if late else 0.0
         assert (got[key]["within_sla_pct"], got[key]["overdue_count"], got[key]["avg_overdue_days"]) == (pct, len(late), avg), key
+
+
+def test_landing_day_merges(spark, data_dir):
+    """upsert_tickets and append_new_events against folding the batches one by one in Python."""
+    from civiclake.plans import batches
+
+    base = os.path.join(data_dir, "sf0.01")
+    rows = spark.read.parquet(os.path.join(base, "event_lines.parquet")).collect()
+    by_day = defaultdict(list)
+    for r in rows:
+        by_day[r["load_day"]].append((r["file_name"], r["line_no"], r["load_day"], r["line"]))
+    first_seen = ("external_id", "created_at", "run_id")
+    target, status_target = {}, {}
+    for day in sorted(by_day):
+        _, _, events, tickets = _plain_reading(by_day[day])
+        run_id = day.isoformat()
+        for tid, t in tickets.items():
+            row = dict(t, run_id=run_id)
+            if tid in target:
+                row.update({k: target[tid][k] for k in first_seen if k in target[tid]})
+            target[tid] = row
+        for e in events:
+            if e["event_type"] == "STATUS_CHANGED" and e["event_id"] not in status_target:
+                status_target[e["event_id"]] = (e["data"].get("status_to"), run_id)
+    got = {r["ticket_id"]: r for r in batches.upsert_tickets(spark, base).collect()}
+    assert set(got) == set(target)
+    for tid, t in target.items():
+        g = got[tid]
+        assert (g["source_channel"], g["pqrs_type"], g["current_status"], g["created_at"], g["run_id"]) == (
+            t["channel"], t["pqrs_type"], t["current_status"], t["created_at"], t["run_id"]), tid
+    events = {r["event_id"]: (r["status_to"], r["run_id"]) for r in batches.append_new_events(spark, base).collect()}
+    assert events == status_target
+
+
+def _city(code):
+    c = (code or "").strip()
+    if not c:
+        return "00000"
+    c = c[:5]
+    return c.zfill(5) if c.isdigit() and len(c) < 5 else c
+
+
+def test_volume_geo(spark, expected):
+    base, (_, _, _, tickets) = expected
+    want = Counter(
+        (t["created_at"].date(), _clean(t["region"]), _clean(t["region"]), _city(t["city_code"]),
+         _clean(t["pqrs_type"], "P"), _clean(t["channel"]))
+        for t in tickets.values()
+    )
+    got = {(r["day"], r["region_name"], r["department_name"], r["dane_city_code"], r["pqrs_type"], r["channel"]):
+           r["tickets_count"] for r in core.kpi_volume_geo_daily(spark, base).collect()}
+    assert got == dict(want)
