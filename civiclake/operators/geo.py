@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.numeric import ratio_half_away, to_cents
-from civiclake.functions.text import blank_to_null, clean_text, fit_length, pad_digits, strip_unicode
+from civiclake.functions.text import blank_to_null, fit_length, pad_digits, strip_unicode
 from civiclake.functions.time import utc_day
 from civiclake.operators.serving import NO_FILTER, DashboardFilter
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.operators import gold as G
-from civiclake.operators import silver as S
 from civiclake.plans.layers import Lake
 
 
@@ -91,5 +90,3 @@ def silver_to_gold(spark: SparkSession, base: str) -> DataFrame:
     rows = [(name, df.count()) for name, df in lake.gold().items()]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "G", "S", "Lake")]

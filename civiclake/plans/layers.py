@@ -22,8 +22,9 @@ from civiclake.operators import silver as S
 from civiclake.sources import read_table
 
 DEFAULT_RUN_ID = "run-0001"
-DEFAULT_INGESTED_AT = dt.datetime(2026, 3, 1, 0, 0, 0)
-DEFAULT_AS_OF = dt.datetime(2026, 3, 1, 0, 0, 0)
+# Instants are time-zone aware so that literals mean the same moment on any machine.
+DEFAULT_INGESTED_AT = dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+DEFAULT_AS_OF = dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 _LOCK = threading.Lock()
 _LAKES: dict[tuple, "Lake"] = {}

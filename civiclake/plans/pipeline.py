@@ -18,10 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import storage
-from civiclake.operators import geo as GEO
 from civiclake.operators import merge as M
 from civiclake.operators import quality as QA
-from civiclake.operators.gold import day_bounds
 from civiclake.functions.time import utc_day
 from civiclake.plans.layers import DEFAULT_AS_OF, DEFAULT_RUN_ID, Lake
 
@@ -113,7 +111,7 @@ def publish_serving(lake: Lake, root: str, run_id: str, updated_ts=None) -> dict
     """Merge the run's silver and gold into a new serving snapshot on top of the current one."""
     spark = lake.spark
     base_run = current_snapshot(spark, root, exclude=run_id)
-    at = updated_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = updated_ts or dt.datetime.now(dt.timezone.utc)
 
     def previous(table: str) -> DataFrame | None:
         if base_run is None:
@@ -178,7 +176,7 @@ def etl_run(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, as_of=
     """Run the whole flow for `run_id` into `root`; returns (dataset, rows_written, run_id)."""
     root = root or storage.new_run_folder(spark, "etl")
     lake = Lake.of(spark, base, run_id)
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     written = []
     try:
         raw_root = os.path.join(root, "raw")

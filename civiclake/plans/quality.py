@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +71,7 @@ def publish_serving(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID
     lake = Lake.of(spark, base, run_id)
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
              for n, df in PL.publish_serving(lake, root, run_id).items()]
-    PL.record_run(root, PL.ledger_row(lake, run_id, 42, "civiclake", "SUCCESS", dt.datetime(2026, 3, 1)))
+    PL.record_run(root, PL.ledger_row(lake, run_id, 42, "civiclake", "SUCCESS", DEFAULT_AS_OF))
     return reduce(DataFrame.unionByName, parts)
 
 
