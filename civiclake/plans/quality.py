@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import storage
+from civiclake.functions.text import strip_unicode
 from civiclake.operators import quality as QA
 from civiclake.plans import pipeline as PL
 from civiclake.plans.layers import DEFAULT_AS_OF, DEFAULT_RUN_ID, Lake
@@ -119,27 +120,22 @@ def align_schema(stored: DataFrame, schema) -> DataFrame:
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Per-layer checks with PASS / FAIL / WARN, the measured value and its threshold."""
     lake = Lake.of(spark, base)
-    parsed, tickets, events = lake.parsed(), lake.tickets(), lake.events()
-    enriched = lake.enriched_tickets()
+    parsed, tickets = lake.parsed(), lake.tickets()
     dim_codes = lake.dim_geo().select("dane_city_code").distinct()
 
-    def check(layer, name, value_col, threshold, passes, warn=None):
-        return (layer, name, value_col, threshold, passes, warn)
-
-    bronze_m = parsed.agg((F.count_if(F.col("reject_reason").isNotNull()) / F.count(F.lit(1))).alias("v"))
-    dup_m = events.agg((F.lit(1.0) - F.count(F.lit(1)) / F.lit(1.0) / F.lit(1)).alias("v"))
-    bronze_dup = lake.bronze_positioned().agg(
-        (F.lit(1.0) - F.count_distinct("event_id") / F.count(F.lit(1))).alias("v"))
-    null_created = tickets.agg((F.count_if(F.col("created_at").isNull()) / F.count(F.lit(1))).alias("v"))
-    close_order = tickets.filter(F.col("closed_at").isNotNull()).agg(
-        (F.count_if(F.col("closed_at") < F.col("created_at")) / F.count(F.lit(1))).alias("v"))
-    coverage = tickets.select(F.trim("dane_city_code").alias("dane_city_code")).join(
+    def share(df: DataFrame, condition) -> DataFrame:
+        return df.agg((F.count_if(condition) / F.count(F.lit(1))).alias("v"))
+
+    bronze_m = share(parsed, F.col("reject_reason").isNotNull())
+    bronze_dup = lake.bronze_positioned().agg((F.lit(1.0) - F.count_distinct("event_id") / F.count(F.lit(1))).alias("v"))
+    null_created = share(tickets, F.col("created_at").isNull())
+    close_order = share(tickets.filter(F.col("closed_at").isNotNull()), F.col("closed_at") < F.col("created_at"))
+    coverage = tickets.select(strip_unicode("dane_city_code").alias("dane_city_code")).join(
         dim_codes.withColumn("_hit", F.lit(1)), "dane_city_code", "left").agg(
         (F.count("_hit") / F.count(F.lit(1))).alias("v"))
-    valid_type = tickets.agg((F.count_if(F.col("pqrs_type").isin("P", "Q", "R", "S")) / F.count(F.lit(1))).alias("v"))
+    valid_type = share(tickets, F.col("pqrs_type").isin("P", "Q", "R", "S"))
     unique_tickets = tickets.agg((F.count(F.lit(1)) - F.count_distinct("ticket_id")).cast("double").alias("v"))
     recon = reconcile_gold_silver(spark, base).agg(F.count_if(~F.col("all_match")).cast("double").alias("v"))
-    del dup_m, enriched
     specs = [
         ("bronze", "reject_share", bronze_m, 0.05, "le", 0.01),
         ("bronze", "duplicate_event_share", bronze_dup, 0.10, "le", 0.02),

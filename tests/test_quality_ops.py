@@ -34,3 +34,37 @@ def test_contract_rules(spark):
     got = sorted((r["line_no"], r["rule"]) for r in QA.validate_raw_contract(lines).collect())
     assert got == [(2, "event_id_uuid"), (2, "event_type_enum"), (2, "payload_shape"), (2, "ts_datetime"),
                    (3, "json"), (4, "data_object")]
+
+
+def test_quality_report_catches_planted_faults(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from civiclake.plans import quality
+    from tests.helpers import line
+
+    # A made-up input folder: one ticket closes before it is created, one has an unknown
+    # type and a city missing from the dimension, and a third of the lines are broken.
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    created = {"source_channel": "email", "pqrs_type": "P", "dane_city_code": "11001",
+               "closed_at": "2026-01-01T00:00:00Z"}
+    lines = [
+        line("e1", "t1", "TICKET_CREATED", "2026-01-05T10:00:00Z", created),
+        line("e2", "t2", "TICKET_CREATED", "2026-01-05T10:00:00Z", {"pqrs_type": "X", "dane_city_code": "99999"}),
+        "{not json",
+    ]
+    rows = [("f.jsonl", i + 1, dt.date(2026, 1, 5), text) for i, text in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, load_day date, line string").write.parquet(
+        os.path.join(base, "event_lines.parquet"))
+    spark.createDataFrame([("11", "11001", "Bogota", "Bogota", -74.0, 4.6)],
+                          "codigo_departamento string, codigo_municipio string, nombre_departamento string, "
+                          "nombre_municipio string, longitud double, latitud double").write.parquet(
+        os.path.join(base, "municipalities.parquet"))
+    report = {r["check_name"]: r for r in quality.quality_report(spark, base).collect()}
+    assert report["reject_share"]["status"] == "FAIL"
+    assert report["closed_before_created_share"]["status"] == "FAIL"
+    assert report["known_type_share"]["status"] == "FAIL"
+    assert report["geo_coverage"]["status"] == "FAIL" and report["geo_coverage"]["value"] == 0.5
+    assert report["tickets_unique"]["status"] == "PASS"
+    assert report["volume_reconciles"]["status"] == "PASS"
