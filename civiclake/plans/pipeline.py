@@ -249,3 +249,25 @@ def compare_run_roots(spark: SparkSession, root_a: str, run_a: str, root_b: str,
         parts.append(diff.select(F.lit(name).alias("dataset"),
                                  F.expr("stack(2, 'only_a', only_a, 'only_b', only_b) as (side, rows)")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def email_run(spark: SparkSession, base: str, root: str, run_id: str = DEFAULT_RUN_ID, inference_timestamp=None) -> DataFrame:
+    """Write the email feed's layers for one run: bronze by receipt day, silver, daily KPIs.
+
+    Returns one row per dataset written with its row count.
+    """
+    from civiclake.operators import email as EM
+
+    at = inference_timestamp or dt.datetime.now(dt.timezone.utc)
+    bronze_path = os.path.join(root, "bronze_email", f"run_id={run_id}")
+    EM.bronze_email(Lake.of(spark, base).table("raw_emails"), run_id).drop("run_id").write.mode("overwrite").partitionBy(
+        "day").parquet(bronze_path)
+    bronze = spark.read.parquet(bronze_path).withColumn("run_id", F.lit(run_id))
+    silver_path = os.path.join(root, "silver_email", f"run_id={run_id}")
+    EM.silver_email(bronze, run_id, at).write.mode("overwrite").parquet(silver_path)
+    silver = spark.read.parquet(silver_path)
+    gold_path = os.path.join(root, "gold_daily_kpis", f"run_id={run_id}")
+    EM.email_daily_kpis(silver).write.mode("overwrite").parquet(gold_path)
+    written = [(name, spark.read.parquet(path).count())
+               for name, path in (("bronze_email", bronze_path), ("silver_email", silver_path), ("gold_daily_kpis", gold_path))]
+    return spark.createDataFrame(written, "dataset string, rows_written bigint").withColumn("run_id", F.lit(run_id))
