@@ -71,6 +71,7 @@ def recompute_gold_after_merge(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invalid_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Status changes that are not edges of the ticket state machine."""
     return LC.invalid_transitions(Lake.of(spark, base).status_events())
 
 
@@ -79,19 +80,23 @@ def _positioned_status(lake: Lake) -> DataFrame:
 
 
 def audit_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticket, flags for broken lifecycle rules in its status history."""
     lake = Lake.of(spark, base)
     return LC.audit_lifecycle(lake.tickets(), _positioned_status(lake))
 
 
 def sla_clock(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Hours each ticket spent in counting states, and its clock state, as of a time."""
     lake = Lake.of(spark, base)
     return lake._layer("sla_clock", lambda: LC.sla_clock(lake.status_events(), as_of))
 
 
 def sla_snapshot(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Per ticket, the service clock against its legal target: IN_TIME or LATE."""
     lake = Lake.of(spark, base)
     return LC.sla_snapshot(lake.tickets(), lake.status_events(), sla_clock(spark, base, as_of), as_of, run_id)
 
 
 def sla_status_daily(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Snapshot tickets per snapshot day, type and state."""
     return LC.sla_status_daily(sla_snapshot(spark, base, as_of), as_of)

@@ -24,11 +24,13 @@ def ticket_texts(lake: Lake) -> DataFrame:
 
 
 def classify_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Keyword-rule type and priority prediction for each ticket's subject and text."""
     lake = Lake.of(spark, base)
     return lake._layer("rules_predictions", lambda: C.classify_rules(ticket_texts(lake)))
 
 
 def classification_metrics(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Daily count and mean score of rule predictions by type, priority and run."""
     return C.classification_metrics(classify_rules(spark, base), Lake.of(spark, base).tickets(), run_id)
 
 
@@ -37,6 +39,7 @@ def _labels(lake: Lake) -> DataFrame:
 
 
 def evaluate_classifiers(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall, F1 and accuracy of upstream and rule predictions against reviews."""
     lake = Lake.of(spark, base)
     upstream = lake.preclassification().select(F.lit("upstream").alias("model"), "ticket_id", "predicted_type")
     rules = classify_rules(spark, base).select(F.lit("rules").alias("model"), "ticket_id", "predicted_type")
@@ -75,23 +78,28 @@ def classify_embeddings(spark: SparkSession, base: str, model_dir: str | None =
 
 
 def bronze_email(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """The email feed flattened to bronze rows with normalised sender, UTC times and counts."""
     return EM.bronze_email(Lake.of(spark, base).table("raw_emails"), run_id)
 
 
 def silver_email(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, inference_timestamp=DEFAULT_INGESTED_AT) -> DataFrame:
+    """One classified row per distinct email, with priority score and entities."""
     lake = Lake.of(spark, base)
     return lake._layer("silver_email", lambda: EM.silver_email(bronze_email(spark, base, run_id), run_id, inference_timestamp))
 
 
 def email_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Daily email totals per tenant by type, with priority averages and ratios."""
     return EM.email_daily_kpis(silver_email(spark, base))
 
 
 def email_priority_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Daily emails per tenant and priority score, with their share."""
     return EM.email_priority_distribution(silver_email(spark, base))
 
 
 def email_sla_metrics(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Registration delay and past-due requests of the email feed per day and tenant."""
     from civiclake.plans.layers import DEFAULT_AS_OF
 
     return EM.email_sla_metrics(silver_email(spark, base), bronze_email(spark, base), as_of or DEFAULT_AS_OF)

@@ -66,6 +66,7 @@ def land_raw(lines: DataFrame, root: str, run_id: str, source: str = "mixed") ->
 
 
 def ledger_row(lake: Lake, run_id: str, seed: int, executed_by: str, status: str, started_at) -> DataFrame:
+    """The ledger row of a run: status, data day range and real row counts."""
     lo_hi = lake.volume_daily().agg(F.min("day").alias("min_day"), F.max("day").alias("max_day"))
     counts = lake.parsed().agg(
         F.count_if(F.col("reject_reason").isNull()).alias("bronze_rows"),

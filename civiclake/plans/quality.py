@@ -15,6 +15,7 @@ from civiclake.plans.layers import DEFAULT_AS_OF, DEFAULT_RUN_ID, Lake
 
 
 def validate_raw_contract(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw line checked against the raw event contract, one row per broken rule."""
     return QA.validate_raw_contract(Lake.of(spark, base).table("event_lines"))
 
 
@@ -24,18 +25,21 @@ def _serving_tickets(lake: Lake) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of the serving tables' constraints, counted before loading."""
     lake = Lake.of(spark, base)
     return QA.check_constraints(_serving_tickets(lake), lake.messages(), lake.status_events(), lake.preclassification(),
                                 lake.dim_geo())
 
 
 def reconcile_gold_silver(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, the silver ticket count against the four gold volume sums."""
     lake = Lake.of(spark, base)
     return QA.reconcile_gold_silver(lake.tickets(), lake.volume_daily(), lake.volume_geo_daily(),
                                     lake.volume_dept_daily(), lake.volume_national_daily())
 
 
 def stage_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows in, out and rejected per stage and table of a run."""
     lake = Lake.of(spark, base)
     parsed = lake.parsed()
     events = lake.events()
@@ -58,11 +62,13 @@ def stage_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def land_raw_batches(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, source: str = "mixed",
                      root: str | None = None) -> DataFrame:
+    """Event lines stored unchanged under source, landing day and run folders."""
     root = root or storage.new_run_folder(spark, "landing")
     return PL.land_raw(Lake.of(spark, base).table("event_lines"), root, run_id, source)
 
 
 def etl_run(spark: SparkSession, base: str) -> DataFrame:
+    """The whole batch run into a fresh folder; one row per dataset written."""
     return PL.etl_run(spark, base).drop("path")
 
 
@@ -78,6 +84,7 @@ def publish_serving(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID
 
 def run_ledger(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, seed: int = 42,
                executed_by: str = "civiclake") -> DataFrame:
+    """The run's ledger row, recorded in a fresh ledger folder."""
     root = storage.new_run_folder(spark, "ledger")
     lake = Lake.of(spark, base, run_id)
     return PL.record_run(root, PL.ledger_row(lake, run_id, seed, executed_by, "SUCCESS", DEFAULT_AS_OF)).drop(
@@ -87,12 +94,14 @@ def run_ledger(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, see
 
 
 def run_manifest(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """A batch run's datasets with row counts and order-independent checksums."""
     done = PL.etl_run(spark, base, run_id)
     root = done.select("path").first()["path"]
     return PL.run_manifest(spark, root, run_id)
 
 
 def compare_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Two runs over the same input compared dataset by dataset."""
     a = PL.etl_run(spark, base, "run-a").select("path").first()["path"]
     b = PL.etl_run(spark, base, "run-b").select("path").first()["path"]
     return PL.compare_run_roots(spark, a, "run-a", b, "run-b")
@@ -173,6 +182,7 @@ def ingest_incremental(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_volume_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Daily intake kept current while landed files stream in."""
     from civiclake.streaming.ingest import stream_volume_refresh as run
 
     return run(spark, _landed(spark, base), storage.new_run_folder(spark, "stream"))
