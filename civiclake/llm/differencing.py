@@ -13,41 +13,40 @@ def balance(sizes: np.ndarray, windows: int) -> np.ndarray:
     Every item starts as a partition of its own. The two partitions with the widest spread are merged
     again and again, the fullest windows of one with the emptiest of the other, until one is left.
     """
-    if windows == 1 or not len(sizes):
-        return np.zeros(len(sizes), np.int64)
-    heap = [(-int(s), i, None, None) for i, s in enumerate(sizes)]  # loads only once a partition has two items
-    heapq.heapify(heap)
-    merged: list[tuple[int, int]] = []  # contents of a merged window: two earlier ones; -1 is empty
-
-    def opened(entry: tuple) -> tuple[np.ndarray, np.ndarray]:
-        spread, i, loads, nodes = entry
-        if loads is None:
-            loads, nodes = np.zeros(windows, np.int64), np.full(windows, -1, np.int64)
-            loads[0], nodes[0] = -spread, i
-        return loads, nodes
-
     n = len(sizes)
+    if windows == 1 or not n:
+        return np.zeros(n, np.int64)
+    # a partition: its spread (negative, for the heap), then loads and contents of the windows in use, fullest first
+    heap = [(-int(s), i, np.array([s]), np.array([i])) for i, s in enumerate(sizes)]
+    heapq.heapify(heap)
+    merged: list[np.ndarray] = []  # contents of two windows that became one; they count on from n
+    next_node = n
     while len(heap) > 1:
-        first, second = heapq.heappop(heap), heapq.heappop(heap)
-        (a, a_nodes), (b, b_nodes) = opened(first), opened(second)  # loads fall from left to right
-        b, b_nodes = b[::-1], b_nodes[::-1]
-        loads = a + b
-        nodes = np.where(a_nodes < 0, b_nodes, a_nodes)
-        for at in np.flatnonzero((a_nodes >= 0) & (b_nodes >= 0)):
-            merged.append((int(a_nodes[at]), int(b_nodes[at])))
-            nodes[at] = n + len(merged) - 1
+        _, name, a, a_nodes = heapq.heappop(heap)
+        _, _, b, b_nodes = heapq.heappop(heap)
+        shared = max(0, len(a) + len(b) - windows)
+        loads = np.concatenate([a, b[: len(b) - shared]])
+        nodes = np.concatenate([a_nodes, b_nodes[: len(b) - shared]])
+        if shared:  # the emptiest windows of one partition meet the fullest that the other has left for them
+            at = slice(windows - len(b), windows - len(b) + shared)
+            loads[at] += b[::-1][:shared]
+            merged.append(np.stack([nodes[at], b_nodes[::-1][:shared]], axis=1))
+            nodes[at] = next_node + np.arange(shared)
+            next_node += shared
         order = np.argsort(-loads, kind="stable")
         loads, nodes = loads[order], nodes[order]
-        loads = loads - loads[-1]
-        heapq.heappush(heap, (-int(loads[0]), first[1], loads, nodes))
+        if len(loads) == windows:
+            loads = loads - loads[-1]
+        heapq.heappush(heap, (-int(loads[0]), name, loads, nodes))
+    pairs = np.concatenate(merged).tolist() if merged else []
     window = np.zeros(n, np.int64)
-    stack = [(int(x), w) for w, x in enumerate(opened(heap[0])[1]) if x >= 0]
+    stack = [(int(x), w) for w, x in enumerate(heap[0][3])]
     while stack:
         node, w = stack.pop()
         if node < n:
             window[node] = w
         else:
-            stack.extend((x, w) for x in merged[node - n])
+            stack.extend((x, w) for x in pairs[node - n])
     return window
 
 
@@ -59,4 +58,4 @@ def fill(sizes: np.ndarray, capacity: int) -> np.ndarray:
         most = int(np.bincount(window, sizes, minlength=1).max()) if len(sizes) else 0
         if most <= capacity:
             return window
-        windows += max(1, windows * (most - capacity) // (4 * capacity))
+        windows += max(1, windows // 100)

@@ -10,9 +10,10 @@ its own. An empty table packs into nothing.
 
 from __future__ import annotations
 
-import os
+import struct
 from collections.abc import Iterator
-from itertools import count
+from functools import cached_property
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -31,58 +32,67 @@ CAPACITY = 4096
 END_ID = 2
 BLOCK_SEQUENCES = 256
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 
 
-class WordEncoder:
-    """Token ids of texts, as little-endian 32-bit integers, by way of the ids of their words.
+#: The character that stands for each byte in a byte-level vocabulary: itself if it prints, else the next one from 256 on.
+PRINTING = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in PRINTING)}
 
-    For tokenizers that lower-case and never join characters across white space; most words repeat, so
-    few reach the tokenizer.
+
+class WordIds(dict):
+    """Token ids of words, as little-endian 32-bit integers, found when first asked for.
+
+    For byte-level BPE tokenizers that lower-case, keep runs of letters together and never join
+    characters across white space. Most words repeat, so few reach the tokenizer.
     """
 
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word[-1:] in b".," and word[-2:-1].isalnum():  # then the mark is a token of its own
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            text = word.decode("utf-8", "replace")
+            if text.isalpha() and (text.isascii() or text.lower() == text and is_normalized("NFC", text)):
+                characters = word.decode("latin-1").translate(BYTE_CHARACTERS)
+                found = [x.id for x in self.model.tokenize(characters)]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
+
+    def encode(self, data: bytes) -> bytes:
+        """The ids of a text."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        # names of special tokens keep their case, and capitals may not compose with a mark that lower case does
+        if not (b"<|" in data or b"\xcc" in data or b"\xcd" in data):
+            data = data.lower()
+        return b"".join(map(self.__getitem__, data.split()))
+
+
+class Encoder:
+    """A tokenizer's definition as sent to the tasks; each worker builds its `WordIds` once."""
+
     def __init__(self, definition: str):
         self.definition = definition
-        self._tokenizer = None
-        self._ids: dict[bytes, bytes] = {}
-
-    def __getstate__(self) -> dict:
-        return {"definition": self.definition, "_tokenizer": None, "_ids": {}}
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            from tokenizers import Tokenizer
-
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-            self._tokenizer = Tokenizer.from_str(self.definition)
-        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """A full stop or comma after an ASCII letter or digit is a token of its own, so such words share their stem's ids."""
-        ends = {w for w in words if w[-1:] in b".," and w[-2:-1].isalnum()}
-        plain = [w for w in words - ends | {w[:-1] for w in ends} | {b".", b","} if w not in self._ids]
-        self._ids.update(zip(plain, self._encode(plain)))
-        self._ids.update((w, self._ids[w[:-1]] + self._ids[w[-1:]]) for w in ends)
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        for data in texts:
-            # names of special tokens keep their case, and capitals may not compose with a mark that lower case does
-            if not (b"<|" in data or b"\xcc" in data or b"\xcd" in data):
-                data = data.lower()
-            words = data.split()
-            if new := {w for w in words if w not in self._ids}:
-                if len(self._ids) + len(new) > REMEMBERED_WORDS:
-                    self._ids.clear()
-                    new = set(words)
-                self._learn(new)
-            yield b"".join(map(self._ids.__getitem__, words))
+
+    @cached_property
+    def words(self) -> WordIds:
+        return WordIds(self.definition)
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Pieces of at most CAPACITY ids: doc_id, start, length, ids_crc32, doc_tokens, and a random number to deal them by."""
     with open(tokenizer_file, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(f.read()))
+        shared = docs.sparkSession.sparkContext.broadcast(Encoder(f.read()))
     end = np.array([END_ID], "<u4").tobytes()
     names = ["start", "length", "ids_crc32", "doc_tokens", "deal"]
 
@@ -90,8 +100,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         deal = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             rows, at = [], []
-            for i, ids in zip(count(), shared.value.encode(as_bytes(batch.column(1)))):
-                ids += end
+            for i, data in enumerate(as_bytes(batch.column(1))):
+                ids = shared.value.words.encode(data) + end
                 for start in range(0, len(ids), 4 * CAPACITY):
                     piece = ids[start : start + 4 * CAPACITY]
                     rows.append((start // 4, len(piece) // 4, crc32(piece), len(ids) // 4))
