@@ -58,4 +58,4 @@ def fill(sizes: np.ndarray, capacity: int) -> np.ndarray:
         most = int(np.bincount(window, sizes, minlength=1).max()) if len(sizes) else 0
         if most <= capacity:
             return window
-        windows += max(1, windows // 100)
+        windows = max(windows + 1, -(-windows * most // capacity))

@@ -40,6 +40,14 @@ PRINTING = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in PRINTING)}
 
 
+#: Marks that may end a word, without those that open contractions or close special tokens.
+MARKS = b'!"#$%&()*+,-./:;<=>?@[]^_`{}~'
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit integers, found when first asked for.
 
@@ -55,16 +63,19 @@ class WordIds(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in b".," and word[-2:-1].isalnum():  # then the mark is a token of its own
-            ids = self[word[:-1]] + self[word[-1:]]
+        stem = word.rstrip(MARKS)
+        if word.isalpha():  # ASCII letters stand for themselves
+            ids = packed([x.id for x in self.model.tokenize(word.lower().decode())])
+        elif len(stem) < len(word) and stem[-1:].isalnum():  # a run of marks is apart from letters and digits
+            ids = self[stem] + self[word[len(stem) :]]
         else:
             text = word.decode("utf-8", "replace")
-            if text.isalpha() and (text.isascii() or text.lower() == text and is_normalized("NFC", text)):
+            if text.isalpha() and text.lower() == text and is_normalized("NFC", text):
                 characters = word.decode("latin-1").translate(BYTE_CHARACTERS)
                 found = [x.id for x in self.model.tokenize(characters)]
             else:
                 found = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(found)}I", *found)
+            ids = packed(found)
         self[word] = ids
         return ids
 
