@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm import mixing, packing, quality_rules, simhash
+from civiclake.llm import mixing, packing, personal_data, quality_rules, simhash
+from civiclake.llm.tables import written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +41,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where the token ids of every document lie in training sequences of 4096."""
     return packing.pack(_table(spark, folder, "documents"), _tokenizer_file())
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and credentials in every document: counts by kind and the spans themselves."""
+    marked = personal_data.with_base_spans(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    found = personal_data.with_credentials(written(marked, "personal-data"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == personal_data.KINDS.index(kind))).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
+                        F.sha2(personal_data.written_out("base"), 256).alias("base_sha256"),
+                        personal_data.written_out("spans").alias("spans"))
