@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm import mixing, packing, personal_data, quality_rules, simhash
+from civiclake.llm import mixing, packing, personal_data, quality_classifier, quality_rules, simhash, syncmers, toxicity
 from civiclake.llm.tables import written
 
 
@@ -51,3 +51,25 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
                         F.sha2(personal_data.written_out("base"), 256).alias("base_sha256"),
                         personal_data.written_out("spans").alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its text with the last quarter replaced, and how alike they are."""
+    return syncmers.compare_neighbours(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from the labels outside the held-out third."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    return quality_classifier.score_documents(docs, labels, held_out=_remainder("doc_id", 3) == 1)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic and where, learned from the labels outside the held-out fifth."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    return toxicity.score_documents(docs, labels, held_out=_remainder("doc_id", 5) == 0)
+
+
+def _remainder(doc_id: str, by: int) -> Column:
+    """Remainder of the CRC-32 of an id's text; a null id counts as empty text."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % by
