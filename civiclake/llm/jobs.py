@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm import mixing, packing, personal_data, quality_classifier, quality_rules, simhash, syncmers, toxicity
+from civiclake.llm import licenses, mixing, packing, personal_data, quality_classifier, quality_rules, simhash, syncmers, toxicity
 from civiclake.llm.tables import written
 
 
@@ -70,6 +70,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_documents(docs, labels, held_out=_remainder("doc_id", 5) == 0)
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in every document, how much of it is there and where."""
+    return licenses.find_notices(_table(spark, folder, "documents"))
+
+
 def _remainder(doc_id: str, by: int) -> Column:
     """Remainder of the CRC-32 of an id's text; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % by

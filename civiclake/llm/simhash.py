@@ -140,8 +140,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """`docs` without documents that have an earlier near copy; of equal rows of one doc_id, one stays."""
+    """`docs` without documents that have a near copy of a smaller id.
+
+    Of equal rows one stays; an id that stays keeps all its different texts.
+    """
     groups = near_duplicates(docs)
     keep = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
     kept = docs.alias("d").join(keep.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    return kept.dropDuplicates(["doc_id", "text"])
