@@ -18,6 +18,7 @@ from civiclake.llm.words import as_bytes
 
 ORDER = 4
 CLASSES = 48
+COUNTED_AT_ONCE = 1 << 22
 #: Bytes that share a class, after the 26 lower-case letters.
 KINDS = [b" \t\r\x0b\x0c", b"\n", b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b".", b",", b"!?", b"'\"`", b"-_", b":;",
          b"()[]{}", b"#*$%&|<>", b"@/\\+=~^"]
@@ -52,9 +53,14 @@ def count_grams(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
-            codes = [gram_codes(x) for x in as_bytes(batch.column(0))]
-            if codes:
-                total += np.bincount(np.concatenate(codes), minlength=len(total))
+            codes, size = [], 0
+            for data in [*as_bytes(batch.column(0)), None]:
+                if codes and (data is None or size > COUNTED_AT_ONCE):
+                    total += np.bincount(np.concatenate(codes), minlength=len(total))
+                    codes, size = [], 0
+                if data:
+                    codes.append(gram_codes(data))
+                    size += len(data)
         seen = np.flatnonzero(total)
         for at in range(0, len(seen), 100_000):
             part = seen[at : at + 100_000]
@@ -118,7 +124,8 @@ class KneserNey:
         if not data:
             return 0.0
         if self._table is None:  # one look-up for each n-gram there can be, made once in a worker
-            self._table = self.score(np.arange(CLASSES**ORDER)).astype(np.float32)
+            parts = np.split(np.arange(CLASSES**ORDER), CLASSES)
+            self._table = np.concatenate([self.score(x).astype(np.float32) for x in parts])
         return float(-self._table[gram_codes(data)].mean(dtype=np.float64) / np.log(2))
 
     def __getstate__(self) -> dict:
