@@ -22,8 +22,8 @@ from civiclake.llm.words import WORD, word_count
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
-#: Bits of the key that name its range: a source's documents fall into 65,536 ranges of about equal size.
-RANGE_BITS = 16
+#: Bits of the key that name its range: a source's documents fall into 4,096 ranges of about equal size.
+RANGE_BITS = 12
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
