@@ -18,7 +18,6 @@ from civiclake.llm.words import as_bytes
 
 ORDER = 4
 CLASSES = 48
-COUNTED_AT_ONCE = 1 << 22
 #: Bytes that share a class, after the 26 lower-case letters.
 KINDS = [b" \t\r\x0b\x0c", b"\n", b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b".", b",", b"!?", b"'\"`", b"-_", b":;",
          b"()[]{}", b"#*$%&|<>", b"@/\\+=~^"]
@@ -53,14 +52,8 @@ def count_grams(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
-            codes, size = [], 0
-            for data in [*as_bytes(batch.column(0)), None]:
-                if codes and (data is None or size > COUNTED_AT_ONCE):
-                    total += np.bincount(np.concatenate(codes), minlength=len(total))
-                    codes, size = [], 0
-                if data:
-                    codes.append(gram_codes(data))
-                    size += len(data)
+            for data in as_bytes(batch.column(0)):
+                np.add.at(total, gram_codes(data), 1)
         seen = np.flatnonzero(total)
         for at in range(0, len(seen), 100_000):
             part = seen[at : at + 100_000]

@@ -55,7 +55,7 @@ def text_statistics(data: bytes) -> tuple[int, int, int, int, int]:
     return len(words), char_count(b"".join(words)), symbols, repeated_lines(data), repeated_words(words)
 
 
-def with_statistics(docs: DataFrame, model: KneserNey) -> DataFrame:
+def with_statistics(docs: DataFrame, model: KneserNey, text: str = "text") -> DataFrame:
     """`docs` with a struct column `statistics`: the base counts and the mean bits a byte under the model."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -67,7 +67,7 @@ def with_statistics(docs: DataFrame, model: KneserNey) -> DataFrame:
         names = [x.split()[0] for x in STATISTICS.split(", ")]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return docs.withColumn("statistics", measure("text"))
+    return docs.withColumn("statistics", measure(text))
 
 
 def fails_base_rules(n_words: Column, n_repeat_words: Column) -> Column:
@@ -111,5 +111,5 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     narrow = with_statistics(docs.select("lang", "text"), model).select("lang", "statistics.*")
     bands = written(perplexity_bands(written(narrow, "text-statistics")), "perplexity-bands")
     row = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
-    measured = with_statistics(docs.select(row, "lang", "text"), model).select("row", "lang", "statistics.*")
+    measured = with_statistics(docs.select(row), model, "row.text").select("row", "row.lang", "statistics.*")
     return judge(measured, bands).where("kept").select("row.*")
