@@ -29,7 +29,7 @@ from civiclake.llm.tables import written
 INNER = 8
 WINDOW = 17
 LENGTH = INNER + WINDOW - 1
-SKETCH = 48
+SKETCH = 40
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,9 +67,9 @@ def fingerprint(data: bytes) -> np.ndarray:
     return rows[np.argsort(rows[:, 1], kind="stable")]
 
 
-def written_out(sketch: np.ndarray) -> str:
-    """16 hexadecimal digits an anchor: its hash and its position."""
-    return sketch.astype(">u4").tobytes().hex()
+def packed(sketch: np.ndarray) -> bytes:
+    """Eight bytes an anchor: its hash and its position."""
+    return sketch.astype(">u4").tobytes()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -86,7 +86,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return 2 * part / (1 + part)
 
 
-COLUMNS = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+COLUMNS = "n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def compare(text: str, following: str, own: np.ndarray, other: np.ndarray) -> tuple:
@@ -94,7 +94,7 @@ def compare(text: str, following: str, own: np.ndarray, other: np.ndarray) -> tu
     cut = len(text) // 4
     edited = (text[: len(text) - cut] + following[:cut]).encode("utf-8", "surrogatepass")
     changed = fingerprint(edited)
-    return (len(text), sha256(edited).hexdigest(), written_out(own), written_out(changed), likeness(own, changed), likeness(own, other))
+    return (len(text), sha256(edited).hexdigest(), packed(own), packed(changed), likeness(own, changed), likeness(own, other))
 
 
 def _print(text: str) -> np.ndarray:
@@ -138,4 +138,5 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     order = Window.orderBy("part", "is_last")  # two rows for each range of ids
     following = F.coalesce(F.lead("text").over(order), F.first("text").over(order))
     ends = rows.where("part is not null").withColumn("following", following).where("is_last").select("doc_id", "text", "following")
-    return rows.where("part is null").select(result.names).unionByName(ends.mapInArrow(meet, result))
+    found = rows.where("part is null").select(result.names).unionByName(ends.mapInArrow(meet, result))
+    return found.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
