@@ -34,6 +34,16 @@ def is_blank_line(line: Column) -> Column:
     return line.isNull() | line.rlike(r"(?U)^\s*$")
 
 
+def parse_object(line: Column) -> Column:
+    """The line's JSON object as a VARIANT; null if it is no object or if anything follows the object.
+
+    The parser stops after the first value, so the line is parsed as the first of two elements of an array.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone & line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$"), F.variant_get(pair, "$[0]", "variant"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse and check non-blank raw lines.
 
@@ -44,13 +54,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     keep = [c for c in ["file_name", "line_no", "load_day"] if c in lines.columns]
     v = F.col("_v")
-    parsed = lines.filter(~is_blank_line(F.col("line"))).select(*keep, "line", F.try_parse_json("line").alias("_v"))
-    # A line that parsed and opens with a brace is an object; this avoids walking the
-    # whole parsed value just to learn its top-level type.
-    is_object = v.isNotNull() & F.col("line").rlike(r"^\s*\{")
+    parsed = lines.filter(~is_blank_line(F.col("line"))).select(*keep, "line", parse_object(F.col("line")).alias("_v"))
     fields = parsed.select(
         *keep, "line",
-        F.when(is_object, F.lit("OBJECT")).alias("_k"),
+        v.isNotNull().alias("_is_object"),
         *[x for name in ("event_id", "ticket_id", "ts", "event_type")
           for x in (_kind(_field(v, name)).alias(f"_{name}_k"),
                     F.try_variant_get(v, f"$.{name}", "string").alias(f"_{name}"))],
@@ -65,7 +72,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         return (F.col(f"_{name}_k") == "STRING") & (F.length(F.col(f"_{name}")) > 0)
 
     reason = (
-        F.when(F.col("_k").isNull() | (F.col("_k") != "OBJECT"), "invalid_json")
+        F.when(~F.col("_is_object"), "invalid_json")
         .when(~nonempty_string("event_id"), "missing_event_id")
         .when(~nonempty_string("ticket_id"), "missing_ticket_id")
         .when((F.col("_ts_k") != "STRING") | F.col("_ts_parsed").isNull(), "bad_ts")

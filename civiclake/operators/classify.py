@@ -121,7 +121,7 @@ def train_text_classifier(examples: DataFrame, num_features: int = 1 << 16) -> P
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="norm", outputCol="words", pattern=" ", gaps=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features", minDocFreq=0),
         LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", maxIter=50, regParam=0.01,
                            elasticNetParam=0.0),
     ])

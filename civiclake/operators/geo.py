@@ -63,7 +63,7 @@ def consolidate_city_weights(weights: DataFrame) -> DataFrame:
         strip_unicode("city_name").alias("city_name"),
         strip_unicode("department_name").alias("department_name"),
         prob.alias("p"),
-    ).filter((F.length("dane_city_code") > 0) & F.col("p").isNotNull() & ~F.isnan("p") & (F.col("p") > 0))
+    ).filter((F.length("dane_city_code") > 0) & F.col("p").isNotNull() & ~F.isnan("p") & (F.col("p") > 0) & (F.col("p") < float("inf")))
     if kept.limit(1).count() == 0:
         raise ValueError("no usable city weight: every row has a blank code or a non-positive probability")
     per_code = kept.groupBy("dane_city_code").agg(

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.text import strip_unicode
 from civiclake.functions.time import MICROS_PER_HOUR, utc_day
 from civiclake.operators.sequence import with_neighbour
 
@@ -121,7 +122,7 @@ def sla_snapshot(tickets: DataFrame, status_events: DataFrame, clock: DataFrame,
     )
     t = tickets.select(
         "ticket_id", "current_status", "created_at",
-        F.when(F.col("pqrs_type").isNull() | (F.trim("pqrs_type") == ""), F.lit("P")).otherwise(F.col("pqrs_type")).alias(
+        F.when(F.coalesce(strip_unicode("pqrs_type"), F.lit("")) == "", F.lit("P")).otherwise(F.col("pqrs_type")).alias(
             "pqrs_type"
         ),
     )

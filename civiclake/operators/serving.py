@@ -202,11 +202,24 @@ def executive_detail(geo_daily: DataFrame, flt: DashboardFilter = NO_FILTER) ->
     ).orderBy(F.col("day").desc(), "department_name", "pqrs_type", "channel")
 
 
-def volume_pivot(national_or_department: DataFrame, column: str = "pqrs_type",
-                 flt: DashboardFilter = NO_FILTER) -> DataFrame:
-    """Day x `column` matrix of summed volume, gaps filled with 0."""
-    rows = flt.apply(national_or_department, use_departments=(column != "pqrs_type"))
-    return rows.groupBy("day").pivot(column).agg(F.sum("tickets_count")).na.fill(0).orderBy("day")
+PIVOT_TYPES = ("P", "Q", "R", "S")
+
+
+def volume_pivot_by_type(national: DataFrame, flt: DashboardFilter = NO_FILTER) -> DataFrame:
+    """Summed volume per day in one column for each type; other spellings and types are summed in `other`."""
+    rows = flt.apply(national, use_departments=False)
+    known = F.coalesce(F.col("pqrs_type").isin(*PIVOT_TYPES), F.lit(False))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("tickets_count"))), F.lit(0)).cast("bigint")
+    return rows.groupBy("day").agg(*[total(F.col("pqrs_type") == t).alias(t) for t in PIVOT_TYPES],
+                                   total(~known).alias("other")).orderBy("day")
+
+
+def volume_pivot_by_department(by_department: DataFrame, flt: DashboardFilter = NO_FILTER) -> DataFrame:
+    """Summed volume per day as a map from department to count; a department without tickets has no entry."""
+    name = F.coalesce("department_name", F.lit("")).alias("name")
+    rows = flt.apply(by_department).groupBy("day", name).agg(F.sum("tickets_count").cast("bigint").alias("n"))
+    entry = F.when(F.col("n") != 0, F.struct("name", "n"))
+    return rows.groupBy("day").agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("tickets_by_department")).orderBy("day")
 
 
 def ranked(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:

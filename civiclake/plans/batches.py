@@ -88,7 +88,7 @@ def audit_lifecycle(spark: SparkSession, base: str) -> DataFrame:
 def sla_clock(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Hours each ticket spent in counting states, and its clock state, as of a time."""
     lake = Lake.of(spark, base)
-    return lake._layer("sla_clock", lambda: LC.sla_clock(lake.status_events(), as_of))
+    return lake._layer("sla_clock", lambda: LC.sla_clock(lake.status_events(), as_of), as_of)
 
 
 def sla_snapshot(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, run_id: str = DEFAULT_RUN_ID) -> DataFrame:

@@ -85,7 +85,8 @@ def bronze_email(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID) -
 def silver_email(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, inference_timestamp=DEFAULT_INGESTED_AT) -> DataFrame:
     """One classified row per distinct email, with priority score and entities."""
     lake = Lake.of(spark, base)
-    return lake._layer("silver_email", lambda: EM.silver_email(bronze_email(spark, base, run_id), run_id, inference_timestamp))
+    return lake._layer("silver_email", lambda: EM.silver_email(bronze_email(spark, base, run_id), run_id, inference_timestamp),
+                       run_id, inference_timestamp)
 
 
 def email_daily_kpis(spark: SparkSession, base: str) -> DataFrame:

@@ -82,12 +82,12 @@ def executive_detail(spark: SparkSession, base: str, flt: SV.DashboardFilter = S
 
 def volume_pivot_by_type(spark: SparkSession, base: str, flt: SV.DashboardFilter = SV.NO_FILTER) -> DataFrame:
     """Day x type matrix of national volume, gaps filled with 0."""
-    return SV.volume_pivot(_lake(spark, base).volume_national_daily(), "pqrs_type", flt)
+    return SV.volume_pivot_by_type(_lake(spark, base).volume_national_daily(), flt)
 
 
 def volume_pivot_by_department(spark: SparkSession, base: str, flt: SV.DashboardFilter = SV.NO_FILTER) -> DataFrame:
-    """Day x department matrix of volume, gaps filled with 0."""
-    return SV.volume_pivot(_lake(spark, base).volume_dept_daily(), "department_name", flt)
+    """Volume per day as a map from department to count."""
+    return SV.volume_pivot_by_department(_lake(spark, base).volume_dept_daily(), flt)
 
 
 def top_departments_volume(spark: SparkSession, base: str, flt: SV.DashboardFilter = SV.NO_FILTER) -> DataFrame:
@@ -147,9 +147,10 @@ def department_map(spark: SparkSession, base: str, flt: SV.DashboardFilter = SV.
     return GEO.department_map(lake.geo_daily(), lake.dim_geo(), flt)
 
 
-def map_layer_scaling(spark: SparkSession, base: str, metric: str = "tickets_count") -> DataFrame:
+def map_layer_scaling(spark: SparkSession, base: str, metric: str = "tickets_count",
+                      flt: SV.DashboardFilter = SV.NO_FILTER) -> DataFrame:
     """A department metric scaled to circle size and colour."""
-    return GEO.map_layer_scaling(geo_metrics_by_department(spark, base), metric)
+    return GEO.map_layer_scaling(geo_metrics_by_department(spark, base, flt), metric)
 
 
 def geo_drilldown(spark: SparkSession, base: str) -> DataFrame:
@@ -182,7 +183,7 @@ def dashboard_refresh(spark: SparkSession, base: str, flt: SV.DashboardFilter =
         "series_by_type": series_by_type(spark, base, flt),
         "series_by_department": series_by_department(spark, base, flt),
         "department_ranking": department_ranking(spark, base, flt),
-        "map_layer": map_layer_scaling(spark, base),
+        "map_layer": map_layer_scaling(spark, base, flt=flt),
     }
     out = None
     for name, df in panels.items():

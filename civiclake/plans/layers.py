@@ -2,7 +2,9 @@
 
 `Lake` derives bronze, silver and gold from `event_lines` lazily and materialises
 each layer once per session, so that many queries over the same inputs share the
-parse, deduplication and aggregation work, as tables in a lakehouse would.
+parse, deduplication and aggregation work, as tables in a lakehouse would. A layer is
+known by its parameters and by the names, sizes and times of the input files, so new
+files are never answered with old results.
 """
 
 from __future__ import annotations
@@ -33,26 +35,30 @@ _LAKES: dict[tuple, "Lake"] = {}
 class Lake:
     """Lazily built, materialised layers over the input tables in `base`."""
 
-    def __init__(self, spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID):
+    def __init__(self, spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, version: str = ""):
         self.spark = spark
         self.base = base
         self.run_id = run_id
         self._tables: dict[str, DataFrame] = {}
-        self._key = storage.token(spark.sparkContext.applicationId, base, run_id)
+        self._key = storage.token(spark.sparkContext.applicationId, base, run_id, version)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")  # reporting days are UTC days
 
     @classmethod
     def of(cls, spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID) -> "Lake":
-        key = (spark.sparkContext.applicationId, base, run_id)
+        version = storage.files_version(spark, base)
+        key = (spark.sparkContext.applicationId, base, run_id, version)
         with _LOCK:
             lake = _LAKES.get(key)
             if lake is None or lake.spark is not spark:
-                lake = _LAKES[key] = cls(spark, base, run_id)
+                lake = _LAKES[key] = cls(spark, base, run_id, version)
             return lake
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
-    def _layer(self, name: str, build) -> DataFrame:
+    def _layer(self, name: str, build, *parameters) -> DataFrame:
+        if parameters:
+            name = f"{name}-{storage.token(*map(str, parameters))}"
         if name not in self._tables:
             folder = storage.scratch_folder(self.spark, "layers", self._key, name)
             self._tables[name] = storage.materialize(build(), folder)

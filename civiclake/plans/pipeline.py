@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from civiclake import storage
 from civiclake.operators import merge as M
 from civiclake.operators import quality as QA
 from civiclake.functions.time import utc_day
+from civiclake.plans import batches, classify
 from civiclake.plans.layers import DEFAULT_AS_OF, DEFAULT_RUN_ID, Lake
 
 GOLD_GRAINS = {
@@ -35,23 +37,28 @@ GOLD_GRAINS = {
 }
 LEDGER_SCHEMA = (
     "run_id string, status string, seed bigint, executed_by string, started_at timestamp, min_day date, max_day date, "
-    "bronze_rows bigint, reject_rows bigint, tickets bigint, recorded_at timestamp"
+    "bronze_rows bigint, reject_rows bigint, tickets bigint, recorded_at timestamp, snapshot string"
 )
+RAW_SCHEMA = "file_name string, line_no bigint, line string, source string, day date, run_id string"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table in a folder, or None if there is none; a schema keeps folder names such as `run_id=0007` as text."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except Exception as exc:  # a folder that does not exist yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
 
-def land_raw(lines: DataFrame, root: str, run_id: str, source: str = "mixed") -> DataFrame:
-    """Store landed lines unchanged under source=/day=/run_id=; refuse a run already stored."""
+def land_raw(lines: DataFrame, root: str, run_id: str, source: str = "mixed", resume: bool = False) -> DataFrame:
+    """Store landed lines unchanged under source=/day=/run_id=; refuse a run already stored.
+
+    With `resume`, the run's own folders are written anew instead, which completes a landing that was stopped.
+    """
     spark = lines.sparkSession
-    stored = _read_or_none(spark, root)
+    stored = None if resume else _read_or_none(spark, root, RAW_SCHEMA)
     if stored is not None:
         days = lines.select(F.col("load_day").alias("day")).distinct()
         clash = stored.filter((F.col("source") == source) & (F.col("run_id") == run_id)).select("day").distinct().join(days, "day")
@@ -59,13 +66,21 @@ def land_raw(lines: DataFrame, root: str, run_id: str, source: str = "mixed") ->
             raise FileExistsError(f"run {run_id} is already stored for source {source}")
     out = lines.select(F.lit(source).alias("source"), F.col("load_day").alias("day"), F.lit(run_id).alias("run_id"),
                        "file_name", "line_no", "line")
-    out.write.mode("append").partitionBy("source", "day", "run_id").parquet(root)
-    return spark.read.parquet(root).filter((F.col("source") == source) & (F.col("run_id") == run_id)).select(
+    writer = out.write.mode("overwrite" if resume else "append").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("source", "day", "run_id").parquet(root)
+    return spark.read.schema(RAW_SCHEMA).parquet(root).filter((F.col("source") == source) & (F.col("run_id") == run_id)).select(
         "source", "day", "run_id", "file_name", "line_no", "line"
     )
 
 
-def ledger_row(lake: Lake, run_id: str, seed: int, executed_by: str, status: str, started_at) -> DataFrame:
+def failed_row(spark: SparkSession, run_id: str, seed: int, executed_by: str, started_at) -> DataFrame:
+    """The ledger row of a run that failed; it reads no layer, as that may be what failed."""
+    return spark.createDataFrame([(run_id, "FAILED", seed, executed_by, started_at, *[None] * 5,
+                                   dt.datetime.now(dt.timezone.utc), None)], LEDGER_SCHEMA)
+
+
+def ledger_row(lake: Lake, run_id: str, seed: int, executed_by: str, status: str, started_at,
+               snapshot: str | None = None) -> DataFrame:
     """The ledger row of a run: status, data day range and real row counts."""
     lo_hi = lake.volume_daily().agg(F.min("day").alias("min_day"), F.max("day").alias("max_day"))
     counts = lake.parsed().agg(
@@ -77,15 +92,16 @@ def ledger_row(lake: Lake, run_id: str, seed: int, executed_by: str, status: str
         F.lit(run_id).alias("run_id"), F.lit(status).alias("status"), F.lit(seed).cast("bigint").alias("seed"),
         F.lit(executed_by).alias("executed_by"), F.lit(started_at).cast("timestamp").alias("started_at"),
         "min_day", "max_day", "bronze_rows", "reject_rows", "tickets", F.current_timestamp().alias("recorded_at"),
+        F.lit(snapshot).cast("string").alias("snapshot"),
     )
 
 
 def record_run(root: str, row: DataFrame) -> DataFrame:
     """Upsert the run's ledger row; a repeat keeps the first seed and started_at."""
     spark = row.sparkSession
-    run_id = row.select("run_id").first()["run_id"]
-    path = os.path.join(root, "ledger", f"run_id={run_id}")
     values = row.first().asDict()
+    run_id = values["run_id"]
+    path = os.path.join(root, "ledger", f"run_id={run_id}")
     old = _read_or_none(spark, path)
     if old is not None:
         first = old.select("seed", "started_at").first()
@@ -93,22 +109,27 @@ def record_run(root: str, row: DataFrame) -> DataFrame:
             values["seed"], values["started_at"] = first["seed"], first["started_at"]
     # One ledger row, rebuilt from its values so the old folder is not read while replaced.
     spark.createDataFrame([values], LEDGER_SCHEMA).drop("run_id").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(os.path.join(root, "ledger")).filter(F.col("run_id") == run_id)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(root, "ledger")).filter(F.col("run_id") == run_id)
 
 
 def current_snapshot(spark: SparkSession, root: str, exclude: str | None = None) -> str | None:
-    """run_id of the serving snapshot in force: the latest SUCCESS ledger row."""
-    ledger = _read_or_none(spark, os.path.join(root, "ledger"))
+    """Folder name of the serving snapshot in force: that of the latest SUCCESS ledger row."""
+    ledger = _read_or_none(spark, os.path.join(root, "ledger"), LEDGER_SCHEMA)
     if ledger is None:
         return None
     ok = ledger.filter(F.col("status") == "SUCCESS")
     if exclude is not None:
         ok = ok.filter(F.col("run_id") != exclude)
-    last = ok.orderBy(F.col("recorded_at").desc(), F.col("run_id").desc()).select("run_id").first()
-    return last["run_id"] if last else None
+    last = ok.orderBy(F.col("recorded_at").desc(), F.col("run_id").desc()).select("snapshot").first()
+    return last["snapshot"] if last else None
 
 
-def publish_serving(lake: Lake, root: str, run_id: str, updated_ts=None) -> dict[str, DataFrame]:
+def new_snapshot(run_id: str) -> str:
+    """A folder name of its own for each attempt, so that a stopped rerun leaves the snapshot in force whole."""
+    return f"{run_id}-{uuid.uuid4().hex[:12]}"
+
+
+def publish_serving(lake: Lake, root: str, run_id: str, snapshot: str, updated_ts=None) -> dict[str, DataFrame]:
     """Merge the run's silver and gold into a new serving snapshot on top of the current one."""
     spark = lake.spark
     base_run = current_snapshot(spark, root, exclude=run_id)
@@ -144,7 +165,7 @@ def publish_serving(lake: Lake, root: str, run_id: str, updated_ts=None) -> dict
             out = M.replace_by_key(old, df, ["ticket_id", "run_id", "model_version"])
         else:
             out = M.replace_by_key(old, df.select(*old.columns), GOLD_GRAINS[name])
-        path = os.path.join(root, "serving", name, f"snapshot={run_id}")
+        path = os.path.join(root, "serving", name, f"snapshot={snapshot}")
         out.write.mode("overwrite").parquet(path)
         merged[name] = spark.read.parquet(path)
     return merged
@@ -152,7 +173,7 @@ def publish_serving(lake: Lake, root: str, run_id: str, updated_ts=None) -> dict
 
 DATASET_NAMES = [
     "raw_to_bronze", "rejects", "dedup_bronze_events", "bronze_to_silver", "silver_messages", "silver_status_events",
-    "silver_preclassification", *GOLD_GRAINS, "build_dim_geo",
+    "silver_preclassification", "silver_attachments", "classification_metrics", "sla_snapshot", *GOLD_GRAINS, "build_dim_geo",
 ]
 
 
@@ -167,6 +188,9 @@ def run_datasets(lake: Lake, as_of) -> dict[str, DataFrame]:
         "silver_messages": lake.messages(),
         "silver_status_events": lake.status_events(),
         "silver_preclassification": lake.preclassification(),
+        "silver_attachments": lake.attachments(),
+        "classification_metrics": classify.classification_metrics(lake.spark, lake.base, lake.run_id),
+        "sla_snapshot": batches.sla_snapshot(lake.spark, lake.base, as_of, lake.run_id),
         **lake.gold(),
         "build_dim_geo": lake.dim_geo(),
     }
@@ -181,10 +205,7 @@ def etl_run(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, as_of=
     written = []
     try:
         raw_root = os.path.join(root, "raw")
-        stored = _read_or_none(spark, raw_root)
-        already = stored is not None and stored.filter(F.col("run_id") == run_id).limit(1).count() > 0
-        landed = (stored.filter(F.col("run_id") == run_id) if already
-                  else land_raw(lake.table("event_lines"), raw_root, run_id))
+        landed = land_raw(lake.table("event_lines"), raw_root, run_id, resume=True)
         written.append(("land_raw_batches", landed.count()))
         for name, df in run_datasets(lake, as_of).items():
             path = os.path.join(root, "tables", name, f"run_id={run_id}")
@@ -193,12 +214,15 @@ def etl_run(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, as_of=
                 writer = writer.partitionBy("month")
             writer.parquet(path)
             written.append((name, spark.read.parquet(path).count()))
-        for name, df in publish_serving(lake, root, run_id).items():
+        lake.dim_geo().coalesce(1).write.mode("overwrite").option("header", True).csv(
+            os.path.join(root, "exports", "dim_geo", f"run_id={run_id}"))
+        snapshot = new_snapshot(run_id)
+        for name, df in publish_serving(lake, root, run_id, snapshot).items():
             written.append((f"serving_{name}", df.count()))
-        record_run(root, ledger_row(lake, run_id, seed, executed_by, "SUCCESS", started))
+        record_run(root, ledger_row(lake, run_id, seed, executed_by, "SUCCESS", started, snapshot))
         written.append(("run_ledger", 1))
     except Exception:
-        record_run(root, ledger_row(lake, run_id, seed, executed_by, "FAILED", started))
+        record_run(root, failed_row(spark, run_id, seed, executed_by, started))
         raise
     out = spark.createDataFrame(written, "dataset string, rows_written bigint").withColumn("run_id", F.lit(run_id))
     return out.withColumn("path", F.lit(root))
@@ -211,22 +235,23 @@ def stored_run(spark: SparkSession, root: str, run_id: str) -> dict[str, tuple[s
     """Every dataset a run wrote under `root`, by the name etl_run reports: (path, rows)."""
     out: dict[str, tuple[str, DataFrame]] = {}
     raw = os.path.join(root, "raw")
-    out["land_raw_batches"] = (raw, spark.read.parquet(raw).filter(F.col("run_id") == run_id))
+    out["land_raw_batches"] = (raw, spark.read.schema(RAW_SCHEMA).parquet(raw).filter(F.col("run_id") == run_id))
     for name in DATASET_NAMES:
         path = os.path.join(root, "tables", name, f"run_id={run_id}")
         out[name] = (path, spark.read.parquet(path))
-    for name in SERVING_TABLES:
-        path = os.path.join(root, "serving", name, f"snapshot={run_id}")
-        out[f"serving_{name}"] = (path, spark.read.parquet(path))
     ledger = os.path.join(root, "ledger", f"run_id={run_id}")
     out["run_ledger"] = (ledger, spark.read.parquet(ledger))
+    snapshot = out["run_ledger"][1].select("snapshot").first()["snapshot"]
+    for name in SERVING_TABLES:
+        path = os.path.join(root, "serving", name, f"snapshot={snapshot}")
+        out[f"serving_{name}"] = (path, spark.read.parquet(path))
     return out
 
 
 def run_manifest(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """Per dataset of a stored run: path, row count and an order-independent checksum; written beside it."""
     parts = [
-        QA.row_checksum(df).select(F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows", "checksum")
+        QA.row_checksum(df, RUN_SET_COLUMNS).select(F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows", "checksum")
         for name, (path, df) in stored_run(spark, root, run_id).items()
     ]
     manifest = reduce(DataFrame.unionByName, parts)
@@ -236,7 +261,7 @@ def run_manifest(spark: SparkSession, root: str, run_id: str) -> DataFrame:
 
 
 # Columns a run sets by itself, ignored when two runs are compared.
-RUN_SET_COLUMNS = ["run_id", "ingested_at", "updated_ts", "recorded_at", "started_at"]
+RUN_SET_COLUMNS = ["run_id", "ingested_at", "updated_ts", "recorded_at", "started_at", "snapshot"]
 
 
 def compare_run_roots(spark: SparkSession, root_a: str, run_a: str, root_b: str, run_b: str) -> DataFrame:

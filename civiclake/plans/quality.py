@@ -74,11 +74,11 @@ def etl_run(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_serving(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """Publish one run's serving snapshot into a fresh root; one row per serving table with its rows."""
-    root = storage.new_run_folder(spark, "serving")
+    root, snapshot = storage.new_run_folder(spark, "serving"), PL.new_snapshot(run_id)
     lake = Lake.of(spark, base, run_id)
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
-             for n, df in PL.publish_serving(lake, root, run_id).items()]
-    PL.record_run(root, PL.ledger_row(lake, run_id, 42, "civiclake", "SUCCESS", DEFAULT_AS_OF))
+             for n, df in PL.publish_serving(lake, root, run_id, snapshot).items()]
+    PL.record_run(root, PL.ledger_row(lake, run_id, 42, "civiclake", "SUCCESS", DEFAULT_AS_OF, snapshot))
     return reduce(DataFrame.unionByName, parts)
 
 

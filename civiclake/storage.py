@@ -42,6 +42,17 @@ def token(*parts: str) -> str:
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
 
 
+def files_version(spark: SparkSession, folder: str) -> str:
+    """A token of the names, sizes and modification times of all files under a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return token(*sorted(found))
+
+
 def materialize(df: DataFrame, folder: str | None) -> DataFrame:
     """Write `df` to `folder` and read it back; persist when no folder is available."""
     if folder is None:
