@@ -76,8 +76,8 @@ def test_ticket_snapshot_and_children(spark):
         line("c1", "t1", "TICKET_CREATED", "2026-01-05T10:00:00Z", {"source_channel": "chat", "pqrs_type": "Q"}),
         line("c2", "t2", "TICKET_CREATED", "2026-01-05T10:00:00Z",
              {"source_channel": "email", "pqrs_type": None, "geo_region": " Capital ", "closed_at": "garbage",
-              "preclassifier": {"predicted_pqrs_type": "R", "predicted_priority": "alta", "score": 0.93,
-                                "topic": "reclamo_facturacion", "matched_keywords": ["factura"]}}),
+              "preclassifier": {"predicted_pqrs_type": "S", "predicted_priority": "baja", "score": 0.25,
+                                "topic": "parks", "matched_keywords": ["bench", "tree"]}}),
         line("c3", "t2", "TICKET_CREATED", "2026-01-05T09:00:00Z", {"source_channel": "older"}),
         line("s1", "t2", "STATUS_CHANGED", "2026-01-05T11:00:00Z", {"status_from": "RECEIVED", "status_to": "RADICATED"}),
         line("s2", "t2", "STATUS_CHANGED", "2026-01-05T12:00:00Z",
@@ -101,9 +101,9 @@ def test_ticket_snapshot_and_children(spark):
     assert msgs["m2"]["role"] == "CITIZEN" and msgs["m2"]["text"] == "" and msgs["m2"]["text_len"] == 99
     assert len({r["message_id"] for r in msgs.values()}) == 2
     pre = {r["ticket_id"]: r for r in S.silver_preclassification(ev, "run-001").collect()}
-    assert (pre["t2"]["predicted_type"], pre["t2"]["predicted_priority"], pre["t2"]["score"]) == ("R", "alta", 0.93)
+    assert (pre["t2"]["predicted_type"], pre["t2"]["predicted_priority"], pre["t2"]["score"]) == ("S", "baja", 0.25)
     assert pre["t2"]["model_version"] == "rules_pqrs_v1" and pre["t2"]["model_type"] == "rules"
-    assert json.loads(pre["t2"]["explain_json"])["matched_keywords"] == ["factura"]
+    assert json.loads(pre["t2"]["explain_json"])["matched_keywords"] == ["bench", "tree"]
     assert (pre["t1"]["predicted_type"], pre["t1"]["predicted_priority"], pre["t1"]["score"]) == ("Q", "media", 0.0)
     att = S.silver_attachments(ev).collect()
     assert att[0]["file_type"] == "PDF" and att[0]["size_kb"] is None

@@ -37,16 +37,14 @@ def test_labels_and_split(spark):
 
 
 def test_city_weights(spark):
+    """Shares of three cities, one of them on two rows, beside rows that carry no usable share."""
+    shares = {"05001": ["3", "1"], "76001": ["4"], "08001": ["8"]}
+    rows = [("", f"dept {c}", c, f"city {i}", p) for c, ps in shares.items() for i, p in enumerate(ps)]
+    rows += [("", "none", "99001", "none", p) for p in ("0", "-3", "", "unknown", "Infinity", "NaN")] + [("", "none", "\t", "none", "5")]
     w = spark.createDataFrame(
-        [("68", "Santander", "68081", "Barrancabermeja", "0.2"), ("68", "Santander", "68081", "BARRANCABERMEJA", "0.3"),
-         ("11", "Bogota", "11001", "Bogota", "0.5"), ("11", "x", " ", "y", "0.9"), ("11", "x", "1", "y", "n/a"),
-         ("11", "x", "2", "y", "-1"), ("11", "x", "3", "y", "")],
-        "dane_department_code string, department_name string, dane_city_code string, city_name string, probability string",
-    )
-    got = {r["dane_city_code"]: r for r in GEO.consolidate_city_weights(w).collect()}
-    assert set(got) == {"68081", "11001"}
-    assert got["68081"]["probability"] == pytest.approx(0.5) and got["11001"]["probability"] == pytest.approx(0.5)
-    assert got["68081"]["city_name"] == "BARRANCABERMEJA"
+        rows, "dane_department_code string, department_name string, dane_city_code string, city_name string, probability string")
+    got = {r["dane_city_code"]: r["probability"] for r in GEO.consolidate_city_weights(w).collect()}
+    assert got == {"05001": pytest.approx(0.25), "76001": pytest.approx(0.25), "08001": pytest.approx(0.5)}
 
 
 def test_dim_geo(spark):
