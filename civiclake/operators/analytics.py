@@ -147,7 +147,15 @@ def reopen_rates(tickets: DataFrame, status_events: DataFrame) -> DataFrame:
 def response_times(tickets: DataFrame, messages: DataFrame) -> DataFrame:
     t = tickets.select("ticket_id", "created_at", "closed_at", _clean_type().alias("pqrs_type"))
     agent = messages.filter(F.col("role") == "AGENT").select("ticket_id", F.col("ts").alias("_mts"))
-    first = t.join(agent, "ticket_id").filter(F.col("_mts") >= F.col("created_at")).groupBy("ticket_id").agg(
+    # Messages are reduced to the first of each hour before they meet the tickets, so a busy ticket's never gather in one
+    # task; single messages matter only in the hour in which their ticket was created.
+    agent = agent.withColumn("_hour", F.date_trunc("hour", "_mts"))
+    hourly = agent.groupBy("ticket_id", "_hour").agg(F.min("_mts").alias("_mts"))
+    created = t.select("ticket_id", "created_at", F.date_trunc("hour", "created_at").alias("_created_hour"))
+    later = created.join(hourly, "ticket_id").filter(F.col("_hour") > F.col("_created_hour"))
+    same = created.withColumnRenamed("_created_hour", "_hour").join(agent, ["ticket_id", "_hour"]).filter(
+        F.col("_mts") >= F.col("created_at"))
+    first = later.select("ticket_id", "_mts").unionByName(same.select("ticket_id", "_mts")).groupBy("ticket_id").agg(
         F.min("_mts").alias("_first")
     )
     j = t.join(first, "ticket_id", "left")

@@ -9,7 +9,7 @@ inside whole-stage code generation with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.time import parse_iso_instant
@@ -117,11 +117,15 @@ def stamp_batch(events: DataFrame, run_id: str, ingested_at=None) -> DataFrame:
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per event_id: the earliest `ts`, ties broken by earliest landing position.
 
-    A single hash aggregation with map-side combining; re-delivered copies of a line
-    collapse before the shuffle, and the result does not depend on input order.
+    Few ids repeat, so rows are numbered after one exchange and one sort; the result does
+    not depend on input order.
     """
     pos = [c for c in POSITION_COLUMNS if c in events.columns]
-    rest = [c for c in events.columns if c != "event_id"]
-    order = F.struct(F.col("ts"), *[F.col(c) for c in pos], F.col("data"))
-    best = F.min_by(F.struct(*[F.col(c) for c in rest]), order).alias("_best")
-    return events.groupBy("event_id").agg(best).select("event_id", "_best.*")
+    return first_row(events, ["event_id"], ["ts", *pos, "data"])
+
+
+def first_row(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The first row of each key in the given order, keys leading."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.withColumn("_row", number).filter(F.col("_row") == 1).select(*keys, *rest)

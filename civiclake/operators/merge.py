@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators import gold as G
 from civiclake.operators import silver as S
+from civiclake.operators.bronze import first_row
 from civiclake.schemas import TICKET_COLUMNS
 
 # Ticket columns a later batch overwrites (a null included); the rest keep their first value.
@@ -67,11 +68,7 @@ def batch_run_id() -> Column:
 
 def batch_events(positioned: DataFrame) -> DataFrame:
     """Each batch deduplicated on its own: per (event_id, batch) the earliest ts, then line."""
-    rest = [c for c in positioned.columns if c not in ("event_id", BATCH)]
-    order = F.struct("ts", "file_name", "line_no", "data")
-    return positioned.groupBy("event_id", BATCH).agg(
-        F.min_by(F.struct(*[F.col(c) for c in rest]), order).alias("_e")
-    ).select("event_id", BATCH, "_e.*")
+    return first_row(positioned, ["event_id", BATCH], ["ts", "file_name", "line_no", "data"])
 
 
 def batch_tickets(per_batch: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import storage
+from civiclake.operators import geo as GEO
 from civiclake.operators import merge as M
 from civiclake.operators import quality as QA
 from civiclake.functions.time import utc_day
@@ -140,8 +141,14 @@ def publish_serving(lake: Lake, root: str, run_id: str, snapshot: str, updated_t
             return None
         return _read_or_none(spark, os.path.join(root, "serving", table, f"snapshot={base_run}"))
 
-    enriched = lake.enriched_tickets()
-    tickets = lake.tickets().join(enriched.select("ticket_id", "region_name"), "ticket_id", "left")
+    def named(tickets: DataFrame) -> DataFrame:
+        """Tickets with region, department and city names from the geography dimension where it knows the city."""
+        names = GEO.enrich_tickets_geo(tickets, lake.dim_geo()).select("ticket_id", "region_name", "department_name", "city_name")
+        return tickets.drop("region_name", "department_name", "city_name").join(names, "ticket_id", "left")
+
+    tickets = named(lake.tickets())
+    violations = QA.check_constraints(tickets, lake.messages(), lake.status_events(), lake.preclassification(), lake.dim_geo())
+    violations.write.mode("overwrite").parquet(os.path.join(root, "constraints", f"snapshot={snapshot}"))
     new = {
         "tickets": tickets,
         "messages": lake.messages(),
@@ -155,9 +162,7 @@ def publish_serving(lake: Lake, root: str, run_id: str, snapshot: str, updated_t
         if old is None:
             out = df.withColumn("updated_ts", F.lit(at).cast("timestamp")) if name == "tickets" else df
         elif name == "tickets":
-            batch = df.drop("region_name")
-            out = M.merge_tickets(old.drop("region_name"), batch, at).join(
-                enriched.select("ticket_id", "region_name"), "ticket_id", "left")
+            out = named(M.merge_tickets(old, df, at))
         elif name in ("messages", "status_events"):
             key = ["message_id"] if name == "messages" else ["event_id"]
             out = M.append_new(old, df, key)
