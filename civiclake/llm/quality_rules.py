@@ -21,7 +21,9 @@ from civiclake.llm.words import as_bytes, char_count
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 #: Half the width of the accepted band, in median absolute deviations of the language's texts.
-BAND_WIDTH = 7.0
+BAND_WIDTH = 5.0
+#: A text of this many words has a band wider by the square root of two, as short texts vary more.
+SHORT_TEXT = 200
 #: The least deviation, in bits a byte, assumed for a language with few or very similar texts.
 MIN_SPREAD = 0.02
 SYMBOLS = b"#*$%&|<>"
@@ -74,25 +76,25 @@ def fails_base_rules(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (n_repeat_words > MAX_REPEATED_SHARE * n_words)
 
 
-def perplexity_bands(measured: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
-    """(lang, low, high) from texts that pass the base rules: the median entropy and `width` deviations either way."""
+def perplexity_bands(measured: DataFrame) -> DataFrame:
+    """(lang, middle, spread) of the entropy of texts that pass the base rules: its median and median deviation."""
     usable = measured.where(~fails_base_rules(F.col("n_words"), F.col("n_repeat_words")))
     middle = usable.groupBy("lang").agg(F.percentile_approx("entropy", 0.5).alias("middle"))
     joined = usable.alias("t").join(middle.alias("m"), F.col("t.lang").eqNullSafe(F.col("m.lang")))
     spread = joined.groupBy("m.lang", "middle").agg(
         F.greatest(F.lit(MIN_SPREAD), F.percentile_approx(F.abs(F.col("entropy") - F.col("middle")), 0.5)).alias("spread"))
-    return spread.select("lang", (F.col("middle") - width * F.col("spread")).alias("low"),
-                         (F.col("middle") + width * F.col("spread")).alias("high"))
+    return spread.select("lang", "middle", "spread")
 
 
 def judge(measured: DataFrame, bands: DataFrame) -> DataFrame:
     """Adds `base_failed` and `kept` to rows with lang, entropy and the base counts."""
-    bands = bands.select(F.col("lang").alias("band_lang"), "low", "high")
+    bands = bands.select(F.col("lang").alias("band_lang"), "middle", "spread")
     failed = fails_base_rules(F.col("n_words"), F.col("n_repeat_words"))
-    inside = F.coalesce(F.col("entropy").between(F.col("low"), F.col("high")), F.lit(False))
+    width = BAND_WIDTH * F.col("spread") * F.sqrt(1 + SHORT_TEXT / F.greatest("n_words", F.lit(1)))
+    inside = F.coalesce(F.abs(F.col("entropy") - F.col("middle")) <= width, F.lit(False))
     return (measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
             .withColumn("base_failed", failed).withColumn("kept", ~failed & inside)
-            .drop("band_lang", "low", "high"))
+            .drop("band_lang", "middle", "spread"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
