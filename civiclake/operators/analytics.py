@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.numeric import ratio_half_even
@@ -12,6 +12,7 @@ from civiclake.functions.text import clean_text, strip_unicode
 from civiclake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, add_business_days, utc_day
 from civiclake.operators.gold import day_bounds
 from civiclake.operators.lifecycle import legal_business_days
+from civiclake.operators.silver import payload, pget, with_payload
 
 
 def _clean_type():
@@ -234,15 +235,18 @@ def cumulative_volume(national: DataFrame) -> DataFrame:
     )
 
 
+def ticket_topics(creations: DataFrame) -> DataFrame:
+    """(ticket_id, topic): the topic given upstream, 'unknown' without one."""
+    topic = F.coalesce(pget(payload(), "topic_preclassified"), F.lit("unknown"))
+    return creations.transform(with_payload).select("ticket_id", topic.alias("topic"))
+
+
 def topic_trends(creations: DataFrame, tickets: DataFrame, k: int = 5) -> DataFrame:
     """Top topics per department and Monday week, with change against the previous week."""
-    from civiclake.operators.silver import payload, pget, with_payload
-
-    topic = creations.transform(with_payload).select("ticket_id", F.coalesce(pget(payload(), "topic_preclassified"), F.lit("unknown")).alias("topic"))
     t = tickets.filter(F.col("created_at").isNotNull()).select(
         "ticket_id", clean_text("department_name").alias("department_name"),
         F.date_trunc("week", utc_day("created_at").cast("timestamp")).cast("date").alias("week_start"),
-    ).join(topic, "ticket_id")
+    ).join(ticket_topics(creations), "ticket_id")
     counts = t.groupBy("department_name", "week_start", "topic").agg(F.count(F.lit(1)).alias("tickets"))
     prev = counts.select("department_name", F.date_add("week_start", 7).alias("week_start"), "topic",
                          F.col("tickets").alias("_p"))
@@ -255,6 +259,46 @@ def topic_trends(creations: DataFrame, tickets: DataFrame, k: int = 5) -> DataFr
     )
 
 
+def topic_sla_correlation(creations: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per topic, closed tickets that missed their deadline, and how far the topic and lateness go together.
+
+    The Pearson correlation of two yes-or-no values follows from four counts, so tickets are grouped once.
+    """
+    closed = tickets.filter(F.col("closed_at").isNotNull() & F.col("sla_due_at").isNotNull()).select(
+        "ticket_id", (F.col("closed_at") > F.col("sla_due_at")).alias("_late"))
+    per_topic = closed.join(ticket_topics(creations), "ticket_id").groupBy("topic").agg(
+        F.count(F.lit(1)).alias("closed"), F.count_if("_late").alias("late"))
+    totals = per_topic.agg(F.sum("closed").cast("double").alias("_n"), F.sum("late").cast("double").alias("_l"))
+    n, all_late, k, late = (F.col(c) for c in ("_n", "_l", "closed", "late"))
+    spread = F.sqrt(k * (n - k)) * F.sqrt(all_late * (n - all_late))
+    return per_topic.join(F.broadcast(totals), how="cross").select(
+        "topic", "closed", "late", ratio_half_even(late * 100, k, 2).alias("late_pct"),
+        F.try_divide(n * late - k * all_late, spread).alias("correlation"))
+
+
+def territory_risk(tickets: DataFrame, geography: DataFrame, as_of) -> DataFrame:
+    """Per city, tickets open now and a week ago, and those past their deadline or within two days of it.
+
+    `geography` has the department and city name of each ticket_id.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    week_ago, soon = now - F.expr("interval 168 hours"), now + F.expr("interval 48 hours")
+
+    def open_at(t: Column) -> Column:
+        return (F.col("created_at") <= t) & (F.col("closed_at").isNull() | (F.col("closed_at") > t))
+
+    due = F.col("sla_due_at")
+    names = geography.select("ticket_id", "department_name", "city_name")
+    t = tickets.select("ticket_id", due, open_at(now).alias("_now"), open_at(week_ago).alias("_before")).filter("_now or _before")
+    counts = t.join(names, "ticket_id").groupBy("department_name", "city_name").agg(
+        F.count_if("_now").alias("open_now"), F.count_if("_before").alias("open_week_ago"),
+        F.count_if(F.col("_now") & (due < now)).alias("overdue"),
+        F.count_if(F.col("_now") & (due >= now) & (due < soon)).alias("at_risk"))
+    return counts.select(
+        "department_name", "city_name", "open_now", "open_week_ago", (F.col("open_now") - F.col("open_week_ago")).alias("change"),
+        "overdue", "at_risk", ratio_half_even((F.col("overdue") + F.col("at_risk")) * 100, "open_now", 2).alias("risk_pct"))
+
+
 def sla_due_dates(tickets: DataFrame) -> DataFrame:
     t = tickets.filter(F.col("radicated_at").isNotNull())
     n = legal_business_days(F.col("pqrs_type"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclake.functions.numeric import ratio_half_even
 from civiclake.functions.text import strip_unicode
-from civiclake.functions.time import parse_iso_instant, utc_day
+from civiclake.functions.time import add_business_days, hours_between, parse_iso_instant, utc_day
 from civiclake.operators.classify import RULES_VERSION, priority_score, with_classification
+from civiclake.operators.lifecycle import legal_business_days
 
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
@@ -71,38 +75,75 @@ def email_daily_kpis(silver: DataFrame) -> DataFrame:
 
 
 def email_priority_distribution(silver: DataFrame) -> DataFrame:
+    """Emails per day, tenant and priority score, and their share of that day and tenant (a null tenant is one of its own)."""
     per = silver.groupBy("day", "tenant_id", "priority_score").agg(F.count(F.lit(1)).alias("emails"))
-    tot = silver.groupBy("day", "tenant_id").agg(F.count(F.lit(1)).alias("_all"))
-    return per.join(tot, ["day", "tenant_id"], "left").select(
-        "day", "tenant_id", "priority_score", "emails", (F.col("emails") / F.col("_all")).alias("share")
-    )
+    everything = F.sum("emails").over(Window.partitionBy("day", "tenant_id"))
+    return per.withColumn("share", F.col("emails") / everything)
 
 
-def email_sla_metrics(silver: DataFrame, bronze: DataFrame, as_of) -> DataFrame:
+def email_sla_metrics(silver: DataFrame, bronze: DataFrame, replies: DataFrame, as_of) -> DataFrame:
     """Deadline metrics of email-borne requests per receipt day and tenant.
 
-    The feed carries no replies, so the measures are the ones the feed can support: how
-    long the email took to be registered (receipt to ingestion, against a one-day
-    target), and how many requests have passed their legal due time (receipt plus the
-    business days of the classified type) as of `as_of` without a recorded answer.
+    A request is due after the legal business days of its classified type and answered by the first final
+    reply that was sent at or after its receipt; later corrections do not move that time. Without one it is
+    open, and late once its due time is before `as_of`. `within_sla_pct` is the share answered in time of all
+    that are answered or late.
     """
-    from civiclake.functions.numeric import ratio_half_even
-    from civiclake.functions.time import MICROS_PER_HOUR, add_business_days
-    from civiclake.operators.lifecycle import legal_business_days
-
-    times = bronze.dropDuplicates(["event_id"]).select("event_id", "received_timestamp", "ingestion_timestamp")
-    j = silver.join(times, "event_id", "left")
-    lag_h = (F.unix_micros("ingestion_timestamp") - F.unix_micros("received_timestamp")) / F.lit(MICROS_PER_HOUR)
-    due = add_business_days(F.col("received_timestamp"), legal_business_days(F.col("pqrs_type")))
-    agg = j.groupBy("day", "tenant_id").agg(
+    received = F.col("received_timestamp")
+    times = bronze.filter(received.isNotNull()).groupBy("event_id").agg(F.min(received).alias("received_timestamp"))
+    requests = silver.select("event_id", "message_id", "day", "tenant_id", "pqrs_type").join(times, "event_id", "left")
+    sent = parse_iso_instant("sent_timestamp", require_zone=False)
+    sent_replies = replies.select(F.col("in_reply_to").alias("message_id"), F.lower(strip_unicode("reply_type")).alias("_kind"), sent.alias("_sent"))
+    # Only the first reply of each kind counts, so repeated exports change nothing.
+    answers = requests.select("event_id", "message_id", received).join(sent_replies, "message_id").filter(F.col("_sent") >= received).groupBy(
+        "event_id").agg(F.min(F.when(F.col("_kind") == "acknowledgement", F.col("_sent"))).alias("_acknowledged"),
+                        F.min(F.when(F.col("_kind") == "final", F.col("_sent"))).alias("_answered"))
+    due = add_business_days(received, legal_business_days(F.col("pqrs_type")))
+    answered, now = F.col("_answered"), F.lit(as_of).cast("timestamp")
+    agg = requests.join(answers, "event_id", "left").withColumn("_due", due).groupBy("day", "tenant_id").agg(
         F.count(F.lit(1)).alias("emails"),
-        F.avg(lag_h).alias("avg_registration_hours"),
-        F.count_if(lag_h <= 24).alias("_on_time"),
-        F.count(lag_h).alias("_timed"),
-        F.count_if(due < F.lit(as_of).cast("timestamp")).alias("past_due"),
-    )
-    return agg.select(
-        "day", "tenant_id", "emails", "avg_registration_hours",
-        ratio_half_even(F.col("_on_time") * 100, "_timed", 2).alias("registered_within_24h_pct"),
-        F.col("past_due").cast("bigint").alias("past_due"),
+        F.count("_acknowledged").alias("acknowledged"),
+        F.count(answered).alias("answered"),
+        F.count_if(answered <= F.col("_due")).alias("answered_in_time"),
+        F.count_if(answered > F.col("_due")).alias("answered_late"),
+        F.count_if(answered.isNull() & (F.col("_due") < now)).alias("open_late"),
+        F.avg(hours_between(answered, received)).alias("avg_answer_hours"),
     )
+    decided = F.col("answered") + F.col("open_late")
+    return agg.withColumn("within_sla_pct", ratio_half_even(F.col("answered_in_time") * 100, decided, 2))
+
+
+def email_checks(bronze: DataFrame, silver: DataFrame, daily: DataFrame) -> DataFrame:
+    """(layer, check_name, status, record_count): offending rows of each quality check, zeros included."""
+    def repeats(*key: str) -> Column:
+        return F.count(F.lit(1)) - F.count_distinct(F.struct(*key))
+
+    score = F.col("priority_score")
+    types = sum((F.col(c) for c in ("complaints", "claims", "suggestions")), F.col("petitions"))
+    checks = {
+        "bronze": (bronze, {
+            "event_id_unique": repeats("event_id"),
+            "message_id_not_null": F.count_if(F.col("message_id").isNull()),
+            "body_not_empty": F.count_if(F.col("body_length") == 0),
+            "timestamps_valid": F.count_if(F.col("received_timestamp").isNull() | F.col("ingestion_timestamp").isNull()),
+        }),
+        "silver": (silver, {
+            "pqrs_type_not_null": F.count_if(F.col("pqrs_type").isNull()),
+            "model_version_not_null": F.count_if(F.col("model_version").isNull()),
+            "priority_score_range": F.count_if(score.isNull() | ~score.between(0, 1)),
+            "entities_json_valid": F.count_if(F.try_parse_json("entities_json").isNull()),
+            "sentiment_present": F.count_if(F.col("sentiment_score").isNull()),
+        }),
+        "gold": (daily, {
+            "total_not_negative": F.count_if(F.col("total_emails") < 0),
+            "category_sum": F.count_if(types > F.col("total_emails")),
+            "day_tenant_unique": repeats("day", "tenant_id"),
+        }),
+    }
+    parts = []
+    for layer, (table, counts) in checks.items():
+        rows = F.explode(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("record_count")) for name in counts]))
+        parts.append(table.agg(*[c.alias(name) for name, c in counts.items()]).select(rows.alias("_c")).select(F.lit(layer).alias("layer"), "_c.*"))
+    bad = F.when(F.col("check_name") == "sentiment_present", "WARNING").otherwise("CRITICAL")
+    status = F.when(F.col("record_count") == 0, "PASS").otherwise(bad)
+    return reduce(DataFrame.unionByName, parts).select("layer", "check_name", status.alias("status"), "record_count")

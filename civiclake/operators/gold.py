@@ -5,11 +5,16 @@ geography) and two dense series (department and national intake with a 7-day mea
 and day and week changes). Every table is a grouped aggregation over tickets; the
 backlog uses +1/-1 deltas and a running sum per key instead of joining every
 reporting day to every ticket, so its cost grows with tickets + keys x days.
+
+`by` names further columns of the tickets, such as the day they landed: each table is
+then computed for every value of these columns on its own, in one pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.numeric import ratio_half_even
@@ -17,6 +22,17 @@ from civiclake.functions.text import clean_city_code, clean_text
 from civiclake.functions.time import utc_day
 
 GEO_KEYS = ["region_name", "department_name", "dane_city_code"]
+#: The columns that identify a row of each gold table.
+GRAINS = {
+    "kpi_volume_daily": ["day", "channel", "pqrs_type"],
+    "kpi_volume_geo_daily": ["day", *GEO_KEYS, "pqrs_type", "channel"],
+    "kpi_backlog_daily": ["day", "pqrs_type", "region"],
+    "kpi_backlog_geo_daily": ["day", *GEO_KEYS, "pqrs_type"],
+    "kpi_sla_daily": ["day", "pqrs_type"],
+    "kpi_sla_geo_daily": ["day", *GEO_KEYS, "pqrs_type"],
+    "kpi_volume_dept_daily": ["day", "department_name", "pqrs_type", "channel"],
+    "kpi_volume_national_daily": ["day", "pqrs_type", "channel"],
+}
 
 
 def with_gold_dims(tickets: DataFrame) -> DataFrame:
@@ -44,19 +60,19 @@ def _geo_select():
     ]
 
 
-def kpi_volume_daily(tickets: DataFrame, run_id: str) -> DataFrame:
+def kpi_volume_daily(tickets: DataFrame, run_id: str | Column, by: Sequence[str] = ()) -> DataFrame:
     t = with_gold_dims(tickets).filter(F.col("created_at").isNotNull())
     return (
-        t.groupBy(F.col("created_day").alias("day"), F.col("g_channel").alias("channel"), F.col("g_type").alias("pqrs_type"))
+        t.groupBy(*by, F.col("created_day").alias("day"), F.col("g_channel").alias("channel"), F.col("g_type").alias("pqrs_type"))
         .agg(F.count(F.lit(1)).alias("tickets_count"))
         .withColumn("run_id", F.lit(run_id))
     )
 
 
-def kpi_volume_geo_daily(tickets: DataFrame) -> DataFrame:
+def kpi_volume_geo_daily(tickets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     t = with_gold_dims(tickets).filter(F.col("created_at").isNotNull())
     return t.groupBy(
-        F.col("created_day").alias("day"), *_geo_select(), F.col("g_type").alias("pqrs_type"), F.col("g_channel").alias("channel")
+        *by, F.col("created_day").alias("day"), *_geo_select(), F.col("g_type").alias("pqrs_type"), F.col("g_channel").alias("channel")
     ).agg(F.count(F.lit(1)).alias("tickets_count"))
 
 
@@ -66,15 +82,18 @@ def day_bounds(df: DataFrame, col: str = "day"):
     return row["lo"], row["hi"]
 
 
-def backlog_counts(dims: DataFrame, keys: list[str], reporting_days: DataFrame) -> DataFrame:
+def backlog_counts(dims: DataFrame, keys: list[str], by: Sequence[str] = ()) -> DataFrame:
     """Open tickets at the end of each reporting day, per key; only positive counts.
 
-    `dims` has `created_day`, `closed_day` and the key columns. A ticket opens (+1) on its
-    creation day and closes (-1) on its closing day when that is later; a ticket closed
-    on or before its creation day is never open. The running sum of deltas per key is
-    constant between delta days, so each run is expanded only over the reporting days
-    it covers (reporting days are a calendar: at most one row per date, broadcast).
+    `dims` has `created_day`, `closed_day` and the key columns; the distinct creation days
+    are the reporting days. A ticket opens (+1) on its creation day and closes (-1) on its
+    closing day when that is later; a ticket closed on or before its creation day is never
+    open. The running sum of deltas per key is constant between delta days, so each run is
+    expanded only over the reporting days it covers (a calendar: at most one row per date,
+    broadcast).
     """
+    keys = [*by, *keys]
+    reporting_days = dims.filter(F.col("created_day").isNotNull()).select(*by, F.col("created_day").alias("day")).distinct()
     live = dims.filter(F.col("created_day").isNotNull()).filter(
         F.col("closed_day").isNull() | (F.col("closed_day") > F.col("created_day"))
     )
@@ -87,36 +106,30 @@ def backlog_counts(dims: DataFrame, keys: list[str], reporting_days: DataFrame)
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("open_count"),
         F.lead("day").over(w).alias("next_day"),
     ).filter(F.col("open_count") > 0)
-    _, last_day = day_bounds(reporting_days)
-    if last_day is None:
-        return runs.select(*keys, "day", F.col("open_count").cast("bigint").alias("backlog_count")).limit(0)
-    end = F.coalesce(F.date_sub("next_day", 1), F.lit(last_day))
-    spans = runs.filter(F.col("day") <= F.lit(last_day)).select(
-        *keys, "open_count", F.explode(F.sequence(F.col("day"), F.least(end, F.lit(last_day)))).alias("day")
+    if by:
+        last_day = F.col("_last_day")
+        runs = runs.join(F.broadcast(reporting_days.groupBy(*by).agg(F.max("day").alias("_last_day"))), [*by])
+    else:
+        last_day = F.lit(day_bounds(reporting_days)[1]).cast("date")
+    end = F.least(F.coalesce(F.date_sub("next_day", 1), last_day), last_day)
+    spans = runs.filter(F.col("day") <= last_day).select(
+        *keys, "open_count", F.explode(F.sequence(F.col("day"), end)).alias("day")
     )
-    return spans.join(F.broadcast(reporting_days), "day").select(
+    return spans.join(F.broadcast(reporting_days), [*by, "day"]).select(
         "day", *keys, F.col("open_count").cast("bigint").alias("backlog_count")
     )
 
 
-def reporting_days_of(dims: DataFrame) -> DataFrame:
-    """Distinct creation dates: the days on which backlog is reported."""
-    return dims.filter(F.col("created_day").isNotNull()).select(F.col("created_day").alias("day")).distinct()
-
-
-def kpi_backlog_daily(tickets: DataFrame) -> DataFrame:
+def kpi_backlog_daily(tickets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     d = with_gold_dims(tickets).select(
-        "created_day", "closed_day", F.col("g_type").alias("pqrs_type"), F.col("g_region").alias("region")
+        *by, "created_day", "closed_day", F.col("g_type").alias("pqrs_type"), F.col("g_region").alias("region")
     )
-    out = backlog_counts(d, ["pqrs_type", "region"], reporting_days_of(d))
-    return out.select("day", "pqrs_type", "region", "backlog_count")
+    return backlog_counts(d, ["pqrs_type", "region"], by)
 
 
-def kpi_backlog_geo_daily(tickets: DataFrame) -> DataFrame:
-    d = with_gold_dims(tickets).select("created_day", "closed_day", *_geo_select(), F.col("g_type").alias("pqrs_type"))
-    keys = [*GEO_KEYS, "pqrs_type"]
-    out = backlog_counts(d, keys, reporting_days_of(d))
-    return out.select("day", *keys, "backlog_count")
+def kpi_backlog_geo_daily(tickets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    d = with_gold_dims(tickets).select(*by, "created_day", "closed_day", *_geo_select(), F.col("g_type").alias("pqrs_type"))
+    return backlog_counts(d, [*GEO_KEYS, "pqrs_type"], by)
 
 
 def sla_measures(closed_at="closed_at", due_at="sla_due_at"):
@@ -147,37 +160,32 @@ def _sla_table(tickets: DataFrame, keys) -> DataFrame:
     )
 
 
-def kpi_sla_daily(tickets: DataFrame) -> DataFrame:
-    return _sla_table(tickets, [F.col("g_type").alias("pqrs_type")])
+def kpi_sla_daily(tickets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return _sla_table(tickets, [*by, F.col("g_type").alias("pqrs_type")])
 
 
-def kpi_sla_geo_daily(tickets: DataFrame) -> DataFrame:
-    return _sla_table(tickets, [*_geo_select(), F.col("g_type").alias("pqrs_type")])
+def kpi_sla_geo_daily(tickets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return _sla_table(tickets, [*by, *_geo_select(), F.col("g_type").alias("pqrs_type")])
 
 
-def dense_series(counts: DataFrame, keys: list[str], date_from=None, date_to=None) -> DataFrame:
+def dense_series(counts: DataFrame, keys: list[str], by: Sequence[str] = ()) -> DataFrame:
     """Dense daily series per observed key with a 7-day mean and day and week changes.
 
     `counts` has `day`, the keys and `tickets_count`. Every key gets every date between the
-    global first and last day (one shared calendar); missing days count 0. `date_from` /
-    `date_to` optionally clip the calendar (a stray 1970 timestamp otherwise stretches
-    every series). Measures are built from the contributions of observed days and the
+    global first and last day (one shared calendar); missing days count 0. Measures are built from the contributions of observed days and the
     days no contribution reaches are emitted as zero rows, so the dense output is
     generated in parallel without shuffling or sorting it.
     """
-    summed = counts.groupBy("day", *keys).agg(F.sum("tickets_count").alias("tickets_count"))
-    lo, hi = day_bounds(summed)
-    if date_from is not None:
-        lo = max(lo, date_from) if lo is not None else None
-    if date_to is not None:
-        hi = min(hi, date_to) if hi is not None else None
-    spark = counts.sparkSession
-    out_cols = ["tickets_mavg_7d", "pct_vs_prev_day", "pct_vs_prev_week"]
-    if lo is None or hi is None or lo > hi:
-        empty = summed.select("day", *keys, F.col("tickets_count").cast("bigint")).limit(0)
-        return empty.select("*", *[F.lit(None).cast("double").alias(c) for c in out_cols])
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    observed = summed.filter(F.col("day").between(F.lit(lo), F.lit(hi)))
+    columns = [*by, "day", *keys]
+    summed = counts.groupBy(*columns).agg(F.sum("tickets_count").alias("tickets_count"))
+    if by:
+        calendars = summed.groupBy(*by).agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
+        observed = summed.join(F.broadcast(calendars), [*by])
+        lo, hi, keys = F.col("_lo"), F.col("_hi"), [*by, *keys, "_lo", "_hi"]
+    else:
+        observed = summed
+        lo, hi = (F.lit(day).cast("date") for day in day_bounds(summed))
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Every measure is a sum of contributions of observed days: a count x on day o is the
     # count of o, enters the 7-day sums of o..o+6, is "one day back" for o+1 and "seven
     # days back" for o+7. Summing contributions per (key, day) gives every day a measure
@@ -194,7 +202,7 @@ def dense_series(counts: DataFrame, keys: list[str], date_from=None, date_to=Non
     sparse = (
         observed.select(*keys, F.explode(F.array(*pieces)).alias("_p"))
         .select(*keys, "_p.*")
-        .filter(F.col("day") <= F.lit(hi))
+        .filter(F.col("day") <= hi)
         .groupBy(*keys, "day")
         .agg(*[F.sum(c).alias(c) for c in ("c", "s7", "p1", "p7")])
     )
@@ -205,7 +213,7 @@ def dense_series(counts: DataFrame, keys: list[str], date_from=None, date_to=Non
     bounds = sparse.select(
         *keys, "day", "c", "s7", "p1", "p7",
         F.date_add("day", 1).alias("_after_lo"),
-        F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(hi)).alias("_after_hi"),
+        F.coalesce(F.date_sub(F.lead("day").over(w), 1), hi).alias("_after_hi"),
         F.when(F.lag("day").over(w).isNull(), F.date_sub("day", 1)).alias("_before_hi"),
     )
     spread = bounds.repartition(parts)
@@ -219,13 +227,13 @@ def dense_series(counts: DataFrame, keys: list[str], date_from=None, date_to=Non
     dense = (
         spread.select(*keys, "day", "c", "s7", "p1", "p7")
         .unionByName(zeros(F.col("_after_lo"), F.col("_after_hi")))
-        .unionByName(zeros(F.lit(lo), F.col("_before_hi")))
+        .unionByName(zeros(lo, F.col("_before_hi")))
     )
     return _series_ratios(dense.select(
         "day", *keys, F.col("c").alias("tickets_count"), F.col("s7").alias("_sum7"),
-        F.least(F.lit(7), F.datediff("day", F.lit(lo)) + 1).cast("bigint").alias("_n7"),
+        F.least(F.lit(7), F.datediff("day", lo) + 1).cast("bigint").alias("_n7"),
         F.col("p1").alias("_prev_day"), F.col("p7").alias("_prev_week"),
-    ), keys)
+    ), keys).select(*columns, "tickets_count", "tickets_mavg_7d", "pct_vs_prev_day", "pct_vs_prev_week")
 
 
 def _series_ratios(windowed: DataFrame, keys: list[str]) -> DataFrame:
@@ -258,12 +266,12 @@ def with_series_measures(dense: DataFrame, keys: list[str]) -> DataFrame:
     return _series_ratios(windowed, keys)
 
 
-def kpi_volume_dept_daily(volume_geo: DataFrame) -> DataFrame:
-    return dense_series(volume_geo, ["department_name", "pqrs_type", "channel"])
+def kpi_volume_dept_daily(volume_geo: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return dense_series(volume_geo, ["department_name", "pqrs_type", "channel"], by)
 
 
-def kpi_volume_national_daily(volume_geo: DataFrame) -> DataFrame:
-    return dense_series(volume_geo, ["pqrs_type", "channel"])
+def kpi_volume_national_daily(volume_geo: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return dense_series(volume_geo, ["pqrs_type", "channel"], by)
 
 
 def volume_by_channel_type(tickets: DataFrame) -> DataFrame:

@@ -80,7 +80,11 @@ def batch_tickets(per_batch: DataFrame) -> DataFrame:
 
 def replay_ticket_upserts(per_batch: DataFrame, updated_ts=None) -> DataFrame:
     """The ticket table after merging every batch in landing order."""
-    bt = batch_tickets(per_batch)
+    return replay_tickets(batch_tickets(per_batch), updated_ts)
+
+
+def replay_tickets(bt: DataFrame, updated_ts=None) -> DataFrame:
+    """The same from the tickets of each batch."""
     at = F.lit(updated_ts).cast("timestamp") if updated_ts is not None else F.current_timestamp()
     agg = bt.groupBy("ticket_id").agg(
         F.min_by(F.struct(*TICKET_FIRST_SEEN), BATCH).alias("_first"),
@@ -102,9 +106,25 @@ def replay_replacements(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), BATCH).alias("_r")).select(*key, "_r.*")
 
 
-def batch_volume_daily(per_batch: DataFrame) -> DataFrame:
-    """kpi_volume_daily of each batch's own tickets, with the batch column."""
-    t = G.with_gold_dims(batch_tickets(per_batch)).filter(F.col("created_at").isNotNull())
-    return t.groupBy(
-        BATCH, F.col("created_day").alias("day"), F.col("g_channel").alias("channel"), F.col("g_type").alias("pqrs_type")
-    ).agg(F.count(F.lit(1)).alias("tickets_count")).withColumn("run_id", batch_run_id())
+def batch_gold(tickets: DataFrame, volume_geo: DataFrame) -> dict[str, DataFrame]:
+    """All eight gold tables of every batch, each from the batch's own tickets.
+
+    `volume_geo` is `kpi_volume_geo_daily` of the same tickets by batch. The dense series have a
+    calendar for each batch, so their rows are bounded by batches, dates and keys.
+    """
+    by = [BATCH]
+    return {
+        "kpi_volume_daily": G.kpi_volume_daily(tickets, batch_run_id(), by),
+        "kpi_volume_geo_daily": volume_geo,
+        "kpi_backlog_daily": G.kpi_backlog_daily(tickets, by),
+        "kpi_backlog_geo_daily": G.kpi_backlog_geo_daily(tickets, by),
+        "kpi_sla_daily": G.kpi_sla_daily(tickets, by),
+        "kpi_sla_geo_daily": G.kpi_sla_geo_daily(tickets, by),
+        "kpi_volume_dept_daily": G.kpi_volume_dept_daily(volume_geo, by),
+        "kpi_volume_national_daily": G.kpi_volume_national_daily(volume_geo, by),
+    }
+
+
+def replay_gold(tickets: DataFrame, volume_geo: DataFrame) -> dict[str, DataFrame]:
+    """The gold tables after every batch replaced the rows of its keys; nothing is ever deleted."""
+    return {name: replay_replacements(rows, G.GRAINS[name]) for name, rows in batch_gold(tickets, volume_geo).items()}

@@ -89,6 +89,18 @@ def topic_trends(spark: SparkSession, base: str) -> DataFrame:
     return A.topic_trends(lake.creations(), lake.tickets())
 
 
+def topic_sla_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Which topics go together with missed deadlines."""
+    lake = Lake.of(spark, base)
+    return A.topic_sla_correlation(lake.creations(), lake.tickets())
+
+
+def territory_risk(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cities where open tickets pile up, and how many of them miss or are about to miss their deadline."""
+    lake = Lake.of(spark, base)
+    return A.territory_risk(lake.tickets(), lake.enriched_tickets(), as_of)
+
+
 def sla_due_dates(spark: SparkSession, base: str) -> DataFrame:
     """Legal due time recomputed in business days and compared with the one sent."""
     return A.sla_due_dates(Lake.of(spark, base).tickets())

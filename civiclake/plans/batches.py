@@ -56,13 +56,17 @@ def upsert_preclassification(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def merged_gold(lake: Lake) -> dict[str, DataFrame]:
+    """All eight gold tables after merging each landing day's rows by grain, stored as layers."""
+    tickets = lake._layer("batch_tickets", lambda: M.batch_tickets(_per_batch(lake)))
+    volume_geo = lake._layer("batch_volume_geo", lambda: G.kpi_volume_geo_daily(tickets, [M.BATCH]))
+    merged = M.replay_gold(tickets, volume_geo)
+    return {name: lake._layer(f"merged_{name}", lambda: rows) for name, rows in merged.items()}
+
+
 def upsert_gold_kpis(spark: SparkSession, base: str) -> DataFrame:
-    """kpi_volume_daily merged by grain across batches: each key keeps the last batch's values."""
-    per_batch = _per_batch(Lake.of(spark, base))
-    rows = M.batch_volume_daily(per_batch)
-    return M.replay_replacements(rows, ["day", "channel", "pqrs_type"]).select(
-        "day", "channel", "pqrs_type", F.col("tickets_count").cast("bigint"), "run_id"
-    )
+    """The gold tables merged by grain across batches, each key keeping the last batch's values; returns kpi_volume_daily."""
+    return merged_gold(Lake.of(spark, base))["kpi_volume_daily"].select("day", "channel", "pqrs_type", "tickets_count", "run_id")
 
 
 def recompute_gold_after_merge(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from civiclake import storage
 from civiclake.operators import classify as C
 from civiclake.operators import email as EM
 from civiclake.operators.silver import payload, pget, with_payload
-from civiclake.plans.layers import DEFAULT_INGESTED_AT, DEFAULT_RUN_ID, Lake
+from civiclake.plans.layers import DEFAULT_AS_OF, DEFAULT_INGESTED_AT, DEFAULT_RUN_ID, Lake
 
 TEXT_MODEL_VERSION = "tfidf_logreg_v1"
 
@@ -46,7 +46,7 @@ def evaluate_classifiers(spark: SparkSession, base: str) -> DataFrame:
     return C.evaluate(upstream.unionByName(rules), _labels(lake))
 
 
-def _model_folder(spark: SparkSession, base: str, version: str) -> str | None:
+def _model_folder(spark: SparkSession, base: str, version: str) -> str:
     return storage.scratch_folder(spark, "models", storage.token(base), version)
 
 
@@ -56,8 +56,7 @@ def train_type_classifier(spark: SparkSession, base: str, model_dir: str | None
     data = ticket_texts(lake).join(_labels(lake), "ticket_id", "left").withColumn("split", C.split_of(F.col("ticket_id")))
     model = C.train_text_classifier(data.filter((F.col("split") == "train") & F.col("label").isin(C.TYPES)))
     folder = model_dir or _model_folder(spark, base, TEXT_MODEL_VERSION)
-    if folder:
-        model.write().overwrite().save(os.path.join(folder, TEXT_MODEL_VERSION))
+    model.write().overwrite().save(os.path.join(folder, TEXT_MODEL_VERSION))
     preds = C.predict_text(model, data)
     return preds.select("ticket_id", "split", "label", "predicted_type", "probability",
                         F.lit(TEXT_MODEL_VERSION).alias("model_version"))
@@ -71,8 +70,7 @@ def classify_embeddings(spark: SparkSession, base: str, model_dir: str | None =
     data = emb.join(_labels(lake), "ticket_id", "left").withColumn("split", C.split_of(F.col("ticket_id")))
     model = C.train_vector_classifier(data.filter((F.col("split") == "train") & F.col("label").isin(C.TYPES)))
     folder = model_dir or _model_folder(spark, base, "embedding_logreg_v1")
-    if folder:
-        model.write().overwrite().save(os.path.join(folder, "embedding_logreg_v1"))
+    model.write().overwrite().save(os.path.join(folder, "embedding_logreg_v1"))
     preds = C.predict_vectors(model, data)
     return preds.select("ticket_id", "model_version", "split", "label", "predicted_type", "probability")
 
@@ -99,8 +97,7 @@ def email_priority_distribution(spark: SparkSession, base: str) -> DataFrame:
     return EM.email_priority_distribution(silver_email(spark, base))
 
 
-def email_sla_metrics(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    """Registration delay and past-due requests of the email feed per day and tenant."""
-    from civiclake.plans.layers import DEFAULT_AS_OF
-
-    return EM.email_sla_metrics(silver_email(spark, base), bronze_email(spark, base), as_of or DEFAULT_AS_OF)
+def email_sla_metrics(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Answers and missed deadlines of the requests that came by email, per day and tenant."""
+    replies = Lake.of(spark, base).table("email_replies")
+    return EM.email_sla_metrics(silver_email(spark, base), bronze_email(spark, base), replies, as_of)

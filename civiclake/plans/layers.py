@@ -33,28 +33,36 @@ _LAKES: dict[tuple, "Lake"] = {}
 
 
 class Lake:
-    """Lazily built, materialised layers over the input tables in `base`."""
+    """Lazily built, materialised layers over the input tables in `base`.
 
-    def __init__(self, spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, version: str = ""):
+    With `landed_until`, event lines that landed after that day are left out.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, version: str = "",
+                 landed_until: dt.date | None = None):
         self.spark = spark
         self.base = base
         self.run_id = run_id
+        self.landed_until = landed_until
         self._tables: dict[str, DataFrame] = {}
-        self._key = storage.token(spark.sparkContext.applicationId, base, run_id, version)
+        self._key = storage.token(spark.sparkContext.applicationId, base, run_id, version, str(landed_until))
         spark.conf.set("spark.sql.session.timeZone", "UTC")  # reporting days are UTC days
 
     @classmethod
-    def of(cls, spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID) -> "Lake":
+    def of(cls, spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, landed_until: dt.date | None = None) -> "Lake":
         version = storage.files_version(spark, base)
-        key = (spark.sparkContext.applicationId, base, run_id, version)
+        key = (spark.sparkContext.applicationId, base, run_id, version, landed_until)
         with _LOCK:
             lake = _LAKES.get(key)
             if lake is None or lake.spark is not spark:
-                lake = _LAKES[key] = cls(spark, base, run_id, version)
+                lake = _LAKES[key] = cls(spark, base, run_id, version, landed_until)
             return lake
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        table = read_table(self.spark, self.base, name)
+        if name == "event_lines" and self.landed_until is not None:
+            table = table.filter(F.col("load_day") <= F.lit(self.landed_until))
+        return table
 
     def _layer(self, name: str, build, *parameters) -> DataFrame:
         if parameters:

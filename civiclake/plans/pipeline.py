@@ -19,23 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import storage
+from civiclake.operators import email as EM
 from civiclake.operators import geo as GEO
 from civiclake.operators import merge as M
 from civiclake.operators import quality as QA
+from civiclake.operators.gold import GRAINS as GOLD_GRAINS
 from civiclake.functions.time import utc_day
 from civiclake.plans import batches, classify
 from civiclake.plans.layers import DEFAULT_AS_OF, DEFAULT_RUN_ID, Lake
 
-GOLD_GRAINS = {
-    "kpi_volume_daily": ["day", "channel", "pqrs_type"],
-    "kpi_volume_geo_daily": ["day", "region_name", "department_name", "dane_city_code", "pqrs_type", "channel"],
-    "kpi_backlog_daily": ["day", "pqrs_type", "region"],
-    "kpi_backlog_geo_daily": ["day", "region_name", "department_name", "dane_city_code", "pqrs_type"],
-    "kpi_sla_daily": ["day", "pqrs_type"],
-    "kpi_sla_geo_daily": ["day", "region_name", "department_name", "dane_city_code", "pqrs_type"],
-    "kpi_volume_dept_daily": ["day", "department_name", "pqrs_type", "channel"],
-    "kpi_volume_national_daily": ["day", "pqrs_type", "channel"],
-}
 LEDGER_SCHEMA = (
     "run_id string, status string, seed bigint, executed_by string, started_at timestamp, min_day date, max_day date, "
     "bronze_rows bigint, reject_rows bigint, tickets bigint, recorded_at timestamp, snapshot string"
@@ -43,23 +35,13 @@ LEDGER_SCHEMA = (
 RAW_SCHEMA = "file_name string, line_no bigint, line string, source string, day date, run_id string"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The table in a folder, or None if there is none; a schema keeps folder names such as `run_id=0007` as text."""
-    try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    except Exception as exc:  # a folder that does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def land_raw(lines: DataFrame, root: str, run_id: str, source: str = "mixed", resume: bool = False) -> DataFrame:
     """Store landed lines unchanged under source=/day=/run_id=; refuse a run already stored.
 
     With `resume`, the run's own folders are written anew instead, which completes a landing that was stopped.
     """
     spark = lines.sparkSession
-    stored = None if resume else _read_or_none(spark, root, RAW_SCHEMA)
+    stored = None if resume else storage.read_or_none(spark, root, RAW_SCHEMA)
     if stored is not None:
         days = lines.select(F.col("load_day").alias("day")).distinct()
         clash = stored.filter((F.col("source") == source) & (F.col("run_id") == run_id)).select("day").distinct().join(days, "day")
@@ -103,7 +85,7 @@ def record_run(root: str, row: DataFrame) -> DataFrame:
     values = row.first().asDict()
     run_id = values["run_id"]
     path = os.path.join(root, "ledger", f"run_id={run_id}")
-    old = _read_or_none(spark, path)
+    old = storage.read_or_none(spark, path)
     if old is not None:
         first = old.select("seed", "started_at").first()
         if first is not None:
@@ -115,7 +97,7 @@ def record_run(root: str, row: DataFrame) -> DataFrame:
 
 def current_snapshot(spark: SparkSession, root: str, exclude: str | None = None) -> str | None:
     """Folder name of the serving snapshot in force: that of the latest SUCCESS ledger row."""
-    ledger = _read_or_none(spark, os.path.join(root, "ledger"), LEDGER_SCHEMA)
+    ledger = storage.read_or_none(spark, os.path.join(root, "ledger"), LEDGER_SCHEMA)
     if ledger is None:
         return None
     ok = ledger.filter(F.col("status") == "SUCCESS")
@@ -139,7 +121,7 @@ def publish_serving(lake: Lake, root: str, run_id: str, snapshot: str, updated_t
     def previous(table: str) -> DataFrame | None:
         if base_run is None:
             return None
-        return _read_or_none(spark, os.path.join(root, "serving", table, f"snapshot={base_run}"))
+        return storage.read_or_none(spark, os.path.join(root, "serving", table, f"snapshot={base_run}"))
 
     def named(tickets: DataFrame) -> DataFrame:
         """Tickets with region, department and city names from the geography dimension where it knows the city."""
@@ -282,23 +264,31 @@ def compare_run_roots(spark: SparkSession, root_a: str, run_a: str, root_b: str,
     return reduce(DataFrame.unionByName, parts)
 
 
-def email_run(spark: SparkSession, base: str, root: str, run_id: str = DEFAULT_RUN_ID, inference_timestamp=None) -> DataFrame:
-    """Write the email feed's layers for one run: bronze by receipt day, silver, daily KPIs.
-
-    Returns one row per dataset written with its row count.
-    """
-    from civiclake.operators import email as EM
-
+def email_run(spark: SparkSession, base: str, root: str, run_id: str = DEFAULT_RUN_ID, inference_timestamp=None) -> dict[str, DataFrame]:
+    """Write the email feed's layers for one run and read them back: bronze by receipt day, silver and three KPI tables."""
     at = inference_timestamp or dt.datetime.now(dt.timezone.utc)
-    bronze_path = os.path.join(root, "bronze_email", f"run_id={run_id}")
-    EM.bronze_email(Lake.of(spark, base).table("raw_emails"), run_id).drop("run_id").write.mode("overwrite").partitionBy(
-        "day").parquet(bronze_path)
-    bronze = spark.read.parquet(bronze_path).withColumn("run_id", F.lit(run_id))
-    silver_path = os.path.join(root, "silver_email", f"run_id={run_id}")
-    EM.silver_email(bronze, run_id, at).write.mode("overwrite").parquet(silver_path)
-    silver = spark.read.parquet(silver_path)
-    gold_path = os.path.join(root, "gold_daily_kpis", f"run_id={run_id}")
-    EM.email_daily_kpis(silver).write.mode("overwrite").parquet(gold_path)
-    written = [(name, spark.read.parquet(path).count())
-               for name, path in (("bronze_email", bronze_path), ("silver_email", silver_path), ("gold_daily_kpis", gold_path))]
-    return spark.createDataFrame(written, "dataset string, rows_written bigint").withColumn("run_id", F.lit(run_id))
+    lake = Lake.of(spark, base)
+    tables: dict[str, DataFrame] = {}
+
+    def write(name: str, df: DataFrame, *partitions: str) -> DataFrame:
+        path = os.path.join(root, name, f"run_id={run_id}")
+        df.drop("run_id").write.mode("overwrite").partitionBy(*partitions).parquet(path)
+        tables[name] = spark.read.schema(df.drop("run_id").schema).parquet(path).withColumn("run_id", F.lit(run_id))
+        return tables[name]
+
+    bronze = write("bronze_email", EM.bronze_email(lake.table("raw_emails"), run_id), "day")
+    silver = write("silver_email", EM.silver_email(bronze, run_id, at))
+    write("gold_daily_kpis", EM.email_daily_kpis(silver))
+    write("gold_sla_metrics", EM.email_sla_metrics(silver, bronze, lake.table("email_replies"), at))
+    write("gold_priority_distribution", EM.email_priority_distribution(silver))
+    return tables
+
+
+def email_etl_run(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, root: str | None = None) -> DataFrame:
+    """Run the email flow and return the checks of every layer, which are stored under the run id."""
+    root = root or storage.new_run_folder(spark, "email")
+    tables = email_run(spark, base, root, run_id)
+    checks = EM.email_checks(tables["bronze_email"], tables["silver_email"], tables["gold_daily_kpis"])
+    path = os.path.join(root, "checks", f"run_id={run_id}")
+    checks.withColumn("checked_at", F.current_timestamp()).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(F.lit(run_id).alias("run_id"), "*")

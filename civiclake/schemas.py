@@ -27,6 +27,7 @@ EMAIL = struct(
 RAW_EMAILS = struct(
     ("schema_version", S), ("event_id", S), ("ingestion_timestamp", S), ("source", S), ("tenant_id", S), ("email", EMAIL),
 )
+EMAIL_REPLIES = struct(("reply_id", S), ("in_reply_to", S), ("sent_timestamp", S), ("reply_type", S))
 TICKET_REVIEWS = struct(
     ("ticket_id", S), ("reviewed_type", S), ("reviewed_priority", S), ("reviewed_at", TS), ("reviewer", S),
 )
@@ -43,6 +44,7 @@ MUNICIPAL_POPULATION = struct(("dane_city_code", S), ("year", I), ("population",
 INPUT_TABLES = {
     "event_lines": EVENT_LINES,
     "raw_emails": RAW_EMAILS,
+    "email_replies": EMAIL_REPLIES,
     "ticket_reviews": TICKET_REVIEWS,
     "ticket_embeddings": TICKET_EMBEDDINGS,
     "municipalities": MUNICIPALITIES,

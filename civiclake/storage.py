@@ -1,8 +1,8 @@
 """Where intermediate tables live.
 
 Intermediate layers are written as Parquet under the shared folder the cluster names
-in `spark.checkpoint.dir`, which cuts lineage and survives lost executors. When a
-session has no such folder, layers are persisted in memory and on local disk instead.
+in `spark.checkpoint.dir`, which cuts lineage and survives lost executors. Jobs that
+need one fail when the session names none.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import hashlib
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,19 +22,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def scratch_folder(spark: SparkSession, *parts: str) -> str | None:
+def scratch_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder for intermediate tables under the checkpoint folder."""
     root = checkpoint_root(spark)
     if root is None:
-        return None
+        raise RuntimeError("this job writes tables: set spark.checkpoint.dir to a folder that the whole cluster shares")
     return os.path.join(root, "civiclake", *parts)
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the checkpoint root for one job's outputs."""
-    root = scratch_folder(spark, label, uuid.uuid4().hex)
-    if root is None:
-        raise RuntimeError("this job writes tables: set spark.checkpoint.dir or pass an output folder")
-    return root
+    """A fresh folder under the checkpoint folder for one job's outputs."""
+    return scratch_folder(spark, label, uuid.uuid4().hex)
 
 
 def token(*parts: str) -> str:
@@ -53,10 +50,17 @@ def files_version(spark: SparkSession, folder: str) -> str:
     return token(*sorted(found))
 
 
-def materialize(df: DataFrame, folder: str | None) -> DataFrame:
-    """Write `df` to `folder` and read it back; persist when no folder is available."""
-    if folder is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    spark = df.sparkSession
+def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table in a folder, or None if there is none; a schema keeps folder names such as `run_id=0007` as text."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except Exception as exc:  # a folder that does not exist yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write `df` to `folder` and read it back."""
     df.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
