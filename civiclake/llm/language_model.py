@@ -3,6 +3,7 @@
 Bytes are folded to `CLASSES` classes (letters, one class for capitals, digits, kinds of
 punctuation, groups of multi-byte characters). An n-gram's hash is its number in base `CLASSES`, so
 the model never holds more than `CLASSES ** ORDER` entries however much text it is counted over.
+`byte_grams` has the unfolded n-grams, whose number grows with the text, and falls back to this model.
 """
 
 from __future__ import annotations
@@ -116,10 +117,14 @@ class KneserNey:
         """Mean bits a byte, the logarithm of the perplexity; 0 for an empty text."""
         if not data:
             return 0.0
-        if self._table is None:  # one look-up for each n-gram there can be, made once in a worker
+        return float(-self.table()[gram_codes(data)].mean(dtype=np.float64) / np.log(2))
+
+    def table(self) -> np.ndarray:
+        """The score of each n-gram there can be, made once in a worker."""
+        if self._table is None:
             parts = np.split(np.arange(CLASSES**ORDER), CLASSES)
             self._table = np.concatenate([self.score(x).astype(np.float32) for x in parts])
-        return float(-self._table[gram_codes(data)].mean(dtype=np.float64) / np.log(2))
+        return self._table
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_table": None}

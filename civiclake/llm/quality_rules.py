@@ -1,8 +1,10 @@
 """Quality rules: repetition and length of a text, then how surprising its characters are.
 
-A language model counted over the whole corpus (`language_model`) gives each text a perplexity. Texts
-far below their language's usual one are repetitive filler, texts far above it are noise; both are
-rejected, as are texts that fail the base rules. Nothing here looks at labels.
+Two language models counted over the whole corpus give each text a perplexity: one of folded characters
+(`language_model`) and one of all n-grams in other texts (`byte_grams`). Texts far above their language's
+usual one in either are noise, texts far below it in the folded one are repetitive filler; both are
+rejected, as are texts that fail the base rules. A text far below in the other model has copies, which
+says nothing about its quality. Nothing here looks at labels.
 
 A null or empty text has no words and fails the base rules. A null language is a language of its own.
 An empty table gives an empty result.
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.language_model import KneserNey, train
+from civiclake.llm.byte_grams import ByteGrams, train
 from civiclake.llm.tables import written
 from civiclake.llm.words import as_bytes, char_count
 
@@ -27,7 +29,9 @@ SHORT_TEXT = 200
 #: The least deviation, in bits a byte, assumed for a language with few or very similar texts.
 MIN_SPREAD = 0.02
 SYMBOLS = b"#*$%&|<>"
-STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, entropy double"
+STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, folded double, entropy double"
+#: Mean bits a byte under the folded model and under that of all n-grams.
+ENTROPIES = ("folded", "entropy")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -57,15 +61,16 @@ def text_statistics(data: bytes) -> tuple[int, int, int, int, int]:
     return len(words), char_count(b"".join(words)), symbols, repeated_lines(data), repeated_words(words)
 
 
-def with_statistics(docs: DataFrame, model: KneserNey, text: str = "text") -> DataFrame:
-    """`docs` with a struct column `statistics`: the base counts and the mean bits a byte under the model."""
+def with_statistics(docs: DataFrame, model: ByteGrams, text: str = "text") -> DataFrame:
+    """`docs` with a struct column `statistics`: the base counts and the mean bits a byte under both models."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(STATISTICS)
     def measure(texts: pa.Array) -> pa.Array:
-        rows = [(*text_statistics(x), shared.value.entropy(x)) for x in as_bytes(texts)]
-        columns = list(zip(*rows)) or [[]] * 6
-        kinds = [pa.int64()] * 5 + [pa.float64()]
+        data = as_bytes(texts)
+        rows = [(*text_statistics(x), shared.value.base.entropy(x), entropy) for x, entropy in zip(data, shared.value.entropies(data))]
+        columns = list(zip(*rows)) or [[]] * 7
+        kinds = [pa.int64()] * 5 + [pa.float64()] * 2
         names = [x.split()[0] for x in STATISTICS.split(", ")]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
@@ -77,28 +82,30 @@ def fails_base_rules(n_words: Column, n_repeat_words: Column) -> Column:
 
 
 def perplexity_bands(measured: DataFrame) -> DataFrame:
-    """(lang, middle, spread) of the entropy of texts that pass the base rules: its median and median deviation."""
+    """Median and median deviation of both entropies, by language, over the texts that pass the base rules."""
     usable = measured.where(~fails_base_rules(F.col("n_words"), F.col("n_repeat_words")))
-    middle = usable.groupBy("lang").agg(F.percentile_approx("entropy", 0.5).alias("middle"))
+    middle = usable.groupBy("lang").agg(*[F.percentile_approx(c, 0.5).alias(f"{c}_middle") for c in ENTROPIES])
     joined = usable.alias("t").join(middle.alias("m"), F.col("t.lang").eqNullSafe(F.col("m.lang")))
-    spread = joined.groupBy("m.lang", "middle").agg(
-        F.greatest(F.lit(MIN_SPREAD), F.percentile_approx(F.abs(F.col("entropy") - F.col("middle")), 0.5)).alias("spread"))
-    return spread.select("lang", "middle", "spread")
+    middles = [f"{c}_middle" for c in ENTROPIES]
+    return joined.groupBy("m.lang", *middles).agg(*[
+        F.greatest(F.lit(MIN_SPREAD), F.percentile_approx(F.abs(F.col(c) - F.col(m)), 0.5)).alias(f"{c}_spread")
+        for c, m in zip(ENTROPIES, middles)])
 
 
 def judge(measured: DataFrame, bands: DataFrame) -> DataFrame:
-    """Adds `base_failed` and `kept` to rows with lang, entropy and the base counts."""
-    bands = bands.select(F.col("lang").alias("band_lang"), "middle", "spread")
+    """Adds `base_failed` and `kept` to rows with lang, both entropies and the base counts."""
+    bands = bands.withColumnRenamed("lang", "band_lang")
     failed = fails_base_rules(F.col("n_words"), F.col("n_repeat_words"))
-    width = BAND_WIDTH * F.col("spread") * F.sqrt(1 + SHORT_TEXT / F.greatest("n_words", F.lit(1)))
-    inside = F.coalesce(F.abs(F.col("entropy") - F.col("middle")) <= width, F.lit(False))
+    width = BAND_WIDTH * F.sqrt(1 + SHORT_TEXT / F.greatest("n_words", F.lit(1)))
+    above = {c: (F.col(c) - F.col(f"{c}_middle")) / F.col(f"{c}_spread") for c in ENTROPIES}
+    inside = F.coalesce((F.abs(above["folded"]) <= width) & (above["entropy"] <= width), F.lit(False))
     return (measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
             .withColumn("base_failed", failed).withColumn("kept", ~failed & inside)
-            .drop("band_lang", "middle", "spread"))
+            .drop(*bands.columns))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, lang, the base counts, entropy, base_failed and kept."""
+    """One row per document: doc_id, lang, the base counts, both entropies, base_failed and kept."""
     docs = docs.select("doc_id", "lang", "text")
     measured = written(with_statistics(docs, train(docs)).select("doc_id", "lang", "statistics.*"), "text-statistics")
     return judge(measured, written(perplexity_bands(measured), "perplexity-bands"))

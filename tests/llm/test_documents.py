@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from civiclake.llm import licenses, mixing, packing, personal_data, quality_classifier, quality_rules, simhash, syncmers, toxicity
+from civiclake.llm import byte_grams, licenses, mixing, packing, personal_data, quality_classifier, quality_rules, simhash, syncmers, toxicity
 from civiclake.llm.components import connected_components
 from civiclake.llm.language_model import CLASSES, ORDER, train
 
@@ -91,6 +91,19 @@ def test_language_model_is_a_distribution(docs):
     assert model.entropy(b"") == 0 and model.entropy(b"zqx jjw @@") > model.entropy(b"taro minel suka")
 
 
+def test_all_ngrams_are_counted_and_tell_scripts_apart(spark):
+    """The table grows with new text, and words of no other text stand out where all letters fold alike."""
+    r = random.Random(7)
+    words = ["".join(chr(0x4E00 + 4 * r.randint(0, 900)) for _ in range(3)) for _ in range(60)]  # made-up words
+    texts = ["".join(r.choices(words, k=100)) for _ in range(40)]
+    noise = "".join(chr(0x4E00 + 4 * r.randint(0, 900)) for _ in range(300))
+    docs = spark.createDataFrame([(x,) for x in [*texts, noise, texts[0], None]], "text string")
+    want = Counter(g for x in [*texts, noise, texts[0]] for b in [b"\n" * 5 + x.encode()] for g in (b[i : i + 6] for i in range(len(b) - 5)))
+    assert {r["gram"].to_bytes(6): r["n"] for r in byte_grams.count_grams(docs).collect()} == want
+    *usual, odd, _ = byte_grams.train(docs).entropies([x.encode() for x in [*texts, noise]] + [b""])
+    assert odd > 1.5 * max(usual)
+
+
 def test_base_counts_by_hand():
     def windows(words):
         seen = Counter(zip(words, words[1:], words[2:]))
