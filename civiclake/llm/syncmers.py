@@ -2,10 +2,10 @@
 
 A k-mer of a text's bytes is an anchor if the smallest hash among its inner s-mers is the first or the
 last of them. That depends on the k-mer alone, so an edit elsewhere never moves an anchor. A fingerprint
-keeps the `SKETCH` anchors with the smallest hashes and where each first occurs, in order of position.
+keeps every anchor and where it first occurs, in order of position, so it grows with the text.
 
-Two fingerprints are alike by the anchors that they share in the same order: their estimated share of
-both texts, 0 to 1. Equal texts have equal fingerprints. A text without anchors (null, empty or very
+Two fingerprints are alike by the anchors that they share in the same order: their share of both texts,
+0 to 1. Equal texts have equal fingerprints. A text without anchors (null, empty or very
 short ones) is one anchor itself.
 """
 
@@ -18,18 +18,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from civiclake.llm.tables import written
-
 INNER = 8
 WINDOW = 17
 LENGTH = INNER + WINDOW - 1
-SKETCH = 40
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,33 +52,29 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(data: bytes) -> np.ndarray:
-    """(hash, position) rows of the sketch, by position."""
+    """(hash, position) rows of the distinct anchors, by position."""
     hashes, at = anchors(data)
-    if len(hashes) > 8 * SKETCH:  # drop what cannot be among the smallest before sorting; repeats count once
-        few = hashes <= np.partition(hashes, 4 * SKETCH)[4 * SKETCH]
-        if len(np.unique(hashes[few])) >= SKETCH:
-            hashes, at = hashes[few], at[few]
-    hashes, first = np.unique(hashes, return_index=True)
-    rows = np.stack([hashes[:SKETCH], at[first[:SKETCH]]], axis=1)
-    return rows[np.argsort(rows[:, 1], kind="stable")]
+    first = np.sort(np.unique(hashes, return_index=True)[1])
+    return np.stack([hashes[first], at[first]], axis=1)
 
 
-def packed(sketch: np.ndarray) -> bytes:
+def packed(rows: np.ndarray) -> bytes:
     """Eight bytes an anchor: its hash and its position."""
-    return sketch.astype(">u4").tobytes()
+    return rows.astype(">u4").tobytes()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Twice the shared part over both texts, from the smallest hashes of the two together."""
-    union = sorted({*a[:, 0].tolist(), *b[:, 0].tolist()})[:SKETCH]
-    place = {h: i for i, h in enumerate(b[:, 0].tolist())}
-    shared = {h for h in union if h in place}
+    """Twice the part of all anchors that is shared in the same order, over both texts."""
+    shared, in_a, in_b = np.intersect1d(a[:, 0], b[:, 0], assume_unique=True, return_indices=True)
+    places = in_b[np.argsort(in_a)]
     ends: list[int] = []  # of the longest runs of shared anchors in the same order
-    for h in a[:, 0].tolist():
-        if h in shared:
-            at = bisect_left(ends, place[h])
-            ends[at : at + 1] = [place[h]]
-    part = len(ends) / len(union)
+    if (np.diff(places) > 0).all():
+        ends = places
+    else:
+        for place in places.tolist():
+            at = bisect_left(ends, place)
+            ends[at : at + 1] = [place]
+    part = len(ends) / (len(a) + len(b) - len(shared))
     return 2 * part / (1 + part)
 
 
@@ -105,38 +97,35 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     """Each document's fingerprint beside those of its edited text and of the next document by doc_id.
 
     Null ids come first, equal ids go by text, and the first document follows the last. Texts are shuffled
-    once, by range of id; each range hands on its first and last texts, which are then compared across ranges.
+    once, by range of id; each range also gets the first text of the next one, so fingerprints go
+    straight into the result and are never stored in between.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     result = StructType.fromDDL(f"doc_id {id_type}, {COLUMNS}")
-    walked = StructType([*result, *StructType.fromDDL("text string, part int, is_last boolean")])
-    to_arrow = lambda rows, schema: pa.RecordBatch.from_pylist(
-        [dict(zip(schema.names, r)) for r in rows], to_arrow_schema(schema))
-    nothing = (None,) * (len(result) - 1)
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # named, as ids alone are so small that ranges would be merged
+    ranges = docs.select("doc_id").repartitionByRange(n, "doc_id").groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("first"))
+    bounds = sorted(r["first"] for r in ranges.where("first is not null").collect())[1:]  # one id for each range
+    known = F.array(*map(F.lit, bounds)).cast(f"array<{id_type}>")
+    part = F.coalesce(F.size(F.filter(known, lambda x: x <= F.col("doc_id"))), F.lit(0))
+    part = F.when(F.col("doc_id").isNull(), 0).otherwise(part)
+
+    firsts = docs.where(F.col("doc_id").isin(bounds)).groupBy("doc_id").agg(F.min("text").alias("text"))
+    very_first = docs.orderBy(F.asc_nulls_first("doc_id"), "text").limit(1)
+    ends = firsts.select("doc_id", "text", (part - 1).alias("part")).unionByName(very_first.withColumn("part", F.lit(len(bounds))))
+    rows = docs.withColumns({"part": part, "is_end": F.lit(False)}).unionByName(ends.withColumn("is_end", F.lit(True)))
+    ordered = rows.repartitionById(len(bounds) + 1, F.col("part")).sortWithinPartitions("part", "is_end", "doc_id", "text")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, last = TaskContext.get().partitionId(), None
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                now = (doc_id, text or "", _print(text or ""))
-                if last is None:
-                    rows.append((doc_id, *nothing, now[1], part, False))
-                else:
-                    rows.append((last[0], *compare(last[1], now[1], last[2], now[2]), None, None, None))
-                last = now
-            yield to_arrow(rows, walked)
-        if last is not None:
-            yield to_arrow([(last[0], *nothing, last[1], part, True)], walked)
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            yield to_arrow([(i, *compare(a, b, _print(a), _print(b))) for i, a, b in zip(*(c.to_pylist() for c in batch))], result)
-
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    rows = written(ordered.mapInArrow(walk, walked), "neighbours")
-    order = Window.orderBy("part", "is_last")  # two rows for each range of ids
-    following = F.coalesce(F.lead("text").over(order), F.first("text").over(order))
-    ends = rows.where("part is not null").withColumn("following", following).where("is_last").select("doc_id", "text", "following")
-    found = rows.where("part is null").select(result.names).unionByName(ends.mapInArrow(meet, result))
-    return found.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
+            found = []
+            for doc_id, text, is_end in zip(*(c.to_pylist() for c in batch.columns)):
+                now = (doc_id, text, _print(text))
+                if last is not None:
+                    found.append((last[0], *compare(last[1], text, last[2], now[2])))
+                last = None if is_end else now
+            yield pa.RecordBatch.from_pylist([dict(zip(result.names, r)) for r in found], to_arrow_schema(result))
+
+    compared = ordered.select("doc_id", "text", "is_end").mapInArrow(walk, result)
+    return compared.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})

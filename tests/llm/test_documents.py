@@ -195,6 +195,7 @@ def test_fingerprints_follow_the_next_document(docs, rows, empty):
     found = syncmers.compare_neighbours(docs).collect()
     assert Counter(tuple(r)[:3] for r in found) == want
     assert np.mean([r["near_edited"] for r in found if r["n_chars"] > 500]) > 0.6 > 0.1 > np.mean([r["near_next"] for r in found])
+    assert syncmers.compare_neighbours(docs).select(F.spark_partition_id()).distinct().count() > 1
     assert syncmers.compare_neighbours(empty).count() == 0
 
 
@@ -205,6 +206,14 @@ def test_syncmers_do_not_depend_on_context():
     assert own <= set(syncmers.anchors(b"something before " + text + b" and after")[0].tolist())
 
 
+def test_long_texts_with_a_common_passage_are_alike():
+    r = random.Random(8)
+    passage = sentence(r, 150)
+    a, b = (syncmers.fingerprint(f"{sentence(r, 9000)} {passage} {sentence(r, 9000)}".encode()) for _ in range(2))
+    own = set(syncmers.anchors(passage.encode())[0].tolist())
+    assert own <= set(a[:, 0].tolist()) & set(b[:, 0].tolist()) and syncmers.likeness(a, b) > 0
+
+
 def test_toxicity_learns_from_documents(spark, empty):
     # Made-up insults stand for toxic words.
     r = random.Random(4)
