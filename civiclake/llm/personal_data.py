@@ -73,7 +73,7 @@ def _is_valid(kind: str, found: Column) -> Column:
 
 
 def with_base_spans(docs: DataFrame) -> DataFrame:
-    """Adds `base`, the spans of the four exact kinds by start, and `candidates` for credentials outside them."""
+    """Adds `base`, the spans of the four exact kinds by start, and `candidates` for credentials that none of them covers wholly."""
     text = F.coalesce("text", F.lit(""))
     has_digit = text.rlike("[0-9]")
     possible = {"email": F.contains(text, F.lit("@")), "ip": has_digit, "card": has_digit, "phone": F.contains(text, F.lit("+"))}
@@ -88,13 +88,13 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
             (m["start"] + F.length(m["found"])).cast("int").alias("end"))).cast(SPAN)
 
     docs = docs.withColumn("base", F.array_sort(F.concat(*[spans(k) for k in PATTERNS])))
-    free = F.filter("_secret", lambda m: ~F.exists(
-        "base", lambda b: (b["start"] < m["start"] + F.length(m["found"])) & (m["start"] < b["end"])))
     votes = lambda m: sum((m["found"].rlike(p).cast("int") * 2**i for i, p in enumerate(LABELERS.values())), F.lit(0))
-    candidates = F.transform(free, lambda m: F.struct(
+    candidates = F.transform("_secret", lambda m: F.struct(
         (m["start"] + F.length(m["found"]) - F.length(F.regexp_extract(m["found"], CREDENTIAL + "[\"']?$", 0))).cast("int").alias("start"),
         F.length(F.regexp_extract(m["found"], f"({CREDENTIAL})[\"']?$", 1)).alias("length"), votes(m).alias("votes")))
-    return docs.withColumn("candidates", candidates).drop(*[f"_{k}" for k in KINDS])
+    free = F.filter("candidates", lambda c: ~F.exists(
+        "base", lambda b: (b["start"] <= c["start"]) & (c["start"] + c["length"] <= b["end"])))
+    return docs.withColumn("candidates", candidates).withColumn("candidates", free).drop(*[f"_{k}" for k in KINDS])
 
 
 def estimate(counts: dict[int, int], rounds: int = 50) -> dict[int, float]:
@@ -157,14 +157,14 @@ def written_out(spans: Column | str) -> Column:
 
 
 def mask(docs: DataFrame) -> DataFrame:
-    """`docs` with each span in `text` replaced by its kind in angle brackets; of overlapping spans the first counts."""
+    """`docs` with each span in `text` replaced by its kind in angle brackets; overlapping spans are one, of the first one's kind."""
     names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
     text = F.col("text")
 
     def step(state: Column, span: Column) -> Column:
         before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         new = F.struct(F.concat(state["done"], before, F.element_at(names, span["kind"] + 1)).alias("done"), span["end"].alias("at"))
-        return F.when(span["start"] >= state["at"], new).otherwise(state)
+        return F.when(span["start"] >= state["at"], new).otherwise(state.withField("at", F.greatest(state["at"], span["end"])))
 
     masked = F.aggregate("spans", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), step,
                          lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))

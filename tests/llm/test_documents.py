@@ -186,6 +186,16 @@ def test_personal_data_spans(spark, empty):
     assert personal_data.mask(empty).count() == 0
 
 
+def test_credentials_around_a_card_number_are_masked_whole(spark):
+    # Made-up tokens whose digits pass the check of card numbers, and a made-up card number.
+    texts = ['token = "ab4111111111111111cd7e8f9a0b1c2d3e4f" end', 'token = "4111111111111111cd7e8f9a0b1c2d3e4fab" end', 'token = "4111111111111111" end']
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(personal_data.find_spans(docs).select("doc_id", personal_data.written_out("spans")).collect())
+    assert got == {0: "secret:9:45,card:11:27", 1: "card:9:25,secret:9:45", 2: "card:9:25"}
+    masked = dict(personal_data.mask(docs).collect())
+    assert masked == {0: 'token = "<SECRET>" end', 1: 'token = "<CARD>" end', 2: 'token = "<CARD>" end'}
+
+
 def test_fingerprints_follow_the_next_document(docs, rows, empty):
     order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
     want: Counter = Counter()
