@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm import licenses, mixing, packing, personal_data, quality_classifier, quality_rules, simhash, syncmers, toxicity
+from civiclake.llm import byte_bpe, licenses, mixing, packing, personal_data, quality_classifier, quality_rules, simhash, syncmers, toxicity
 from civiclake.llm.tables import written
 
 
@@ -15,9 +15,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer_file() -> str:
-    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names, by default the word-level one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +75,15 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.find_notices(_table(spark, folder, "documents"))
 
 
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """How many byte-level BPE tokens every document has, and digests of their ids and of the text decoded from them."""
+    vocabulary = byte_bpe.load_vocabulary(_tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode_documents(_table(spark, folder, "documents"), vocabulary)
+    return byte_bpe.decode_documents(encoded, vocabulary).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"))
+
+
 def _remainder(doc_id: str, by: int) -> Column:
     """Remainder of the CRC-32 of an id's text; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % by
