@@ -25,13 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from civiclake.llm.words import values
+
 #: How texts are cut before they are encoded: contractions, letters, digits, other marks, white space. White space
 #: is Unicode's, which leaves out the separators U+001C to U+001F.
 SPLIT = (r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\p{White_Space}\p{L}\p{N}]++"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 PARTS = regex.compile(SPLIT)
 #: Parts of texts whose ids a worker remembers, and how many it holds at a time.
-REMEMBERED_PARTS, CHUNK = 700_000, 400_000
+REMEMBERED_PARTS, CHUNK = 400_000, 200_000
 #: The character that stands for each byte: itself if it prints, else the next one from 256 on.
 PRINTING = {*range(33, 127), *range(161, 173), *range(174, 256)}
 OTHERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTING)}
@@ -168,7 +170,7 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.encode(t or "" for t in texts.to_pylist()), pa.binary())
+        return pa.array(shared.value.encode(t or "" for t in values(texts)), pa.binary())
 
     once = encode.asNondeterministic()  # else Spark encodes again for every use of `ids`
     return docs.select("doc_id", once("text").alias("ids"))
@@ -180,6 +182,6 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x or b"") for x in ids.to_pylist()], pa.binary())
+        return pa.array([shared.value.decode(x or b"") for x in values(ids)], pa.binary())
 
     return encoded.withColumn("data", decode("ids"))

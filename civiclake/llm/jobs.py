@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm import byte_bpe, licenses, mixing, packing, personal_data, quality_classifier, quality_rules, simhash, syncmers, toxicity
+from civiclake.llm import byte_bpe, licenses, mixing, packing, personal_data, quality_classifier, quality_rules, ranked_search, simhash, syncmers, toxicity
 from civiclake.llm.tables import written
 
 
@@ -75,6 +75,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.find_notices(_table(spark, folder, "documents"))
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's terms best."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """How many byte-level BPE tokens every document has, and digests of their ids and of the text decoded from them."""
     vocabulary = byte_bpe.load_vocabulary(_tokenizer_file("byte_bpe_multi_50k.tiktoken"))

@@ -6,6 +6,8 @@ carriage return. `bytes.split()` splits on exactly these, and lower-casing bytes
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +28,9 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
 def char_count(data: bytes) -> int:
     """Code points of UTF-8 data."""
     return len(data.decode("utf-8", "replace")) if not data.isascii() else len(data)
+
+
+def values(column: pa.Array, at_a_time: int = 256) -> Iterator:
+    """A column's values as Python objects, few of which exist at a time."""
+    for at in range(0, len(column), at_a_time):
+        yield from column.slice(at, at_a_time).to_pylist()
