@@ -13,12 +13,20 @@ ACCENTED = "áàâäãåāéèêëēíìîïīóòôöõøōúùûüūñçýÿ"
 BASE = "aaaaaaaeeeeeiiiiiooooooouuuuuncyy"
 
 
+def _bare(c: Column) -> Column:
+    """Lower case without accents."""
+    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, BASE), r"\p{M}+", "")
+
+
 def normalise_text(c: Column) -> Column:
     """Lower-case, drop accents, turn every non-alphanumeric run into one space, trim."""
-    s = F.translate(F.lower(c), ACCENTED, BASE)
-    s = F.regexp_replace(s, r"\p{M}+", "")
-    s = F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")
-    return F.trim(s)
+    return F.trim(F.regexp_replace(_bare(c), r"[^\p{L}\p{N}]+", " "))
+
+
+def plain_name(c: Column | str) -> Column:
+    """A name to compare by: lower case, no accents, single spaces, none at the ends; null for a blank one."""
+    name = F.regexp_replace(_bare(F.col(c) if isinstance(c, str) else c), r"(?U)\s+", " ")
+    return F.nullif(F.trim(name), F.lit(""))
 
 
 def tokens(c: Column) -> Column:

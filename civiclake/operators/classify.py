@@ -173,6 +173,35 @@ def evaluate(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def confusion_matrix(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """(model, label, predicted_type, tickets) over labelled tickets; a ticket without a prediction has a null one."""
+    models = predictions.select("model").distinct()
+    found = labels.join(F.broadcast(models), how="cross").join(predictions, ["model", "ticket_id"], "left")
+    return found.groupBy("model", "label", "predicted_type").agg(F.count(F.lit(1)).alias("tickets"))
+
+
+def compare_models(labelled: DataFrame, models: list[str]) -> DataFrame:
+    """Each pair of models on the same tickets: accuracies, tickets that only one gets right, and their difference.
+
+    `labelled` has `label` and a column of predicted types for each model. The difference of accuracies comes
+    with its 95% interval, from the variance of paired answers. One pass counts all pairs.
+    """
+    right = {m: F.coalesce(F.col(m) == F.col("label"), F.lit(False)) for m in models}
+    pairs = [(a, b) for i, a in enumerate(models) for b in models[i + 1 :]]
+    counts = [F.count(F.lit(1)).alias("tickets"), *[F.count_if(right[m]).alias(f"right_{m}") for m in models]]
+    counts += [F.count_if(right[a] & ~right[b]).alias(f"{a}_not_{b}") for m, n in pairs for a, b in ((m, n), (n, m))]
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.col(f"right_{a}").alias("right_a"), F.col(f"right_{b}").alias("right_b"),
+                 F.col(f"{a}_not_{b}").alias("only_a"), F.col(f"{b}_not_{a}").alias("only_b")) for a, b in pairs]))
+    n, one = F.nullif(F.col("tickets"), F.lit(0)), F.col("only_a") + F.col("only_b")
+    out = labelled.agg(*counts).select("tickets", rows.alias("r")).select("tickets", "r.*").withColumn(
+        "difference", (F.col("only_b") - F.col("only_a")) / n)
+    d = F.col("difference")
+    half = 1.96 * F.sqrt((one / n - d * d) / n)
+    return out.select("model_a", "model_b", "tickets", (F.col("right_a") / n).alias("accuracy_a"), (F.col("right_b") / n).alias("accuracy_b"),
+                      "only_a", "only_b", "difference", (d - half).alias("low"), (d + half).alias("high"))
+
+
 def priority_score(priority: Column) -> Column:
     pairs = [x for k, v in PRIORITY_SCORE.items() for x in (F.lit(k), F.lit(v))]
     return F.try_element_at(F.create_map(*pairs), priority)

@@ -12,6 +12,7 @@ from civiclake.functions.text import strip_unicode
 from civiclake.functions.time import add_business_days, hours_between, parse_iso_instant, utc_day
 from civiclake.operators.classify import RULES_VERSION, priority_score, with_classification
 from civiclake.operators.lifecycle import legal_business_days
+from civiclake.operators.places import find_places
 
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
@@ -39,14 +40,24 @@ def bronze_email(raw: DataFrame, run_id: str) -> DataFrame:
     )
 
 
-def silver_email(bronze: DataFrame, run_id: str, inference_timestamp) -> DataFrame:
-    """One classified row per distinct event_id (re-deliveries are identical copies)."""
-    distinct = bronze.dropDuplicates(["event_id"])
-    text = F.concat_ws(" ", F.coalesce("subject", F.lit("")), F.coalesce("body", F.lit("")))
-    cls = with_classification(distinct.withColumn("_text", text), "_text")
+def email_text() -> Column:
+    return F.concat_ws(" ", F.coalesce("subject", F.lit("")), F.coalesce("body", F.lit("")))
+
+
+def email_places(emails: DataFrame, dim_geo: DataFrame) -> DataFrame:
+    """(event_id, places, dane_city_codes): the municipalities that each distinct email names in its subject or body."""
+    distinct = emails.dropDuplicates(["event_id"])
+    return find_places(distinct.select("event_id", email_text().alias("text")), dim_geo)
+
+
+def silver_email(bronze: DataFrame, places: DataFrame, run_id: str, inference_timestamp) -> DataFrame:
+    """One classified row per distinct event_id (re-deliveries are identical copies), with the places of `email_places`."""
+    distinct = bronze.dropDuplicates(["event_id"]).join(places, "event_id", "left")
+    cls = with_classification(distinct.withColumn("_text", email_text()), "_text")
     entities = F.to_json(F.struct(
         F.col("matched_keywords").alias("keywords"),
         F.array_distinct(F.regexp_extract_all(F.coalesce("body", F.lit("")), F.lit(EMAIL_PATTERN), 0)).alias("emails"),
+        "places", "dane_city_codes",
     ))
     return cls.select(
         "event_id", "tenant_id", "message_id", "sender_email", "subject", "body",

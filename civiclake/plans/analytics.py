@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiclake.operators import analytics as A
 from civiclake.operators import bronze as B
+from civiclake.operators import drift as D
+from civiclake.operators import history as H
+from civiclake.operators import places as P
 from civiclake.plans.layers import DEFAULT_AS_OF, Lake
 
 
@@ -78,6 +82,31 @@ def volume_spikes(spark: SparkSession, base: str) -> DataFrame:
     return A.volume_spikes(Lake.of(spark, base).volume_national_daily())
 
 
+def spike_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """For each day of unusually high intake, the smallest group of tickets that explains most of the rise."""
+    lake = Lake.of(spark, base)
+    national, volume = lake.volume_national_daily(), lake.volume_geo_daily()
+    return D.spike_drivers(volume, A.volume_spikes(national).filter("is_spike").select("day"), volume.agg(F.min("day").alias("day")))
+
+
+def intake_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Daily intake against the same weekday before, and shifts between ticket types, with alerts."""
+    return D.intake_drift(Lake.of(spark, base).volume_national_daily())
+
+
+def ticket_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every past version of each ticket, with the landing days over which it was known."""
+    lake = Lake.of(spark, base)
+    days = lake.table("event_lines").select("load_day").distinct()
+    return lake._layer("ticket_history", lambda: H.ticket_history(lake.bronze_positioned(), days))
+
+
+def locate_tickets(spark: SparkSession, base: str) -> DataFrame:
+    """Each ticket's municipality, found by its city code or its place names."""
+    lake = Lake.of(spark, base)
+    return P.locate_tickets(lake.tickets(), lake.dim_geo())
+
+
 def cumulative_volume(spark: SparkSession, base: str) -> DataFrame:
     """Month- and year-to-date intake per type and channel, against the 7-day mean."""
     return A.cumulative_volume(Lake.of(spark, base).volume_national_daily())

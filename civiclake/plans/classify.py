@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from civiclake import storage
 from civiclake.operators import classify as C
 from civiclake.operators import email as EM
+from civiclake.operators import topics as T
 from civiclake.operators.silver import payload, pget, with_payload
 from civiclake.plans.layers import DEFAULT_AS_OF, DEFAULT_INGESTED_AT, DEFAULT_RUN_ID, Lake
 
@@ -62,6 +65,53 @@ def train_type_classifier(spark: SparkSession, base: str, model_dir: str | None
                         F.lit(TEXT_MODEL_VERSION).alias("model_version"))
 
 
+MODELS = ["upstream", "rules", "tfidf_lr"]
+
+
+def compare_models(spark: SparkSession, base: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
+    """The three type classifiers in pairs on the same reviewed test tickets, and whether one leads by more than chance.
+
+    A confusion matrix and the accuracy and F1 of each model version are stored under the run's own id, so
+    earlier runs stay.
+    """
+    lake = Lake.of(spark, base)
+    learned = lake._layer("type_predictions", lambda: train_type_classifier(spark, base))
+    upstream, rules = lake.preclassification(), classify_rules(spark, base)
+    parts = [df.select(F.lit(m).alias("model"), "ticket_id", "predicted_type", "model_version")
+             for m, df in zip(MODELS, (upstream, rules, learned))]
+    predictions = reduce(DataFrame.unionByName, parts)
+    test = learned.filter((F.col("split") == "test") & F.col("label").isNotNull()).select("ticket_id", "label")
+
+    root, run_id = root or storage.scratch_folder(spark, "evaluations", storage.token(base)), run_id or uuid.uuid4().hex
+    versions = predictions.groupBy("model").agg(F.max("model_version").alias("model_version"))
+    for name, table in (("confusion", C.confusion_matrix(predictions, test)), ("scores", C.evaluate(predictions, test))):
+        table.join(versions, "model").write.mode("errorifexists").parquet(os.path.join(root, name, f"run_id={run_id}"))
+
+    labelled = test
+    for model, df in zip(MODELS, (upstream, rules, learned)):
+        labelled = labelled.join(df.select("ticket_id", F.col("predicted_type").alias(model)), "ticket_id", "left")
+    return C.compare_models(labelled, MODELS)
+
+
+TOPIC_MODEL_VERSION = "topics_bayes_v1"
+TOPICS = "source string, item_id string, known_topic string, topic string, probability double, model_version string"
+
+
+def assign_topics(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
+    """The topic of each email, and of each ticket without a known topic or set aside to judge the model by."""
+    lake = Lake.of(spark, base)
+    tickets = T.ticket_topics(lake.creations())
+    known = F.col("topic").isNotNull()
+    model = T.train_topics(tickets.filter(known & ~F.col("set_aside")))
+    if model is None:
+        return spark.createDataFrame([], TOPICS)
+    folder = model_dir or _model_folder(spark, base, TOPIC_MODEL_VERSION)
+    model.write().overwrite().save(os.path.join(folder, TOPIC_MODEL_VERSION))
+    emails = T.email_words(silver_email(spark, base)).withColumn("topic", F.lit(None).cast("string")).withColumn("source", F.lit("email"))
+    items = emails.unionByName(tickets.filter(~known | F.col("set_aside")).drop("set_aside").withColumn("source", F.lit("ticket")))
+    return lake._layer("topics", lambda: T.assign_topics(model, items).withColumn("model_version", F.lit(TOPIC_MODEL_VERSION)))
+
+
 def classify_embeddings(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
     """Train a logistic regression on 32-value text vectors of labelled train tickets; predict all."""
     lake = Lake.of(spark, base)
@@ -80,11 +130,17 @@ def bronze_email(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID) -
     return EM.bronze_email(Lake.of(spark, base).table("raw_emails"), run_id)
 
 
+def email_places(spark: SparkSession, base: str) -> DataFrame:
+    """The municipalities that each email names in its subject or body, with their city codes."""
+    lake = Lake.of(spark, base)
+    return lake._layer("email_places", lambda: EM.email_places(EM.bronze_email(lake.table("raw_emails"), lake.run_id), lake.dim_geo()))
+
+
 def silver_email(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, inference_timestamp=DEFAULT_INGESTED_AT) -> DataFrame:
     """One classified row per distinct email, with priority score and entities."""
     lake = Lake.of(spark, base)
-    return lake._layer("silver_email", lambda: EM.silver_email(bronze_email(spark, base, run_id), run_id, inference_timestamp),
-                       run_id, inference_timestamp)
+    return lake._layer("silver_email", lambda: EM.silver_email(
+        bronze_email(spark, base, run_id), email_places(spark, base), run_id, inference_timestamp), run_id, inference_timestamp)
 
 
 def email_daily_kpis(spark: SparkSession, base: str) -> DataFrame:

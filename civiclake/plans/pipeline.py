@@ -277,7 +277,7 @@ def email_run(spark: SparkSession, base: str, root: str, run_id: str = DEFAULT_R
         return tables[name]
 
     bronze = write("bronze_email", EM.bronze_email(lake.table("raw_emails"), run_id), "day")
-    silver = write("silver_email", EM.silver_email(bronze, run_id, at))
+    silver = write("silver_email", EM.silver_email(bronze, EM.email_places(bronze, lake.dim_geo()), run_id, at))
     write("gold_daily_kpis", EM.email_daily_kpis(silver))
     write("gold_sla_metrics", EM.email_sla_metrics(silver, bronze, lake.table("email_replies"), at))
     write("gold_priority_distribution", EM.email_priority_distribution(silver))
