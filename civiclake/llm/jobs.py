@@ -71,8 +71,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Every licence notice in every document, how much of it is there and where."""
-    return licenses.find_notices(_table(spark, folder, "documents"))
+    """Every licence text or notice in every document, how much of it is there and where."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
 
 
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:

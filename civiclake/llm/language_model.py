@@ -63,6 +63,15 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def discounts(seen: np.ndarray) -> np.ndarray:
+    """What is taken from counts of 0, 1, 2 and 3 or more, by how many n-grams were seen once to four times; one half where too few tell."""
+    c = seen.astype(float)
+    if (c == 0).any():
+        return np.array([0, 0.5, 0.5, 0.5])
+    y = c[0] / (c[0] + 2 * c[1])
+    return np.array([0, *(np.clip(k - (k + 1) * y * c[k] / c[k - 1], 0.05, k - 0.05) for k in (1, 2, 3))])
+
+
 class KneserNey:
     """Interpolated modified Kneser-Ney probabilities in arrays sorted by n-gram hash.
 
@@ -79,7 +88,7 @@ class KneserNey:
         self.grams, self.log_prob, self.contexts, self.back_off = [], [], [], []
         self._table: np.ndarray | None = None
         for k, (codes, n) in enumerate(levels):
-            discount = self._discounts(n)[np.minimum(n, 3).astype(int)]
+            discount = discounts(np.array([np.count_nonzero(n == i) for i in range(1, 5)]))[np.minimum(n, 3).astype(int)]
             contexts, at = np.unique(codes // CLASSES, return_inverse=True)
             total = np.bincount(at, n)
             back_off = np.bincount(at, discount) / total if len(total) else total
@@ -89,15 +98,6 @@ class KneserNey:
             self.contexts.append(contexts)
             self.back_off.append(np.log(back_off).astype(np.float32))
 
-    @staticmethod
-    def _discounts(n: np.ndarray) -> np.ndarray:
-        """What is taken from counts of 1, 2 and 3 or more; one half where too few counts tell."""
-        c = np.array([np.count_nonzero(n == k) for k in range(1, 5)], float)
-        if (c == 0).any():
-            return np.array([0, 0.5, 0.5, 0.5])
-        y = c[0] / (c[0] + 2 * c[1])
-        return np.array([0, *(np.clip(k - (k + 1) * y * c[k] / c[k - 1], 0.05, k - 0.05) for k in (1, 2, 3))])
-
     def score(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Natural log of the probability of each n-gram's last class after the others."""
         if order == 0 or not len(self.grams) or not len(self.grams[order - 1]):

@@ -32,7 +32,7 @@ CAPACITY = 4096
 END_ID = 2
 BLOCK_SEQUENCES = 256
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 300_000
 
 
 #: The character that stands for each byte in a byte-level vocabulary: itself if it prints, else the next one from 256 on.

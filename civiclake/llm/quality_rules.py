@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.byte_grams import ByteGrams, train
+from civiclake.llm.byte_grams import ByteGrams, chunks, train
 from civiclake.llm.tables import written
 from civiclake.llm.words import as_bytes, char_count
 
@@ -67,8 +67,8 @@ def with_statistics(docs: DataFrame, model: ByteGrams, text: str = "text") -> Da
 
     @F.arrow_udf(STATISTICS)
     def measure(texts: pa.Array) -> pa.Array:
-        data = as_bytes(texts)
-        rows = [(*text_statistics(x), shared.value.base.entropy(x), entropy) for x, entropy in zip(data, shared.value.entropies(data))]
+        rows = [(*text_statistics(x), shared.value.base.entropy(x), entropy)
+                for part in chunks(as_bytes(texts)) for x, entropy in zip(part, shared.value.entropies(part))]
         columns = list(zip(*rows)) or [[]] * 7
         kinds = [pa.int64()] * 5 + [pa.float64()] * 2
         names = [x.split()[0] for x in STATISTICS.split(", ")]
@@ -114,11 +114,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that the rules keep, with all their columns.
 
-    Texts are measured twice, once for the bands and once to filter, which costs less than to shuffle them.
+    Rows are stored with their statistics, so each text is measured once.
     """
-    model = train(docs)
-    narrow = with_statistics(docs.select("lang", "text"), model).select("lang", "statistics.*")
-    bands = written(perplexity_bands(written(narrow, "text-statistics")), "perplexity-bands")
     row = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
-    measured = with_statistics(docs.select(row), model, "row.text").select("row", "row.lang", "statistics.*")
-    return judge(measured, bands).where("kept").select("row.*")
+    measured = with_statistics(docs.select(row), train(docs), "row.text").select("row", "row.lang", "statistics.*")
+    measured = written(measured, "measured-documents")
+    return judge(measured, written(perplexity_bands(measured), "perplexity-bands")).where("kept").select("row.*")

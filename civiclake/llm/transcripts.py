@@ -5,12 +5,18 @@ is the kind of speaker marker it begins with, its length, and whether it asks so
 are counted from transcripts whose roles are known. Viterbi finds the likeliest roles, successive lines
 of one role without a new marker form one message, and messages are rendered in one fixed format.
 
+A name before a colon is a marker, and left out of the message, only if it is a common name of a role or if
+speakers of that name take turns in the transcript. Any other such word, as in "Result: 5" or a link, is text.
+Messages keep their blank lines and indentation inside.
+
 A null or blank transcript has no messages. With nothing to learn from, markers alone decide. Transcripts
 are independent of each other, so repeated rows give repeated results.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -25,32 +31,41 @@ NAMES = {
     "user": {"user", "human", "q", "question", "customer", "client", "me", "prompt"},
     "assistant": {"assistant", "ai", "a", "answer", "bot", "agent", "model", "response"},
 }
-KINDS = ("none", *ROLES, "first other name", "second other name", "further other name")
+KINDS = ("none", *ROLES, "first other name", "second other name", "further other name", "possible name")
+POSSIBLE = KINDS.index("possible name")
 LENGTHS = (40, 120, 400)
 #: Size of each table of what is seen of a line: marker, length, question.
 TABLES = (len(KINDS), len(LENGTHS) + 1, 2)
 MESSAGES = "array<struct<role:string,text:string>>"
+#: One to three words, perhaps in brackets or after a heading's or list's mark, a colon, and what follows.
+MARKER = re.compile(r"[#>*<\[|\- ]{0,6}([^\W\d_][\w'.-]{0,19}(?: [\w'.-]{1,20}){0,2})[>*\]| ]{0,4}:(?!//)[>*]{0,2} ?(.*)", re.DOTALL)
 
 
 def read_lines(text: str) -> tuple[list[str], np.ndarray]:
-    """The lines that hold anything, without markers, and what the model sees of each."""
-    lines, seen, others = [], [], []
-    for line in text.split("\n"):
+    """The lines, markers left out, and what the model sees of each that holds anything: (line, marker, length, question)."""
+    lines = text.split("\n")
+    marks = [MARKER.fullmatch(line) for line in lines]
+    names = [m[1].lower() if m else "" for m in marks]
+    times = Counter(names)
+    role_of = {n: r for r, known in NAMES.items() for n in known}
+    speakers = [n for n in dict.fromkeys(names) if n and n not in role_of and times[n] > 1]
+    # Speakers take turns with others; a label that repeats by itself is no name.
+    alone = len(speakers) + len({role_of[n] for n in times if n in role_of}) < 2
+    seen = []
+    for i, (line, mark, name) in enumerate(zip(lines, marks, names)):
         if not line.strip():
             continue
-        kind, head = 0, line.partition(":")
-        name = head[0].strip(" #>*-[]<|").lower() if head[1] and len(head[0]) <= 30 else ""
-        if name and len(name.split()) <= 3:
-            role = next((r for r, names in NAMES.items() if name in names), None)
-            if role:
-                kind = KINDS.index(role)
-            else:
-                others += [name] if name not in others else []
-                kind = min(4 + others.index(name), len(KINDS) - 1)
-            line = head[2]
-        lines.append(line.strip())
-        seen.append((kind, sum(len(line) > n for n in LENGTHS), int(line.rstrip().endswith("?"))))
-    return lines, np.array(seen, np.int64).reshape(-1, 3)
+        kind = 0
+        if name in role_of:
+            kind = KINDS.index(role_of[name])
+        elif name in speakers and not alone:
+            kind = min(4 + speakers.index(name), POSSIBLE - 1)
+        elif mark:
+            kind = POSSIBLE
+        if 0 < kind < POSSIBLE:
+            lines[i] = line = mark[2]
+        seen.append((i, kind, sum(len(line) > n for n in LENGTHS), int(line.rstrip().endswith("?"))))
+    return lines, np.array(seen, np.int64).reshape(-1, 4)
 
 
 class RoleModel:
@@ -92,37 +107,45 @@ class RoleModel:
 
     def messages(self, text: str) -> list[dict[str, str]]:
         lines, seen = read_lines(text)
-        found: list[dict[str, str]] = []
-        for line, (kind, *_), role in zip(lines, seen, self.roles(seen)):
-            if found and kind == 0 and found[-1]["role"] == ROLES[role]:
-                found[-1]["text"] += "\n" + line
-            else:
-                found.append({"role": ROLES[role], "text": line})
-        return found
+        found: list[tuple[str, int]] = []  # each message's role and first line
+        for (at, kind, *_), role in zip(seen.tolist(), self.roles(seen[:, 1:])):
+            if not found or 0 < kind < POSSIBLE or found[-1][0] != ROLES[role]:
+                found.append((ROLES[role], at))
+        ends = [at for _, at in found[1:]] + [len(lines)]
+        return [{"role": role, "text": "\n".join(lines[at:end]).rstrip()} for (role, at), end in zip(found, ends)]
 
 
-def learn_roles(transcripts: DataFrame) -> RoleModel:
-    """The model counted over rows (transcript, roles), `roles` naming the speaker of each line that holds anything.
+def learn_roles(transcripts: DataFrame, folds: int = 1) -> list[RoleModel]:
+    """Models counted over rows (transcript, roles), `roles` naming the speaker of each line that holds anything.
 
-    Each task sums its own counts; all tables together have under a hundred cells.
+    With several folds, rows also have a number `fold`, and each fold gets a model of all the others. Each task
+    sums its own counts; all tables together have about a hundred cells.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[tuple[str, int, int], int] = {}
+        total: Counter[tuple[int, str, int, int]] = Counter()
         for batch in batches:
-            for text, roles in zip(*(c.to_pylist() for c in batch)):
+            for text, roles, fold in zip(*(c.to_pylist() for c in batch)):
                 path = [ROLES.index(r) if r in ROLES else None for r in roles or []]
                 cells = [("first", 0, path[0])] if path and path[0] is not None else []
-                seen = read_lines(text or "")[1]
+                seen = read_lines(text or "")[1][:, 1:]
                 cells += [("turn" if kind else "stay", a, b) for a, b, kind in zip(path, path[1:], seen[1:, 0])
                           if a is not None and b is not None]
                 cells += [(str(k), r, int(v)) for r, row in zip(path, seen) if r is not None for k, v in enumerate(row)]
-                for cell in cells:
-                    total[cell] = total.get(cell, 0) + 1
-        yield pa.RecordBatch.from_pylist([{"kind": k, "a": a, "b": b, "n": n} for (k, a, b), n in total.items()],
-                                         pa.schema([("kind", pa.string()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
-
-    counted = transcripts.select("transcript", "roles").mapInArrow(count, "kind string, a int, b int, n long")
-    return RoleModel({(r[0], r[1], r[2]): r[3] for r in counted.groupBy("kind", "a", "b").agg(F.sum("n")).collect()})
+                total.update((fold, *cell) for cell in cells)
+        yield pa.RecordBatch.from_pylist([{"fold": f, "kind": k, "a": a, "b": b, "n": n} for (f, k, a, b), n in total.items()],
+                                         pa.schema([("fold", pa.int32()), ("kind", pa.string()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
+
+    fold = F.col("fold").cast("int") if folds > 1 else F.lit(0)
+    counted = transcripts.select("transcript", "roles", fold.alias("fold")).mapInArrow(count, "fold int, kind string, a int, b int, n long")
+    rows = counted.groupBy("fold", "kind", "a", "b").agg(F.sum("n").alias("n")).collect()
+    models = []
+    for own in range(folds):
+        cells: Counter[tuple[str, int, int]] = Counter()
+        for r in rows:
+            if folds == 1 or r["fold"] != own:
+                cells[r["kind"], r["a"], r["b"]] += r["n"]
+        models.append(RoleModel(cells))
+    return models
 
 
 def render(messages: Sequence[dict[str, str]]) -> str:
@@ -130,14 +153,15 @@ def render(messages: Sequence[dict[str, str]]) -> str:
     return "".join(f"<|{m['role']}|>\n{m['text']}\n<|end|>\n" for m in messages)
 
 
-def format_chats(transcripts: DataFrame, model: RoleModel) -> DataFrame:
-    """(conv_id, messages, chat) for every row (conv_id, transcript)."""
-    shared = transcripts.sparkSession.sparkContext.broadcast(model)
+def format_chats(transcripts: DataFrame, models: Sequence[RoleModel]) -> DataFrame:
+    """(conv_id, messages, chat) for every row (conv_id, transcript), each by the model of its `fold` if there are several."""
+    shared = transcripts.sparkSession.sparkContext.broadcast(list(models))
 
     @F.arrow_udf(f"messages {MESSAGES}, chat string")
-    def parse(texts: pa.Array) -> pa.Array:
-        found = [shared.value.messages(t or "") for t in texts.to_pylist()]
+    def parse(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        found = [shared.value[fold].messages(t or "") for t, fold in zip(texts.to_pylist(), folds.to_pylist())]
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         return pa.StructArray.from_arrays([pa.array(found, kind), pa.array(map(render, found), pa.string())], ["messages", "chat"])
 
-    return transcripts.select("conv_id", parse("transcript").alias("parsed")).select("conv_id", "parsed.*")
+    fold = F.col("fold").cast("int") if len(models) > 1 else F.lit(0)
+    return transcripts.select("conv_id", parse("transcript", fold).alias("parsed")).select("conv_id", "parsed.*")

@@ -20,17 +20,18 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def as_bytes(texts: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of each text; a null text is empty."""
-    return [x or b"" for x in texts.cast(pa.large_binary()).to_pylist()]
+def values(column: pa.Array, at_a_time: int = 256) -> Iterator:
+    """A column's values as Python objects, few of which exist at a time."""
+    for at in range(0, len(column), at_a_time):
+        yield from column.slice(at, at_a_time).to_pylist()
+
+
+def as_bytes(texts: pa.Array) -> Iterator[bytes]:
+    """UTF-8 bytes of each text, few of which exist at a time; a null text is empty."""
+    for at in range(0, len(texts), 256):
+        yield from (x or b"" for x in texts.slice(at, 256).cast(pa.large_binary()).to_pylist())
 
 
 def char_count(data: bytes) -> int:
     """Code points of UTF-8 data."""
     return len(data.decode("utf-8", "replace")) if not data.isascii() else len(data)
-
-
-def values(column: pa.Array, at_a_time: int = 256) -> Iterator:
-    """A column's values as Python objects, few of which exist at a time."""
-    for at in range(0, len(column), at_a_time):
-        yield from column.slice(at, at_a_time).to_pylist()
