@@ -34,14 +34,17 @@ def is_blank_line(line: Column) -> Column:
     return line.isNull() | line.rlike(r"(?U)^\s*$")
 
 
-def parse_object(line: Column) -> Column:
-    """The line's JSON object as a VARIANT; null if it is no object or if anything follows the object.
+def with_object(lines: DataFrame, name: str) -> DataFrame:
+    """Adds a line's JSON object as a VARIANT; null if it is no object or if anything follows the object.
 
-    The parser stops after the first value, so the line is parsed as the first of two elements of an array.
+    The parser stops after the first value, so the line is parsed as the first of two elements of an array,
+    in a column of its own, or else each use of it would parse the line again.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+    pair = F.col("_pair")
     alone = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(alone & line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$"), F.variant_get(pair, "$[0]", "variant"))
+    braced = F.col("line").rlike(r"^\s*\{") & F.col("line").rlike(r"\}\s*$")
+    parsed = lines.withColumn("_pair", F.when(braced, F.try_parse_json(F.concat(F.lit("["), "line", F.lit(",0]")))))
+    return parsed.withColumn(name, F.when(alone, F.variant_get(pair, "$[0]", "variant"))).drop("_pair")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     keep = [c for c in ["file_name", "line_no", "load_day"] if c in lines.columns]
     v = F.col("_v")
-    parsed = lines.filter(~is_blank_line(F.col("line"))).select(*keep, "line", parse_object(F.col("line")).alias("_v"))
+    parsed = with_object(lines.filter(~is_blank_line(F.col("line"))).select(*keep, "line"), "_v")
     fields = parsed.select(
         *keep, "line",
         v.isNotNull().alias("_is_object"),

@@ -96,9 +96,10 @@ def sla_clock(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def sla_snapshot(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
-    """Per ticket, the service clock against its legal target: IN_TIME or LATE."""
+    """Per ticket, the service clock against its legal target: IN_TIME or LATE. Each run's snapshot is stored beside the others."""
     lake = Lake.of(spark, base)
-    return LC.sla_snapshot(lake.tickets(), lake.status_events(), sla_clock(spark, base, as_of), as_of, run_id)
+    return lake._layer("sla_snapshot", lambda: LC.sla_snapshot(
+        lake.tickets(), lake.status_events(), sla_clock(spark, base, as_of), as_of, run_id), as_of, run_id)
 
 
 def sla_status_daily(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

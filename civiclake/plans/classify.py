@@ -34,7 +34,8 @@ def classify_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """Daily count and mean score of rule predictions by type, priority and run."""
-    return C.classification_metrics(classify_rules(spark, base), Lake.of(spark, base).tickets(), run_id)
+    lake = Lake.of(spark, base)
+    return lake._layer("classification_metrics", lambda: C.classification_metrics(classify_rules(spark, base), lake.tickets(), run_id), run_id)
 
 
 def _labels(lake: Lake) -> DataFrame:
@@ -126,14 +127,15 @@ def classify_embeddings(spark: SparkSession, base: str, model_dir: str | None =
 
 
 def bronze_email(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
-    """The email feed flattened to bronze rows with normalised sender, UTC times and counts."""
-    return EM.bronze_email(Lake.of(spark, base).table("raw_emails"), run_id)
+    """The email feed flattened to bronze rows with normalised sender, UTC times and counts, stored by day of receipt."""
+    lake = Lake.of(spark, base)
+    return lake._layer("bronze_email", lambda: EM.bronze_email(lake.table("raw_emails"), run_id), run_id, partition_by=("day",))
 
 
 def email_places(spark: SparkSession, base: str) -> DataFrame:
     """The municipalities that each email names in its subject or body, with their city codes."""
     lake = Lake.of(spark, base)
-    return lake._layer("email_places", lambda: EM.email_places(EM.bronze_email(lake.table("raw_emails"), lake.run_id), lake.dim_geo()))
+    return lake._layer("email_places", lambda: EM.email_places(bronze_email(spark, base), lake.dim_geo()))
 
 
 def silver_email(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, inference_timestamp=DEFAULT_INGESTED_AT) -> DataFrame:
@@ -145,7 +147,7 @@ def silver_email(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, i
 
 def email_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Daily email totals per tenant by type, with priority averages and ratios."""
-    return EM.email_daily_kpis(silver_email(spark, base))
+    return Lake.of(spark, base)._layer("gold_daily_kpis", lambda: EM.email_daily_kpis(silver_email(spark, base)))
 
 
 def email_priority_distribution(spark: SparkSession, base: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake import storage
 from civiclake.operators import geo as GEO
 from civiclake.operators import serving as SV
 from civiclake.plans.layers import DEFAULT_AS_OF, Lake
@@ -121,8 +122,10 @@ def latest_kpi_rows(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 
 
 def build_dim_geo(spark: SparkSession, base: str) -> DataFrame:
-    """The geography dimension built from the municipality list."""
-    return _lake(spark, base).dim_geo()
+    """The geography dimension built from the municipality list; also exported as CSV."""
+    lake = _lake(spark, base)
+    storage.export_csv(lake.dim_geo(), lake.folder("dim_geo_csv"))
+    return lake.dim_geo()
 
 
 def consolidate_city_weights(spark: SparkSession, base: str) -> DataFrame:

@@ -64,13 +64,17 @@ class Lake:
             table = table.filter(F.col("load_day") <= F.lit(self.landed_until))
         return table
 
-    def _layer(self, name: str, build, *parameters) -> DataFrame:
+    def folder(self, name: str, *parameters) -> str:
+        """Where a layer is stored."""
         if parameters:
             name = f"{name}-{storage.token(*map(str, parameters))}"
-        if name not in self._tables:
-            folder = storage.scratch_folder(self.spark, "layers", self._key, name)
-            self._tables[name] = storage.materialize(build(), folder)
-        return self._tables[name]
+        return storage.scratch_folder(self.spark, "layers", self._key, name)
+
+    def _layer(self, name: str, build, *parameters, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        folder = self.folder(name, *parameters)
+        if folder not in self._tables:
+            self._tables[folder] = storage.materialize(build(), folder, *partition_by)
+        return self._tables[folder]
 
     # bronze
     def parsed(self) -> DataFrame:
@@ -114,7 +118,7 @@ class Lake:
         )
 
     def attachments(self) -> DataFrame:
-        return S.silver_attachments(self.events())
+        return self._layer("attachments", lambda: S.silver_attachments(self.events()))
 
     # gold
     def volume_daily(self) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Every dataset of a run is written to its own `run_id=` folder with overwrite, so a
 rerun of the same run id after a stop rewrites the same rows instead of adding
-duplicates. Serving tables are merged into a new `snapshot=<run_id>` folder (never the
-folder being read), and the ledger row is written last: the current serving snapshot
-is the one of the latest SUCCESS ledger row, so a failed or half-finished run leaves
-the previous snapshot current.
+duplicates. Serving tables are merged into a new `snapshot=` folder of each attempt (never the
+folder being read), and the ledger row is written last. The ledger keeps a row for every
+attempt and none is ever replaced: the current serving snapshot is that of the latest
+successful attempt, so a failed, stopped or half-finished run leaves it current, also when
+it repeats the very run that published it.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ from civiclake.operators import merge as M
 from civiclake.operators import quality as QA
 from civiclake.operators.gold import GRAINS as GOLD_GRAINS
 from civiclake.functions.time import utc_day
-from civiclake.plans import batches, classify
-from civiclake.plans.layers import DEFAULT_AS_OF, DEFAULT_RUN_ID, Lake
+from civiclake.plans.layers import DEFAULT_RUN_ID, Lake
 
 LEDGER_SCHEMA = (
     "run_id string, status string, seed bigint, executed_by string, started_at timestamp, min_day date, max_day date, "
@@ -79,30 +79,37 @@ def ledger_row(lake: Lake, run_id: str, seed: int, executed_by: str, status: str
     )
 
 
+def run_attempts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The ledger as stored: a row for every attempt of every run; None before the first."""
+    return storage.read_or_none(spark, os.path.join(root, "ledger"), LEDGER_SCHEMA)
+
+
 def record_run(root: str, row: DataFrame) -> DataFrame:
-    """Upsert the run's ledger row; a repeat keeps the first seed and started_at."""
-    spark = row.sparkSession
-    values = row.first().asDict()
-    run_id = values["run_id"]
-    path = os.path.join(root, "ledger", f"run_id={run_id}")
-    old = storage.read_or_none(spark, path)
-    if old is not None:
-        first = old.select("seed", "started_at").first()
-        if first is not None:
-            values["seed"], values["started_at"] = first["seed"], first["started_at"]
-    # One ledger row, rebuilt from its values so the old folder is not read while replaced.
-    spark.createDataFrame([values], LEDGER_SCHEMA).drop("run_id").write.mode("overwrite").parquet(path)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(root, "ledger")).filter(F.col("run_id") == run_id)
-
-
-def current_snapshot(spark: SparkSession, root: str, exclude: str | None = None) -> str | None:
-    """Folder name of the serving snapshot in force: that of the latest SUCCESS ledger row."""
-    ledger = storage.read_or_none(spark, os.path.join(root, "ledger"), LEDGER_SCHEMA)
-    if ledger is None:
+    """Add an attempt to the ledger and return its run's row: the latest attempt's, with the first one's seed and start."""
+    spark, values = row.sparkSession, row.first().asDict()
+    spark.createDataFrame([values], LEDGER_SCHEMA).write.mode("append").partitionBy("run_id").parquet(os.path.join(root, "ledger"))
+    return ledger(spark, root).filter(F.col("run_id") == values["run_id"])
+
+
+def ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each run."""
+    kept = ["seed", "started_at"]
+    names = [c for c in LEDGER_SCHEMA.replace(",", "").split()[::2] if c != "run_id"]
+    runs = run_attempts(spark, root).groupBy("run_id").agg(
+        F.max_by(F.struct(*names), "recorded_at").alias("last"), F.min_by(F.struct(*kept), "recorded_at").alias("first"))
+    return runs.select("run_id", *[F.col(f"{'first' if c in kept else 'last'}.{c}") for c in names])
+
+
+def current_snapshot(spark: SparkSession, root: str, exclude: str | None = None, only: str | None = None) -> str | None:
+    """Folder name of the serving snapshot in force: that of the latest successful attempt, of one run or without one if asked."""
+    attempts = run_attempts(spark, root)
+    if attempts is None:
         return None
-    ok = ledger.filter(F.col("status") == "SUCCESS")
+    ok = attempts.filter((F.col("status") == "SUCCESS") & F.col("snapshot").isNotNull())
     if exclude is not None:
         ok = ok.filter(F.col("run_id") != exclude)
+    if only is not None:
+        ok = ok.filter(F.col("run_id") == only)
     last = ok.orderBy(F.col("recorded_at").desc(), F.col("run_id").desc()).select("snapshot").first()
     return last["snapshot"] if last else None
 
@@ -160,12 +167,12 @@ def publish_serving(lake: Lake, root: str, run_id: str, snapshot: str, updated_t
 
 DATASET_NAMES = [
     "raw_to_bronze", "rejects", "dedup_bronze_events", "bronze_to_silver", "silver_messages", "silver_status_events",
-    "silver_preclassification", "silver_attachments", "classification_metrics", "sla_snapshot", *GOLD_GRAINS, "build_dim_geo",
+    "silver_preclassification", *GOLD_GRAINS, "build_dim_geo",
 ]
 
 
-def run_datasets(lake: Lake, as_of) -> dict[str, DataFrame]:
-    """Every table one run writes, by name."""
+def run_datasets(lake: Lake) -> dict[str, DataFrame]:
+    """Every table one run writes before it publishes, by name."""
     tickets = lake.tickets().withColumn("month", F.date_format(utc_day("created_at"), "yyyy-MM"))
     return {
         "raw_to_bronze": lake.bronze(),
@@ -175,17 +182,22 @@ def run_datasets(lake: Lake, as_of) -> dict[str, DataFrame]:
         "silver_messages": lake.messages(),
         "silver_status_events": lake.status_events(),
         "silver_preclassification": lake.preclassification(),
-        "silver_attachments": lake.attachments(),
-        "classification_metrics": classify.classification_metrics(lake.spark, lake.base, lake.run_id),
-        "sla_snapshot": batches.sla_snapshot(lake.spark, lake.base, as_of, lake.run_id),
         **lake.gold(),
         "build_dim_geo": lake.dim_geo(),
     }
 
 
-def etl_run(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, as_of=DEFAULT_AS_OF, root: str | None = None,
+def in_order(df: DataFrame, grain: list[str]) -> DataFrame:
+    """Rows sorted by their grain across all files, each file holding a range of it."""
+    return df.repartitionByRange(*grain).sortWithinPartitions(*grain)
+
+
+def etl_run(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, root: str | None = None,
             seed: int = 42, executed_by: str = "civiclake") -> DataFrame:
-    """Run the whole flow for `run_id` into `root`; returns (dataset, rows_written, run_id)."""
+    """Run the whole flow for `run_id` into `root`; returns (dataset, rows_written, run_id, path).
+
+    Gold tables are stored in the order of their grain, so that a filter on days skips most files.
+    """
     root = root or storage.new_run_folder(spark, "etl")
     lake = Lake.of(spark, base, run_id)
     started = dt.datetime.now(dt.timezone.utc)
@@ -194,20 +206,18 @@ def etl_run(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, as_of=
         raw_root = os.path.join(root, "raw")
         landed = land_raw(lake.table("event_lines"), raw_root, run_id, resume=True)
         written.append(("land_raw_batches", landed.count()))
-        for name, df in run_datasets(lake, as_of).items():
+        for name, df in run_datasets(lake).items():
             path = os.path.join(root, "tables", name, f"run_id={run_id}")
-            writer = df.write.mode("overwrite")
+            writer = (in_order(df, GOLD_GRAINS[name]) if name in GOLD_GRAINS else df).write.mode("overwrite")
             if name == "bronze_to_silver":
                 writer = writer.partitionBy("month")
             writer.parquet(path)
             written.append((name, spark.read.parquet(path).count()))
-        lake.dim_geo().coalesce(1).write.mode("overwrite").option("header", True).csv(
-            os.path.join(root, "exports", "dim_geo", f"run_id={run_id}"))
+        storage.export_csv(lake.dim_geo(), os.path.join(root, "exports", "dim_geo", f"run_id={run_id}"))
         snapshot = new_snapshot(run_id)
         for name, df in publish_serving(lake, root, run_id, snapshot).items():
             written.append((f"serving_{name}", df.count()))
         record_run(root, ledger_row(lake, run_id, seed, executed_by, "SUCCESS", started, snapshot))
-        written.append(("run_ledger", 1))
     except Exception:
         record_run(root, failed_row(spark, run_id, seed, executed_by, started))
         raise
@@ -226,9 +236,7 @@ def stored_run(spark: SparkSession, root: str, run_id: str) -> dict[str, tuple[s
     for name in DATASET_NAMES:
         path = os.path.join(root, "tables", name, f"run_id={run_id}")
         out[name] = (path, spark.read.parquet(path))
-    ledger = os.path.join(root, "ledger", f"run_id={run_id}")
-    out["run_ledger"] = (ledger, spark.read.parquet(ledger))
-    snapshot = out["run_ledger"][1].select("snapshot").first()["snapshot"]
+    snapshot = current_snapshot(spark, root, only=run_id)
     for name in SERVING_TABLES:
         path = os.path.join(root, "serving", name, f"snapshot={snapshot}")
         out[f"serving_{name}"] = (path, spark.read.parquet(path))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake import storage
+from civiclake import evolution, storage
 from civiclake.functions.text import strip_unicode
 from civiclake.operators import quality as QA
+from civiclake.operators.drift import intake_drift
 from civiclake.plans import pipeline as PL
 from civiclake.plans.layers import DEFAULT_AS_OF, DEFAULT_RUN_ID, Lake
 
@@ -87,10 +90,19 @@ def run_ledger(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID, see
     """The run's ledger row, recorded in a fresh ledger folder."""
     root = storage.new_run_folder(spark, "ledger")
     lake = Lake.of(spark, base, run_id)
-    return PL.record_run(root, PL.ledger_row(lake, run_id, seed, executed_by, "SUCCESS", DEFAULT_AS_OF)).drop(
-        "recorded_at"
-    ).select("run_id", "status", "seed", "executed_by", "started_at", "min_day", "max_day", "bronze_rows",
-             "reject_rows", "tickets")
+    return record(lake, root, run_id, seed, executed_by).select(
+        "run_id", "status", "seed", "executed_by", "started_at", "min_day", "max_day", "bronze_rows", "reject_rows", "tickets")
+
+
+def record(lake: Lake, root: str, run_id: str, seed: int, executed_by: str) -> DataFrame:
+    """Run every stage and record the outcome: SUCCESS with its counts, or FAILED when a stage raises an error."""
+    started = dt.datetime.now(dt.timezone.utc)
+    try:
+        PL.run_datasets(lake)  # stores each layer
+        row = PL.ledger_row(lake, run_id, seed, executed_by, "SUCCESS", started)
+    except Exception:
+        row = PL.failed_row(lake.spark, run_id, seed, executed_by, started)
+    return PL.record_run(root, row)
 
 
 def run_manifest(spark: SparkSession, base: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
@@ -107,27 +119,28 @@ def compare_runs(spark: SparkSession, base: str) -> DataFrame:
     return PL.compare_run_roots(spark, a, "run-a", b, "run-b")
 
 
-def align_table_schema(spark: SparkSession, base: str) -> DataFrame:
-    """Bring a stored serving table to the current schema: missing columns are added as nulls.
+def align_table_schema(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The ticket table as an earlier release stored it, read with the current columns.
 
-    The stored table here is the silver ticket table as an older release wrote it (without
-    region); aligning adds the column and leaves every stored value unchanged.
+    The stored set holds that table alone. Aligning it adds the other serving tables, empty, and records the
+    current columns beside the data, whose files stay as they are.
     """
     lake = Lake.of(spark, base)
-    stored = lake.tickets().drop("region")
-    return align_schema(stored, lake.tickets().schema)
-
-
-def align_schema(stored: DataFrame, schema) -> DataFrame:
-    """Add the columns of `schema` missing from `stored` (as nulls), in schema order; data untouched."""
-    have = set(stored.columns)
-    cols = [F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-    extra = [F.col(c) for c in stored.columns if c not in {f.name for f in schema.fields}]
-    return stored.select(*cols, *extra)
+    root = root or storage.new_run_folder(spark, "stored_serving")
+    storage.materialize(lake.table("stored_tickets"), os.path.join(root, "tickets"))
+    tickets = {"tickets": _serving_tickets(lake).withColumn("updated_ts", F.lit(None).cast("timestamp"))}
+    children = {"messages": lake.messages(), "status_events": lake.status_events(), "preclassification": lake.preclassification()}
+    current = {name: table.schema for name, table in {**tickets, **children, **lake.gold()}.items()}
+    evolution.align(spark, root, current)
+    return evolution.read_aligned(spark, root, "tickets")
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per-layer checks with PASS / FAIL / WARN, the measured value and its threshold."""
+    """Per-layer checks with PASS / FAIL / WARN, the measured value and its threshold.
+
+    Besides broken and missing values they watch for days with far more or fewer tickets than usual, and for
+    a changed mix of ticket types.
+    """
     lake = Lake.of(spark, base)
     parsed, tickets = lake.parsed(), lake.tickets()
     dim_codes = lake.dim_geo().select("dane_city_code").distinct()
@@ -144,6 +157,8 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
         (F.count("_hit") / F.count(F.lit(1))).alias("v"))
     valid_type = share(tickets, F.col("pqrs_type").isin("P", "Q", "R", "S"))
     unique_tickets = tickets.agg((F.count(F.lit(1)) - F.count_distinct("ticket_id")).cast("double").alias("v"))
+    # Drift is judged on the last week of the calendar, one odd day in it is a warning.
+    drift = intake_drift(lake.volume_national_daily()).orderBy(F.col("day").desc()).limit(7)
     recon = reconcile_gold_silver(spark, base).agg(F.count_if(~F.col("all_match")).cast("double").alias("v"))
     specs = [
         ("bronze", "reject_share", bronze_m, 0.05, "le", 0.01),
@@ -154,6 +169,8 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
         ("silver", "geo_coverage", coverage, 0.95, "ge", None),
         ("silver", "known_type_share", valid_type, 0.99, "ge", None),
         ("gold", "volume_reconciles", recon, 0.0, "le", None),
+        ("gold", "days_out_of_usual_volume", drift.agg(F.count_if("volume_alert").alias("v")), 1.0, "le", 0.0),
+        ("gold", "days_with_shifted_types", drift.agg(F.count_if("mix_alert").alias("v")), 1.0, "le", 0.0),
     ]
     parts = []
     for layer, name, metric, threshold, op, warn in specs:

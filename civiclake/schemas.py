@@ -41,6 +41,11 @@ CITY_WEIGHTS = struct(
 )
 MUNICIPAL_POPULATION = struct(("dane_city_code", S), ("year", I), ("population", L))
 
+STORED_TICKETS = struct(
+    ("ticket_id", S), ("external_id", S), ("source_channel", S), ("pqrs_type", S), ("priority", S), ("current_status", S), ("region", S),
+    ("desk", S), ("created_at", TS), ("radicated_at", TS), ("sla_due_at", TS), ("closed_at", TS), ("run_id", S), ("updated_ts", TS),
+)
+
 INPUT_TABLES = {
     "event_lines": EVENT_LINES,
     "raw_emails": RAW_EMAILS,
@@ -50,6 +55,7 @@ INPUT_TABLES = {
     "municipalities": MUNICIPALITIES,
     "city_weights": CITY_WEIGHTS,
     "municipal_population": MUNICIPAL_POPULATION,
+    "stored_tickets": STORED_TICKETS,
 }
 
 BRONZE_COLUMNS = ["event_id", "ticket_id", "event_type", "ts", "source_channel", "data", "run_id", "ingested_at"]

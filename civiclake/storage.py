@@ -40,13 +40,16 @@ def token(*parts: str) -> str:
 
 
 def files_version(spark: SparkSession, folder: str) -> str:
-    """A token of the names, sizes and modification times of all files under a folder."""
+    """A token of each table under a folder: when it last changed, its number of files and their total size.
+
+    The file system sums a table up itself, so this costs two calls a table however many files it has.
+    """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = []
-    while files.hasNext():
-        f = files.next()
-        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    for table in system.listStatus(path):
+        whole = system.getContentSummary(table.getPath())
+        found.append(f"{table.getPath()} {table.getModificationTime()} {whole.getFileCount()} {whole.getLength()}")
     return token(*sorted(found))
 
 
@@ -60,7 +63,14 @@ def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> D
         raise
 
 
-def materialize(df: DataFrame, folder: str) -> DataFrame:
-    """Write `df` to `folder` and read it back."""
-    df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+def materialize(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Write `df` to `folder`, in folders by some columns if asked, and read it back."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    if not partition_by:
+        return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
+def export_csv(df: DataFrame, folder: str) -> None:
+    """A small table as one CSV file with a header row."""
+    df.coalesce(1).write.mode("overwrite").option("header", True).csv(folder)

@@ -68,3 +68,32 @@ def test_quality_report_catches_planted_faults(spark):
     assert report["geo_coverage"]["status"] == "FAIL" and report["geo_coverage"]["value"] == 0.5
     assert report["tickets_unique"]["status"] == "PASS"
     assert report["volume_reconciles"]["status"] == "PASS"
+
+
+def test_drift_checks_catch_a_drop_and_a_shift(spark):
+    """Ten weeks of steady intake; in the last one most tickets are missing, or all are of one type."""
+    import datetime as dt
+
+    from civiclake.operators.drift import intake_drift
+
+    def last_week(p: int, q: int):
+        start, rows = dt.date(2025, 9, 1), []
+        for i in range(70):
+            counts = (p, q) if i >= 63 else (60 + i % 3, 40)
+            rows += [(start + dt.timedelta(i), t, "email", n) for t, n in zip("PQ", counts)]
+        days = intake_drift(spark.createDataFrame(rows, "day date, pqrs_type string, channel string, tickets_count long")).collect()
+        return [(r["volume_alert"], r["mix_alert"]) for r in sorted(days)]
+
+    assert not any(a or b for a, b in last_week(60, 40))
+    assert [a for a, _ in last_week(6, 4)[-7:]] == [True] * 7
+    shifted = last_week(100, 0)
+    assert shifted[-1] == (False, True) and not any(b for _, b in shifted[:63])
+
+
+def test_lines_are_parsed_once(spark):
+    from civiclake.operators import bronze as B
+
+    lines = spark.createDataFrame([("f", 1, None, "{}")], "file_name string, line_no long, load_day date, line string")
+    for job in (B.parse_lines, QA.validate_raw_contract):
+        plan = job(lines)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") + plan.count("try_parse_json") == 1

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from civiclake.operators import bronze as B
 from civiclake.operators import quality as QA
 from civiclake.operators import serving as SV
-from civiclake.plans import batches, classify, core, dashboard
+from civiclake.plans import analytics, batches, classify, core, dashboard
 from civiclake.plans import pipeline as PL
-from civiclake.plans.layers import Lake
+from civiclake.plans.layers import DEFAULT_AS_OF, DEFAULT_RUN_ID, Lake
 from civiclake.streaming import ingest as ST
 from tests.helpers import line, lines_df
 
@@ -49,7 +49,7 @@ def test_stopped_landing_is_completed_and_run_id_kept(spark, data_dir):
     PL.land_raw(lines.limit(50), os.path.join(root, "raw"), "0007")
     done = {r["dataset"]: r["rows_written"] for r in PL.etl_run(spark, base, "0007", root=root).collect()}
     assert done["land_raw_batches"] == lines.count()
-    assert done["silver_attachments"] and done["sla_snapshot"] and done["classification_metrics"]
+    assert len(done) == 29 and not {"run_ledger", "silver_attachments"} & set(done)
     stored = PL.stored_run(spark, root, "0007")
     assert stored["land_raw_batches"][1].select("run_id").first()[0] == "0007"
     assert spark.read.option("header", True).csv(os.path.join(root, "exports", "dim_geo")).count() == done["build_dim_geo"]
@@ -58,6 +58,28 @@ def test_stopped_landing_is_completed_and_run_id_kept(spark, data_dir):
     PL.etl_run(spark, base, "0007", root=root)
     assert {r["dataset"]: r["checksum"] for r in PL.run_manifest(spark, root, "0007").collect()} == first
     assert PL.current_snapshot(spark, root) != before
+    gold = PL.stored_run(spark, root, "0007")["kpi_volume_daily"][1]
+    grain = ["day", "channel", "pqrs_type"]
+    files = gold.groupBy(F.input_file_name().alias("file")).agg(F.min(F.struct(*grain)).alias("lo"), F.max(F.struct(*grain)).alias("hi")).orderBy("lo").collect()
+    assert all(a["hi"] < b["lo"] for a, b in zip(files, files[1:]))
+
+
+def test_failed_rerun_keeps_the_published_snapshot(spark, data_dir, monkeypatch):
+    base, root = os.path.join(data_dir, "sf0.001"), _scratch()
+    PL.etl_run(spark, base, "0008", root=root)
+    published = PL.current_snapshot(spark, root)
+    seed, started = PL.ledger(spark, root).select("seed", "started_at").first()
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(PL, "publish_serving", fail)
+    with pytest.raises(RuntimeError):
+        PL.etl_run(spark, base, "0008", root=root, seed=7)
+    assert PL.current_snapshot(spark, root) == published
+    row = PL.ledger(spark, root).first()
+    assert (row["status"], row["seed"], row["started_at"]) == ("FAILED", seed, started)
+    assert PL.run_attempts(spark, root).count() == 2
 
 
 def test_failed_run_is_recorded(spark, data_dir, monkeypatch):
@@ -68,8 +90,25 @@ def test_failed_run_is_recorded(spark, data_dir, monkeypatch):
     monkeypatch.setattr(PL, "run_datasets", fail)
     with pytest.raises(RuntimeError):
         PL.etl_run(spark, os.path.join(data_dir, "sf0.001"), "bad", root=root)
-    ledger = spark.read.parquet(os.path.join(root, "ledger"))
-    assert [(r["run_id"], r["status"]) for r in ledger.collect()] == [("bad", "FAILED")]
+    assert [(r["run_id"], r["status"]) for r in PL.ledger(spark, root).collect()] == [("bad", "FAILED")]
+
+
+def test_named_jobs_store_what_they_return(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    lake, at, run = Lake.of(spark, base), DEFAULT_AS_OF, DEFAULT_RUN_ID
+    stored = {
+        lake.folder("attachments"): core.silver_attachments, lake.folder("classification_metrics", run): classify.classification_metrics,
+        lake.folder("sla_snapshot", at, run): batches.sla_snapshot, lake.folder("bronze_email", run): classify.bronze_email,
+        lake.folder("gold_daily_kpis"): classify.email_daily_kpis, lake.folder("ticket_history"): analytics.ticket_history,
+    }
+    for folder, job in stored.items():
+        rows = job(spark, base)
+        assert spark.read.schema(rows.schema).parquet(folder).count() == rows.count() > 0
+    assert "day" in [r[0].split("=")[0] for r in spark.read.parquet(lake.folder("bronze_email", run)).select(
+        F.element_at(F.split(F.input_file_name(), "/"), -2)).distinct().collect()]
+    geography = dashboard.build_dim_geo(spark, base)
+    exported = spark.read.option("header", True).csv(lake.folder("dim_geo_csv"))
+    assert exported.columns == geography.columns and exported.count() == geography.count()
 
 
 def test_checksum_sees_a_value_move_to_a_null_column(spark):

@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from civiclake.plans import pipeline as PL
@@ -70,3 +71,39 @@ def test_stream_volume_matches_batch(spark):
     merged = M.replay_ticket_upserts(M.batch_events(B.valid_events(B.parse_lines(lines))))
     want = G.kpi_volume_daily(merged, "x").drop("run_id")
     assert sorted(live.collect()) == sorted(want.collect())
+
+
+def test_stop_between_ticket_and_volume_write_counts_no_ticket_twice(spark, monkeypatch):
+    """Ticket t1 moves from one day to another in a micro-batch that is stopped before its last write and replayed."""
+    second = line("e9", "t1", "TICKET_CREATED", "2026-01-09T10:00:00Z", {"source_channel": "email", "pqrs_type": "P"})
+    lines = lines_df(spark, [("2026-01-05", "a.jsonl", 1, line("e1", "t1", "TICKET_CREATED", "2026-01-05T10:00:00Z", {"source_channel": "email"})),
+                             ("2026-01-09", "b.jsonl", 1, second)])
+    # The first write of a ticket keeps its day, so the earlier line lands in the later micro-batch.
+    batches = [lines.filter(F.col("file_name") == name).select("file_name", "line_no", "line", F.lit("mixed").alias("source"),
+                                                              F.col("load_day").alias("day"), F.lit("r").alias("run_id")) for name in ("b.jsonl", "a.jsonl")]
+    out = os.path.join(_scratch(), "out")
+    volume = lambda: {str(r["day"]): r["tickets_count"] for r in spark.read.parquet(os.path.join(out, "volume")).filter("tickets_count > 0").collect()}
+    ST.refresh_batch(batches[0], 0, out)
+    assert volume() == {"2026-01-09": 1}
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ST.G, "kpi_volume_daily", fail)
+        with pytest.raises(RuntimeError):
+            ST.refresh_batch(batches[1], 1, out)
+    ST.refresh_batch(batches[1], 1, out)
+    assert volume() == {"2026-01-05": 1}
+
+
+def test_seen_ids_are_read_by_bucket(spark):
+    out = os.path.join(_scratch(), "out")
+    rows = [("2026-01-05", "a.jsonl", i, line(f"e{i}", "t", "MESSAGE_ADDED", "2026-01-05T10:00:00Z", {"text": "x"})) for i in range(300)]
+    batch = lines_df(spark, rows).select("file_name", "line_no", "line", F.lit("mixed").alias("source"), F.col("load_day").alias("day"), F.lit("r").alias("run_id"))
+    ST.ingest_batch(batch, 0, out)
+    seen = ST.seen_before(spark, out, spark.createDataFrame([("e7",), ("new",)], "event_id string"), 1)
+    assert [r["event_id"] for r in seen.collect()] == ["e7"]
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert ST.ingest_batch(batch.limit(20), 1, out).count() == 0
