@@ -14,6 +14,8 @@ alike. An empty table trains nothing and gives an empty result.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +24,14 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 #: Characters of private use that mark matches while they are located; a text's own are read as OTHER.
 OPEN, CLOSE, OTHER = "\ue000", "\ue001", "\ue002"
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+#: Matches of a text that are gathered together.
+BLOCK = 512
 # The look-behinds only skip starts inside a run that failed as a whole, and `++` never gives back what
 # cannot help, so no text takes more than a few passes.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"[0-9](?:[ -]?[0-9]){11,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
@@ -45,20 +49,30 @@ LABELERS = {
 PRIOR_HIT, PRIOR_FALSE, PRIOR_SHARE = 0.7, 0.1, 0.5
 
 
-def _matches(text: Column, pattern: str, possible: Column) -> Column:
-    """Array of (start, found) for the leftmost matches of a pattern that do not overlap."""
+def _matches(text: Column, pattern: str, possible: Column, counts: Callable[[Column], Column]) -> Column:
+    """Array of (start, found) for the leftmost matches of a pattern that do not overlap and count.
+
+    Matches are gathered in blocks and the blocks joined, as each append copies its array.
+    """
     plain = F.translate(text, OPEN + CLOSE, OTHER + OTHER)
     pieces = F.split(F.regexp_replace(plain, pattern, f"{OPEN}$0{CLOSE}"), OPEN)
     empty = F.array().cast("array<struct<start:int,found:string>>")
 
     def step(state: Column, piece: Column) -> Column:
         found = F.substring_index(piece, CLOSE, 1)
-        return F.struct(
-            (state["at"] + F.length(piece) - 1).cast("int").alias("at"),
-            F.array_append(state["found"], F.struct(state["at"].alias("start"), found.alias("found"))).alias("found"))
+        kept = F.array_append(state["found"], F.struct(state["at"].alias("start"), found.alias("found")))
+        return F.struct((state["at"] + F.length(piece) - 1).cast("int").alias("at"),
+                        F.when(counts(found), kept).otherwise(state["found"]).alias("found"))
+
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda m: F.struct((m["start"] + state["at"]).cast("int").alias("start"), m["found"].alias("found")))
+        return F.struct((state["at"] + block["at"]).cast("int").alias("at"),
+                        F.when(F.size(moved) > 0, F.array_append(state["blocks"], moved)).otherwise(state["blocks"]).alias("blocks"))
 
-    first = F.struct(F.length(pieces[0]).cast("int").alias("at"), empty.alias("found"))
-    return F.when(possible, F.aggregate(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), first, step, lambda s: s["found"])).otherwise(empty)
+    starts = F.when(F.size(pieces) > 1, F.sequence(F.lit(2), F.size(pieces), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+    blocks = F.transform(starts, lambda i: F.aggregate(F.slice(pieces, i, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), empty.alias("found")), step))
+    first = F.struct(F.length(pieces[0]).cast("int").alias("at"), F.array().cast("array<array<struct<start:int,found:string>>>").alias("blocks"))
+    return F.when(possible, F.aggregate(blocks, first, join, lambda s: F.flatten(s["blocks"]))).otherwise(empty)
 
 
 def _is_valid(kind: str, found: Column) -> Column:
@@ -78,12 +92,11 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
     has_digit = text.rlike("[0-9]")
     possible = {"email": F.contains(text, F.lit("@")), "ip": has_digit, "card": has_digit, "phone": F.contains(text, F.lit("+"))}
     for kind, pattern in PATTERNS.items():
-        docs = docs.withColumn(f"_{kind}", _matches(text, pattern, possible[kind]))
-    docs = docs.withColumn("_secret", _matches(text, CANDIDATE, has_digit))
+        docs = docs.withColumn(f"_{kind}", _matches(text, pattern, possible[kind], partial(_is_valid, kind)))
+    docs = docs.withColumn("_secret", _matches(text, CANDIDATE, has_digit, lambda found: F.lit(True)))
 
     def spans(kind: str) -> Column:
-        valid = F.filter(f"_{kind}", lambda m: _is_valid(kind, m["found"]))
-        return F.transform(valid, lambda m: F.struct(
+        return F.transform(f"_{kind}", lambda m: F.struct(
             m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
             (m["start"] + F.length(m["found"])).cast("int").alias("end"))).cast(SPAN)
 
@@ -162,12 +175,15 @@ def mask(docs: DataFrame) -> DataFrame:
     text = F.col("text")
 
     def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        new = F.struct(F.concat(state["done"], before, F.element_at(names, span["kind"] + 1)).alias("done"), span["end"].alias("at"))
-        return F.when(span["start"] >= state["at"], new).otherwise(state.withField("at", F.greatest(state["at"], span["end"])))
-
-    masked = F.aggregate("spans", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), step,
-                         lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+        """Spans that begin after all before them have ended, with the end of all that overlap them."""
+        begins = F.array_append(state["apart"], F.struct(state["end"].alias("after"), span["start"].alias("start"), span["kind"].alias("kind")))
+        return F.struct(F.greatest(state["end"], span["end"]).alias("end"),
+                        F.when(span["start"] >= state["end"], begins).otherwise(state["apart"]).alias("apart"))
+
+    apart = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<after:int,start:int,kind:int>>").alias("apart"))
+    replace = lambda s: F.concat(F.substring(text, s["after"] + 1, s["start"] - s["after"]), F.element_at(names, s["kind"] + 1))
+    masked = F.aggregate("spans", apart, step, lambda s: F.concat(
+        F.array_join(F.transform(s["apart"], replace), ""), F.substring(text, s["end"] + 1, F.length(text))))
     columns = docs.columns
     found = find_spans(docs.select(F.struct(*[docs[f"`{c}`"] for c in columns]).alias("row"), "text"))
     masked = F.when(F.size("spans") > 0, masked).otherwise(text)

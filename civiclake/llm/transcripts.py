@@ -38,7 +38,15 @@ LENGTHS = (40, 120, 400)
 TABLES = (len(KINDS), len(LENGTHS) + 1, 2)
 MESSAGES = "array<struct<role:string,text:string>>"
 #: One to three words, perhaps in brackets or after a heading's or list's mark, a colon, and what follows.
-MARKER = re.compile(r"[#>*<\[|\- ]{0,6}([^\W\d_][\w'.-]{0,19}(?: [\w'.-]{1,20}){0,2})[>*\]| ]{0,4}:(?!//)[>*]{0,2} ?(.*)", re.DOTALL)
+MARKER = re.compile(r" {0,3}[#>*<\[|-]{0,4} ?([^\W\d_][\w'.-]{0,19}(?: [\w'.-]{1,20}){0,2})[>*\]| ]{0,4}:(?!//)[>*]{0,2} ?(.*)", re.DOTALL)
+
+
+#: Tables of the next role, by the line's marker.
+CHANGES = ("stay", "turn", "maybe")
+
+
+def change_of(kind: int) -> str:
+    return "maybe" if kind == POSSIBLE else "turn" if kind else "stay"
 
 
 def read_lines(text: str) -> tuple[list[str], np.ndarray]:
@@ -46,11 +54,13 @@ def read_lines(text: str) -> tuple[list[str], np.ndarray]:
     lines = text.split("\n")
     marks = [MARKER.fullmatch(line) for line in lines]
     names = [m[1].lower() if m else "" for m in marks]
-    times = Counter(names)
     role_of = {n: r for r, known in NAMES.items() for n in known}
-    speakers = [n for n in dict.fromkeys(names) if n and n not in role_of and times[n] > 1]
-    # Speakers take turns with others; a label that repeats by itself is no name.
-    alone = len(speakers) + len({role_of[n] for n in times if n in role_of}) < 2
+    times = Counter(names)
+    order = [n for n in names if n in role_of or n and times[n] > 1]
+    # Speakers take turns: a word that repeats without another marker in between is a label, as is one among known roles that occurs once.
+    turns = Counter(n for n, before in zip(order, ["", *order]) if n != before)
+    speakers = [n for n in dict.fromkeys(order) if n not in role_of and turns[n] > 1]
+    named = any(n in role_of for n in order)
     seen = []
     for i, (line, mark, name) in enumerate(zip(lines, marks, names)):
         if not line.strip():
@@ -58,9 +68,9 @@ def read_lines(text: str) -> tuple[list[str], np.ndarray]:
         kind = 0
         if name in role_of:
             kind = KINDS.index(role_of[name])
-        elif name in speakers and not alone:
+        elif name in speakers:
             kind = min(4 + speakers.index(name), POSSIBLE - 1)
-        elif mark:
+        elif mark and not named:
             kind = POSSIBLE
         if 0 < kind < POSSIBLE:
             lines[i] = line = mark[2]
@@ -73,8 +83,8 @@ class RoleModel:
     marker), and of what is seen of a line by role."""
 
     def __init__(self, counts: dict[tuple[str, int, int], int]):
-        """`counts` by (table, role, value): 'first', 'stay' and 'turn' (next role without and with a marker), and
-        '0' to '2' for what is seen; each starts at 1."""
+        """`counts` by (table, role, value): 'first', the next role without a marker ('stay'), with one ('turn') and with a
+        possible one ('maybe'), and '0' to '2' for what is seen; each starts at 1."""
         def table(name: str, rows: int, columns: int, start: float = 1.0) -> np.ndarray:
             out = np.full((rows, columns), start)
             for (kind, a, b), n in counts.items():
@@ -85,10 +95,10 @@ class RoleModel:
         markers = table("0", len(ROLES), TABLES[0])
         markers[range(len(ROLES)), range(1, 1 + len(ROLES))] += 10  # a role's own names speak for it
         tables = [table("first", 1, len(ROLES)), table("stay", len(ROLES), len(ROLES)),
-                  table("turn", len(ROLES), len(ROLES)), markers,
+                  table("turn", len(ROLES), len(ROLES)), table("maybe", len(ROLES), len(ROLES)) + 5 * np.eye(len(ROLES)), markers,
                   table("1", len(ROLES), TABLES[1]), table("2", len(ROLES), TABLES[2])]
         self.first, *self.next, _, _, _ = tables = [np.log(t / t.sum(axis=1, keepdims=True)) for t in tables]
-        self.seen = tables[3:]
+        self.seen = tables[4:]
 
     def roles(self, seen: np.ndarray) -> list[int]:
         """The likeliest role of each line, by Viterbi."""
@@ -97,7 +107,7 @@ class RoleModel:
         evidence = sum(t[:, seen[:, k]] for k, t in enumerate(self.seen)).T
         score, back = self.first[0] + evidence[0], []
         for e, kind in zip(evidence[1:], seen[1:, 0]):
-            paths = score[:, None] + self.next[int(kind > 0)]
+            paths = score[:, None] + self.next[CHANGES.index(change_of(kind))]
             back.append(paths.argmax(axis=0))
             score = paths.max(axis=0) + e
         path = [int(score.argmax())]
@@ -128,7 +138,7 @@ def learn_roles(transcripts: DataFrame, folds: int = 1) -> list[RoleModel]:
                 path = [ROLES.index(r) if r in ROLES else None for r in roles or []]
                 cells = [("first", 0, path[0])] if path and path[0] is not None else []
                 seen = read_lines(text or "")[1][:, 1:]
-                cells += [("turn" if kind else "stay", a, b) for a, b, kind in zip(path, path[1:], seen[1:, 0])
+                cells += [(change_of(kind), a, b) for a, b, kind in zip(path, path[1:], seen[1:, 0])
                           if a is not None and b is not None]
                 cells += [(str(k), r, int(v)) for r, row in zip(path, seen) if r is not None for k, v in enumerate(row)]
                 total.update((fold, *cell) for cell in cells)

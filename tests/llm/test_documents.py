@@ -254,7 +254,74 @@ def test_discriminant_separates_held_out_noise(spark, empty):
 
 def test_license_notices(spark):
     texts = ["é intro. Released under the MIT License.", "licensed under the apache license version 2.0 and more", None, "under the sea", "Licensed under CC BY-NC 4.0"]
-    got = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [(r["doc_id"], r["license"], texts[r["doc_id"]][r["start"] : r["end"]]) for r in sorted(got)] == [
         (0, "MIT", "Released under the MIT License"), (1, "Apache-2.0", "licensed under the apache license version 2.0"),
         (4, "CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")]
+
+
+def test_licenses_are_told_apart(spark, empty):
+    full = licenses.full_texts()
+    changed = lambda text: "\n\nAdded by the maintainers of this made-up project, see there.\n\n".join(text.rsplit("\n\n", 3))
+    want = {
+        "Licensed under the BSD License.": [], "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        "Released under the GNU Lesser General Public License v2.1 or later": ["LGPL-2.1-or-later"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "licensed under the Foo License, version 2": [],
+        full["GPL-2.0"] + "\n" + full["LGPL-2.1"]: ["GPL-2.0", "LGPL-2.1"], **{f"Start. {changed(t)} End.": [name] for name, t in full.items()},
+    }
+    docs = spark.createDataFrame(list(enumerate([*want, *want])), "doc_id long, text string").selectExpr("*", "1 AS license", "2 AS start")
+    got = {i: [] for i in range(2 * len(want))}
+    for r in sorted(licenses.find_licenses(docs).collect(), key=lambda r: r["start"]):
+        got[r["doc_id"]].append(r["license"])
+    assert list(got.values()) == [*want.values(), *want.values()]
+    assert licenses.find_licenses(empty).count() == 0
+
+
+def test_spans_of_exact_kinds_equal_plain_patterns(spark):
+    """Random made-up texts of the characters that addresses and numbers consist of, some of them long."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
+
+    def expected(text):
+        digits = lambda m: re.sub("[^0-9]", "", m[0])
+        kinds = {
+            "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+            "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) < 256 for x in m[0].split("."))),
+            "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+            "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+        }
+        found = [(m.start(), i, m.end(), kind) for i, (kind, (pattern, valid)) in enumerate(kinds.items()) for m in re.finditer(pattern, text) if valid(m)]
+        return ",".join(f"{kind}:{a}:{b}" for a, _, b, kind in sorted(found))
+
+    r = random.Random(9)
+    texts = ["".join(r.choices(chars, k=r.randint(1, 120))) for chars in ("0123456789 -", "012.5 ", "ab1@.- ", "+12 ().-3é", "01a@.+ -\n") for _ in range(150)]
+    texts += ["4111111111111111 " * 3, "".join(r.choices("0123456789 .,-", k=200_000)), "a@b.co, " * 3000]
+    marked = personal_data.with_base_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = dict(marked.select("doc_id", personal_data.written_out("base")).collect())
+    assert got == dict(enumerate(map(expected, texts)))
+
+
+def test_ngram_chances_equal_a_plain_model(docs, rows):
+    """Each text is judged by the counts of all others, and the chances of what may follow a context sum to 1."""
+    model = byte_grams.train(docs)
+    grams = lambda text: Counter(int.from_bytes(b[i : i + 6]) for b in [b"\n" * 5 + text.encode()] for i in range(len(b) - 5))
+    every = sum((grams(r[1] or "") for r in rows), Counter())
+    text = rows[3][1]
+    others = every - grams(text)
+    after = {}
+    for gram, n in others.items():
+        after.setdefault(gram >> 8, {})[gram] = n
+
+    def chance(gram):
+        seen = after.get(gram >> 8, {})
+        base = model._base_chance(np.array([gram]))[0]
+        if not seen:
+            return base
+        taken = lambda n: model.discounts[min(n, 3)]
+        n = seen.get(gram, 0)
+        return (n - taken(n) + sum(map(taken, seen.values())) * base) / sum(seen.values())
+
+    bits = -sum(n * np.log2(chance(g)) for g, n in grams(text).items()) / len(text.encode())
+    assert model.entropies([text.encode()])[0] == pytest.approx(bits, rel=1e-6)
+    context = next(g >> 8 for g in grams(text) if len(after.get(g >> 8, {})) > 2)
+    assert sum(chance(context << 8 | b) for b in range(256)) == pytest.approx(1, abs=1e-4)
