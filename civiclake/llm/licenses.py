@@ -30,7 +30,7 @@ from civiclake.llm.words import as_bytes
 
 GRAM, WINDOW, BAND = 3, 2, 4
 #: Words of a template that are aligned together, and the most words of a text between two such passages.
-PASSAGE, GAP = 64, 400
+PASSAGE, GAP = 32, 400
 #: Least part of a template's words that a match covers.
 LEAST_COVERAGE = 0.7
 #: What works call their licence, by SPDX identifier.
@@ -148,7 +148,7 @@ class Templates:
         Half of its words cannot match in order without a triple of them in every sixth place or so.
         """
         near = [(hits.get((i, start + k), 0), -k) for k in range(-BAND, BAND + 1)]
-        return sum(n for n, _ in near) >= max(1, len(self.passages[i][2]) // 20) and max(near)[1] == 0
+        return sum(n for n, _ in near) >= max(1, len(self.passages[i][2]) // 16) and max(near)[1] == 0
 
     def _tells(self, data: bytes, words: np.ndarray, first: int, last: int) -> list[int]:
         """The words of a match that tell licences apart, with a minor version that follows its last word."""
