@@ -54,9 +54,10 @@ def audit_lifecycle(tickets: DataFrame, status_events: DataFrame) -> DataFrame:
 
     `status_events` carries the landing position (load_day, file_name, line_no) of each
     event. Per-ticket facts are aggregations; the two "compared with the previous event"
-    rules use the skew-safe neighbour operator.
+    rules use the skew-safe neighbour operator. Events of unknown tickets only drop out at the end, as a join
+    before the aggregations would gather a ticket's events in one task.
     """
-    ev = status_events.join(tickets.select("ticket_id"), "ticket_id", "left_semi")
+    ev = status_events
     by_time = with_neighbour(ev, "ticket_id", ["ts", "event_id"], ["status_to"], "previous")
     repeats = by_time.groupBy("ticket_id").agg(
         F.bool_or(F.coalesce(F.col("status_to") == F.col("prev_status_to"), F.lit(False))).alias("repeated_transition")
