@@ -107,7 +107,8 @@ def _links(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def link_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct `value`s within MAX_BITS of each other, directly or through others."""
-    filed = fingerprints.select("value", F.explode(grid_points(F.col("value"))).alias("point"))
+    n = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # each value becomes some fifty rows
+    filed = fingerprints.select("value").repartition(n).select("value", F.explode(grid_points(F.col("value"))).alias("point"))
     crowded = filed.groupBy("point").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
     blocks = F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("value"), F.col("blocks")).cast("int")
