@@ -119,6 +119,8 @@ class Templates:
             return []
         grams, places = winnow(words)
         known = np.isin(grams, self.grams)
+        if not known.any():
+            return []
         hits = Counter((i, int(at) - there) for gram, at in zip(grams[known], places[known]) for i, there in self.index[int(gram)])
         present = set(words.tolist())
         aligned: dict[int, set[tuple[int, int, int, int]]] = defaultdict(set)

@@ -31,8 +31,7 @@ NAMES = {
     "user": {"user", "human", "q", "question", "customer", "client", "me", "prompt"},
     "assistant": {"assistant", "ai", "a", "answer", "bot", "agent", "model", "response"},
 }
-KINDS = ("none", *ROLES, "first other name", "second other name", "further other name", "possible name")
-POSSIBLE = KINDS.index("possible name")
+KINDS = ("none", *ROLES, "first other name", "second other name", "further other name")
 LENGTHS = (40, 120, 400)
 #: Size of each table of what is seen of a line: marker, length, question.
 TABLES = (len(KINDS), len(LENGTHS) + 1, 2)
@@ -41,41 +40,33 @@ MESSAGES = "array<struct<role:string,text:string>>"
 MARKER = re.compile(r" {0,3}[#>*<\[|-]{0,4} ?([^\W\d_][\w'.-]{0,19}(?: [\w'.-]{1,20}){0,2})[>*\]| ]{0,4}:(?!//)[>*]{0,2} ?(.*)", re.DOTALL)
 
 
-#: Tables of the next role, by the line's marker.
-CHANGES = ("stay", "turn", "maybe")
-
-
-def change_of(kind: int) -> str:
-    return "maybe" if kind == POSSIBLE else "turn" if kind else "stay"
-
-
 def read_lines(text: str) -> tuple[list[str], np.ndarray]:
-    """The lines, markers left out, and what the model sees of each that holds anything: (line, marker, length, question)."""
+    """The lines, markers left out, and of each that holds anything: (line, whether its marker is certain), and what the model sees (marker, length, question)."""
     lines = text.split("\n")
     marks = [MARKER.fullmatch(line) for line in lines]
     names = [m[1].lower() if m else "" for m in marks]
     role_of = {n: r for r, known in NAMES.items() for n in known}
     times = Counter(names)
     order = [n for n in names if n in role_of or n and times[n] > 1]
-    # Speakers take turns: a word that repeats without another marker in between is a label, as is one among known roles that occurs once.
+    # Speakers take turns: a word that repeats without another marker in between is a label.
     turns = Counter(n for n, before in zip(order, ["", *order]) if n != before)
-    speakers = [n for n in dict.fromkeys(order) if n not in role_of and turns[n] > 1]
-    named = any(n in role_of for n in order)
+    speakers = {n for n in order if n not in role_of and turns[n] > 1}
+    # Where no role is called by its name, words before a colon that occur once may be names; they stay in the text.
+    known = any(n in role_of for n in order)
+    others = [n for n in dict.fromkeys(names) if n and n not in role_of and (n in speakers or not known)]
     seen = []
     for i, (line, mark, name) in enumerate(zip(lines, marks, names)):
         if not line.strip():
             continue
-        kind = 0
+        kind, certain = 0, name in role_of or name in speakers
         if name in role_of:
             kind = KINDS.index(role_of[name])
-        elif name in speakers:
-            kind = min(4 + speakers.index(name), POSSIBLE - 1)
-        elif mark and not named:
-            kind = POSSIBLE
-        if 0 < kind < POSSIBLE:
+        elif name in others:
+            kind = min(4 + others.index(name), len(KINDS) - 1)
+        if certain:
             lines[i] = line = mark[2]
-        seen.append((i, kind, sum(len(line) > n for n in LENGTHS), int(line.rstrip().endswith("?"))))
-    return lines, np.array(seen, np.int64).reshape(-1, 4)
+        seen.append((i, certain, kind, sum(len(line) > n for n in LENGTHS), int(line.rstrip().endswith("?"))))
+    return lines, np.array(seen, np.int64).reshape(-1, 5)
 
 
 class RoleModel:
@@ -83,8 +74,8 @@ class RoleModel:
     marker), and of what is seen of a line by role."""
 
     def __init__(self, counts: dict[tuple[str, int, int], int]):
-        """`counts` by (table, role, value): 'first', the next role without a marker ('stay'), with one ('turn') and with a
-        possible one ('maybe'), and '0' to '2' for what is seen; each starts at 1."""
+        """`counts` by (table, role, value): 'first', 'stay' and 'turn' (next role without and with a marker), and
+        '0' to '2' for what is seen; each starts at 1."""
         def table(name: str, rows: int, columns: int, start: float = 1.0) -> np.ndarray:
             out = np.full((rows, columns), start)
             for (kind, a, b), n in counts.items():
@@ -95,10 +86,10 @@ class RoleModel:
         markers = table("0", len(ROLES), TABLES[0])
         markers[range(len(ROLES)), range(1, 1 + len(ROLES))] += 10  # a role's own names speak for it
         tables = [table("first", 1, len(ROLES)), table("stay", len(ROLES), len(ROLES)),
-                  table("turn", len(ROLES), len(ROLES)), table("maybe", len(ROLES), len(ROLES)) + 5 * np.eye(len(ROLES)), markers,
+                  table("turn", len(ROLES), len(ROLES)), markers,
                   table("1", len(ROLES), TABLES[1]), table("2", len(ROLES), TABLES[2])]
         self.first, *self.next, _, _, _ = tables = [np.log(t / t.sum(axis=1, keepdims=True)) for t in tables]
-        self.seen = tables[4:]
+        self.seen = tables[3:]
 
     def roles(self, seen: np.ndarray) -> list[int]:
         """The likeliest role of each line, by Viterbi."""
@@ -107,7 +98,7 @@ class RoleModel:
         evidence = sum(t[:, seen[:, k]] for k, t in enumerate(self.seen)).T
         score, back = self.first[0] + evidence[0], []
         for e, kind in zip(evidence[1:], seen[1:, 0]):
-            paths = score[:, None] + self.next[CHANGES.index(change_of(kind))]
+            paths = score[:, None] + self.next[int(kind > 0)]
             back.append(paths.argmax(axis=0))
             score = paths.max(axis=0) + e
         path = [int(score.argmax())]
@@ -118,8 +109,8 @@ class RoleModel:
     def messages(self, text: str) -> list[dict[str, str]]:
         lines, seen = read_lines(text)
         found: list[tuple[str, int]] = []  # each message's role and first line
-        for (at, kind, *_), role in zip(seen.tolist(), self.roles(seen[:, 1:])):
-            if not found or 0 < kind < POSSIBLE or found[-1][0] != ROLES[role]:
+        for (at, certain, *_), role in zip(seen.tolist(), self.roles(seen[:, 2:])):
+            if not found or certain or found[-1][0] != ROLES[role]:
                 found.append((ROLES[role], at))
         ends = [at for _, at in found[1:]] + [len(lines)]
         return [{"role": role, "text": "\n".join(lines[at:end]).rstrip()} for (role, at), end in zip(found, ends)]
@@ -137,8 +128,8 @@ def learn_roles(transcripts: DataFrame, folds: int = 1) -> list[RoleModel]:
             for text, roles, fold in zip(*(c.to_pylist() for c in batch)):
                 path = [ROLES.index(r) if r in ROLES else None for r in roles or []]
                 cells = [("first", 0, path[0])] if path and path[0] is not None else []
-                seen = read_lines(text or "")[1][:, 1:]
-                cells += [(change_of(kind), a, b) for a, b, kind in zip(path, path[1:], seen[1:, 0])
+                seen = read_lines(text or "")[1][:, 2:]
+                cells += [("turn" if kind else "stay", a, b) for a, b, kind in zip(path, path[1:], seen[1:, 0])
                           if a is not None and b is not None]
                 cells += [(str(k), r, int(v)) for r, row in zip(path, seen) if r is not None for k, v in enumerate(row)]
                 total.update((fold, *cell) for cell in cells)
