@@ -97,3 +97,14 @@ def test_lines_are_parsed_once(spark):
     for job in (B.parse_lines, QA.validate_raw_contract):
         plan = job(lines)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parseJson") + plan.count("try_parse_json") == 1
+
+
+def test_equal_tables_compare_without_exchanging_their_rows(spark):
+    rows = lambda *values: spark.createDataFrame([(v, None) for v in values], "x string, y int")
+    for a, b, want in ((["p", "p"], ["q", "q"], (2, 2)), (["p", "q", "q"], ["q", "p", "p"], (1, 1)), (["p"], [], (1, 0)), ([None], [""], (1, 1))):
+        assert tuple(QA.multiset_differences(rows(*a), rows(*b)).first()) == want
+    many = [str(i % 700) for i in range(2000)]
+    same = QA.multiset_differences(rows(*many), rows(*reversed(many)))
+    assert same.collect() == [(0, 0)]
+    final, _, _ = same._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")
+    assert "EmptyRelation" in final and "hashpartitioning(_h1" not in final
