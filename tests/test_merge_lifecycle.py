@@ -1,9 +1,11 @@
 import datetime as dt
+import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from civiclake.operators import bronze as B
+from civiclake.operators import gold as G
 from civiclake.operators import lifecycle as LC
 from civiclake.operators import merge as M
 from civiclake.operators.sequence import with_neighbour
@@ -110,3 +112,16 @@ def test_out_of_order_flagged(spark):
     st = _status(spark, rows)
     audit = LC.audit_lifecycle(spark.createDataFrame([("o",)], "ticket_id string"), st).first()
     assert audit["time_disorder"] and audit["events"] == 3
+
+
+def test_dense_series_merge_like_single_batches(spark):
+    """Calendars overlap, contain each other, lie apart and leave days between them."""
+    r = random.Random(3)
+    spans = [(0, 40), (10, 12), (30, 60), (5, 50), (100, 110), (90, 95), (20, 20), (104, 104)]
+    rows = [(dt.date(2026, 1, 1 + b), dt.date(2025, 1, 1) + dt.timedelta(days=day), r.choice("xy"), "P", c, r.randint(1, 9))
+            for b, (lo, hi) in enumerate(spans) for day in {lo, hi, r.randint(lo, hi)} for c in r.sample("kmn", 2)]
+    counts = spark.createDataFrame(rows, "load_day date, day date, department_name string, pqrs_type string, channel string, tickets_count long")
+    for name, keys in G.SERIES_KEYS.items():
+        merged = G.latest_dense_series(counts, keys, M.BATCH)
+        want = M.replay_replacements(G.dense_series(counts, keys, [M.BATCH]), G.GRAINS[name]).select(*merged.columns)
+        assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, want.collect()))
