@@ -107,3 +107,12 @@ def test_ticket_snapshot_and_children(spark):
     assert (pre["t1"]["predicted_type"], pre["t1"]["predicted_priority"], pre["t1"]["score"]) == ("Q", "media", 0.0)
     att = S.silver_attachments(ev).collect()
     assert att[0]["file_type"] == "PDF" and att[0]["size_kb"] is None
+
+
+def test_first_rows_are_the_same_with_few_and_many_repeated_keys(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 1, "z"), (None, 3, "n"), (None, 2, "m"), ("c", 1, "c"), ("c", 1, "c")],
+                                 "k string, at int, data string")
+    want = [("a", 1, "y"), ("b", 1, "z"), ("c", 1, "c"), (None, 2, "m")]
+    for few in (B.FEW_REPEATS, 1):
+        monkeypatch.setattr(B, "FEW_REPEATS", few)
+        assert sorted(map(tuple, B.first_row(rows, ["k"], ["at", "data"]).collect()), key=str) == sorted(want, key=str)
