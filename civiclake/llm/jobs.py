@@ -40,7 +40,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where the token ids of every document lie in training sequences of 4096."""
-    return packing.pack(_table(spark, folder, "documents"), _tokenizer_file())
+    return packing.pack(_table(spark, folder, "documents"), _tokenizer_file()).drop("ids")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from civiclake.llm.differencing import fill
 from civiclake.llm.tables import written
@@ -101,7 +101,10 @@ class Encoder:
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Pieces of at most CAPACITY ids: doc_id, start, length, ids_crc32, doc_tokens, and a random number to deal them by."""
+    """Pieces of at most CAPACITY ids: doc_id, start, length, ids_crc32, doc_tokens, the ids, and a random number to deal them by.
+
+    Ids are little-endian 32-bit integers, one after the other.
+    """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(Encoder(f.read()))
     end = np.array([END_ID], "<u4").tobytes()
@@ -109,25 +112,29 @@ def cut_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         deal = np.random.default_rng(TaskContext.get().partitionId())
-        for batch in batches:
-            rows, at = [], []
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, len(whole), 256)):
+            rows, at, pieces = [], [], []
             for i, data in enumerate(as_bytes(batch.column(1))):
                 ids = shared.value.words.encode(data) + end
                 for start in range(0, len(ids), 4 * CAPACITY):
                     piece = ids[start : start + 4 * CAPACITY]
                     rows.append((start // 4, len(piece) // 4, crc32(piece), len(ids) // 4))
                     at.append(i)
+                    pieces.append(piece)
             numbers = np.array(rows, np.int64).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), *(pa.array(numbers[:, k]) for k in range(4)),
-                 pa.array(deal.integers(0, 1 << 62, len(rows)))], ["doc_id", *names])
+                 pa.array(deal.integers(0, 1 << 62, len(rows))), pa.array(pieces, pa.binary())], ["doc_id", *names, "ids"])
 
-    schema = StructType([docs.schema["doc_id"], *(StructField(n, LongType()) for n in names)])
+    schema = StructType([docs.schema["doc_id"], *(StructField(n, LongType()) for n in names), StructField("ids", BinaryType())])
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def pack(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, and its sequence_id and offset there."""
+    """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, its ids, and its sequence_id and offset there.
+
+    The ids of a sequence's pieces, joined by offset, are the sequence.
+    """
     pieces = written(cut_documents(docs, tokenizer_file), "pieces")
     whole, rest = pieces.where(F.col("length") == CAPACITY), pieces.where(F.col("length") < CAPACITY)
     tokens = rest.agg(F.sum("length")).first()[0] or 0

@@ -174,6 +174,23 @@ def test_packing_round_trip(docs, rows, empty):
     assert packing.pack(empty, file).count() == 0
 
 
+def test_packed_sequences_hold_the_ids_of_their_texts(docs, rows):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    pieces = packing.pack(docs.where("doc_id not in (5, 7)"), file).orderBy("sequence_id", "offset").collect()
+    sequences: dict = {}
+    for p in pieces:
+        sequences[p["sequence_id"]] = sequences.get(p["sequence_id"], b"") + bytes(p["ids"])
+    texts: dict = {}
+    for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
+        at = 4 * p["offset"]
+        texts[p["doc_id"]] = texts.get(p["doc_id"], b"") + sequences[p["sequence_id"]][at : at + 4 * p["length"]]
+    want = {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for i, text, *_ in rows if i not in (None, 5, 7)}
+    assert {i: np.frombuffer(ids, "<u4").tolist() for i, ids in texts.items()} == want
+
+
 def test_personal_data_spans(spark, empty):
     # Made-up personal data and credentials for the test.
     texts = ["mail a.b+c@mail.example.com now", "x@y no, 1.2.3.4 and 300.1.1.1", "card 4111 1111 1111 1111 é +1 (555) 010-9999.", None, "",
