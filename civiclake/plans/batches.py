@@ -18,7 +18,7 @@ from civiclake.plans.layers import DEFAULT_AS_OF, DEFAULT_RUN_ID, Lake
 
 
 def _per_batch(lake: Lake) -> DataFrame:
-    return lake._layer("batch_events", lambda: M.batch_events(lake.bronze_positioned()))
+    return lake._chosen("batch_events", lambda store: M.batch_events(lake.bronze_positioned(), store))
 
 
 def upsert_tickets(spark: SparkSession, base: str) -> DataFrame:

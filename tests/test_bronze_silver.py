@@ -116,3 +116,16 @@ def test_first_rows_are_the_same_with_few_and_many_repeated_keys(spark, monkeypa
     for few in (B.FEW_REPEATS, 1):
         monkeypatch.setattr(B, "FEW_REPEATS", few)
         assert sorted(map(tuple, B.first_row(rows, ["k"], ["at", "data"]).collect()), key=str) == sorted(want, key=str)
+
+
+def test_a_stored_choice_holds_only_rows_of_repeated_keys(spark):
+    rows = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 1, "z"), ("c", 1, "c")], "k string, at int, data string")
+    stored = {}
+
+    def store(part, df):
+        stored[part] = [tuple(r) for r in df.collect()]
+        return df
+
+    chosen = B.first_row(rows, ["k"], ["at", "data"], store)
+    assert sorted(map(tuple, chosen.collect())) == [("a", 1, "y"), ("b", 1, "z"), ("c", 1, "c")]
+    assert stored["first"] == [("a", 1, "y")] and len(stored["repeated"]) == 1
