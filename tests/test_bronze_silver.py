@@ -129,3 +129,10 @@ def test_a_stored_choice_holds_only_rows_of_repeated_keys(spark):
     chosen = B.first_row(rows, ["k"], ["at", "data"], store)
     assert sorted(map(tuple, chosen.collect())) == [("a", 1, "y"), ("b", 1, "z"), ("c", 1, "c")]
     assert stored["first"] == [("a", 1, "y")] and len(stored["repeated"]) == 1
+
+
+def test_white_space_around_a_line_is_no_fault(spark):
+    good = line("e1", "t1", "MESSAGE_ADDED", "2026-01-05T12:00:00Z", {"role": "agent"})
+    texts = [good, f" \t{good} \n", good + "x", "x" + good, " \u00a0\t", ""]
+    lines = lines_df(spark, [("2026-01-05", "f", n, text) for n, text in enumerate(texts)])
+    assert [r["reject_reason"] for r in B.parse_lines(lines).collect()] == [None, None, "invalid_json", "invalid_json"]

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from civiclake.functions import add_business_days, clean_city_code, clean_text, ratio_half_away, ratio_half_even
+from civiclake.functions.time import parse_iso_instant
 from civiclake.functions.words import normalise_word
 
 
@@ -56,3 +57,9 @@ def test_rounding(spark):
 def test_keyword_normalisation():
     assert normalise_word("Información") == "informacion"
     assert normalise_word("certificación") == "certificacion"
+
+
+def test_instants_with_a_zone_are_read_without_rewriting_their_text(spark):
+    assert "regexp_replace" not in str(parse_iso_instant("s"))
+    rows = spark.createDataFrame([("2025-09-01T03:12:34Z",), ("2025-08-31T22:12:34-05:00",), ("2025-09-01 03:12:34Z",), ("2025-09-01T03:12:34",)], "s string")
+    assert [r[0] for r in rows.select(F.unix_seconds(parse_iso_instant("s"))).collect()] == [1756696354, 1756696354, None, None]
