@@ -70,7 +70,7 @@ def apply_landed_days(lines: DataFrame, root: str) -> DataFrame:
             df = M.append_new(old, df, KEYS[name])
         elif old is not None:
             df = M.replace_by_key(old, df, KEYS.get(name) or G.GRAINS[name])
-        df.write.parquet(os.path.join(root, "serving", name, f"snapshot={snapshot}"))
+        storage.writer(df).parquet(os.path.join(root, "serving", name, f"snapshot={snapshot}"))
 
     def first_seen(df: DataFrame, key: str, table: str, count: str) -> DataFrame:
         """Keys that were not stored before, counted on the day that brought them."""
@@ -119,7 +119,7 @@ def release_days(tables: dict[str, DataFrame], root: str, date_from: dt.date = F
     spark = next(iter(tables.values())).sparkSession
     folder = uuid.uuid4().hex
     for name, df in tables.items():
-        df.filter(_within(date_from, date_to)).write.parquet(os.path.join(root, folder, name))
+        storage.writer(df.filter(_within(date_from, date_to))).parquet(os.path.join(root, folder, name))
     releases = storage.read_or_none(spark, os.path.join(root, "releases"), RELEASE_SCHEMA)
     number = 1 + (releases.agg(F.max("release")).first()[0] or 0 if releases is not None else 0)
     spark.createDataFrame([(number, folder, date_from, date_to)], RELEASE_SCHEMA).coalesce(1).write.mode("append").parquet(

@@ -140,3 +140,10 @@ def test_pivots_and_map_filter(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     one_day = SV.DashboardFilter(date_from=dt.date(2025, 11, 20), date_to=dt.date(2025, 11, 20))
     assert dashboard.map_layer_scaling(spark, base, flt=one_day).collect() != dashboard.map_layer_scaling(spark, base).collect()
+
+
+def test_events_are_stored_once_and_packed_well(spark, data_dir):
+    lake = Lake.of(spark, os.path.join(data_dir, "sf0.001"))
+    events = lake.events().count()
+    assert 0 < spark.read.parquet(lake.folder("events_first")).count() < events / 10
+    assert all(name.endswith(".zstd.parquet") for name in lake.parsed().inputFiles())
