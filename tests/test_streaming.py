@@ -107,3 +107,13 @@ def test_seen_ids_are_read_by_bucket(spark):
     plan = seen._jdf.queryExecution().executedPlan().toString()
     assert "bucket" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
     assert ST.ingest_batch(batch.limit(20), 1, out).count() == 0
+
+
+def test_seen_ids_are_looked_up_without_exchanging_the_index(spark):
+    out = os.path.join(_scratch(), "out")
+    rows = [("2026-01-05", "a.jsonl", i, line(f"e{i}", "t", "MESSAGE_ADDED", "2026-01-05T10:00:00Z", {"text": "x"})) for i in range(50)]
+    batch = lines_df(spark, rows).select("file_name", "line_no", "line", F.lit("mixed").alias("source"), F.col("load_day").alias("day"), F.lit("r").alias("run_id"))
+    ST.ingest_batch(batch, 0, out)
+    seen = ST.seen_before(spark, out, spark.createDataFrame([("e7",), ("new",)], "event_id string"), 1)
+    assert "SortMergeJoin" not in seen._jdf.queryExecution().executedPlan().toString()
+    assert [(r["event_id"], r["seen"]["line_no"]) for r in seen.collect()] == [("e7", 7)]
