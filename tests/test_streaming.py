@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civiclake.plans import pipeline as PL
+from civiclake.plans import quality
 from civiclake.streaming import ingest as ST
 from tests.helpers import line, lines_df
 
@@ -117,3 +118,24 @@ def test_seen_ids_are_looked_up_without_exchanging_the_index(spark):
     seen = ST.seen_before(spark, out, spark.createDataFrame([("e7",), ("new",)], "event_id string"), 1)
     assert "SortMergeJoin" not in seen._jdf.queryExecution().executedPlan().toString()
     assert [(r["event_id"], r["seen"]["line_no"]) for r in seen.collect()] == [("e7", 7)]
+
+
+def test_lines_are_landed_in_landing_order(spark):
+    """Each day fills one file, not one for every part of the input that holds some of it."""
+    base = _scratch()
+    rows = [(f"2026-01-{1 + i % 9:02}", "a.jsonl", i, line(f"e{i}", "t", "MESSAGE_ADDED", "2026-01-05T10:00:00Z", {"text": "x"})) for i in range(90)]
+    lines_df(spark, rows).repartition(5).write.parquet(os.path.join(base, "event_lines.parquet"))
+    landed = spark.read.parquet(quality._landed(spark, base))
+    assert landed.count() == 90
+    assert landed.select(F.input_file_name()).distinct().count() == 9
+
+
+def test_refresh_merges_a_ticket_anew_and_keeps_the_others_of_its_day(spark):
+    day = "2026-01-05T10:00:00Z"
+    created = lambda event, ticket, channel: line(event, ticket, "TICKET_CREATED", day, {"source_channel": channel, "pqrs_type": "P"})
+    lines = lines_df(spark, [("2026-01-05", "a.jsonl", 1, created("e1", "t1", "email")), ("2026-01-05", "a.jsonl", 2, created("e2", "t2", "email")),
+                             ("2026-01-06", "b.jsonl", 1, created("e3", "t1", "chat"))])
+    land, out = os.path.join(_scratch(), "landed"), os.path.join(_scratch(), "out")
+    PL.land_raw(lines, land, "r1")
+    live = ST.stream_volume_refresh(spark, land, out, max_files=1)
+    assert sorted((r["channel"], r["tickets_count"]) for r in live.collect()) == [("chat", 1), ("email", 1)]
